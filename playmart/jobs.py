@@ -15,8 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.plans import leaderboards, quality, reports, star, wide
+from playmart.plans import build, incremental, leaderboards, quality, reports, star, wide
 from playmart.sources import feeds
+from playmart.sources.storage import fresh_dir
+from playmart.sources.warehouse import Warehouse, create_warehouse_tables as declare_tables
 
 # Warehouse table name -> table name in a data folder.
 LOADED_TABLES = {
@@ -266,3 +268,87 @@ def unmatched_plays(spark: SparkSession, data_dir) -> DataFrame:
 def catalog_name_collisions(spark: SparkSession, data_dir) -> DataFrame:
     """Catalog name pairs held by more than one record."""
     return quality.catalog_name_collisions(song_catalog(spark, data_dir))
+
+
+def quarantine_log_rows(spark: SparkSession, data_dir) -> DataFrame:
+    """Split the activity log into accepted and rejected rows; return the rejected ones.
+
+    Both parts are written in one pass to a fresh folder; the accepted part is
+    the input for a warehouse build.
+    """
+    log = activity_log(spark, data_dir)
+    out = fresh_dir(spark, "log-triage")
+    quality.write_triaged_log(log, out)
+    return quality.read_triaged(log, out, "rejected")
+
+
+# -- builds and loads -------------------------------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, data_dir) -> DataFrame:
+    """Full refresh from the two feeds into a fresh warehouse root; row counts."""
+    root = fresh_dir(spark, "warehouse")
+    return build.build_warehouse(
+        spark, table_path(data_dir, "song_catalog"), table_path(data_dir, "activity_log"), root
+    )
+
+
+def resume_build_warehouse(spark: SparkSession, data_dir) -> DataFrame:
+    """Restartable full refresh; a second run on the same inputs finishes or keeps the build."""
+    root = fresh_dir(spark, "warehouse")
+    song, log = table_path(data_dir, "song_catalog"), table_path(data_dir, "activity_log")
+    build.resume_build_warehouse(spark, song, log, root)
+    return build.resume_build_warehouse(spark, song, log, root)
+
+
+def create_warehouse_tables(spark: SparkSession, data_dir) -> DataFrame:
+    """Declare the five typed tables (twice, to show it is idempotent); column definitions."""
+    location = fresh_dir(spark, "declared")
+    database = "playmart_" + location.rsplit("-", 1)[-1][:12]
+    declare_tables(spark, location, database)
+    return declare_tables(spark, location, database)
+
+
+def attached_warehouse(spark: SparkSession, data_dir) -> Warehouse:
+    """A fresh warehouse root whose live tables are the loaded tables of ``data_dir``."""
+    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    wh.attach({name: table_path(data_dir, stored) for name, stored in LOADED_TABLES.items()})
+    return wh
+
+
+def incremental_load_songplays(spark: SparkSession, data_dir) -> DataFrame:
+    """Append the activity log's facts to the loaded fact table, continuing its ids."""
+    wh = attached_warehouse(spark, data_dir)
+    log, catalog = activity_log(spark, data_dir), song_catalog(spark, data_dir)
+    batch_id = build.input_fingerprint(log, catalog)
+    incremental.load_songplays_batch(wh, log, catalog, batch_id)
+    incremental.load_songplays_batch(wh, log, catalog, batch_id)
+    return wh.table("songplays")
+
+
+def upsert_users(spark: SparkSession, data_dir) -> DataFrame:
+    """Merge the activity log's users into the loaded users table."""
+    wh = attached_warehouse(spark, data_dir)
+    incremental.apply_users_batch(wh, activity_log(spark, data_dir))
+    return wh.table("users")
+
+
+def merge_time_dimension(spark: SparkSession, data_dir) -> DataFrame:
+    """Add the activity log's new play instants to the loaded time table."""
+    wh = attached_warehouse(spark, data_dir)
+    incremental.apply_time_batch(wh, activity_log(spark, data_dir))
+    return wh.table("time_table")
+
+
+def upsert_songs(spark: SparkSession, data_dir) -> DataFrame:
+    """Merge the song catalog feed into the loaded songs table."""
+    wh = attached_warehouse(spark, data_dir)
+    incremental.apply_songs_feed(wh, song_catalog(spark, data_dir))
+    return wh.table("songs")
+
+
+def upsert_artists(spark: SparkSession, data_dir) -> DataFrame:
+    """Merge the song catalog feed's artists into the loaded artists table."""
+    wh = attached_warehouse(spark, data_dir)
+    incremental.apply_artists_feed(wh, song_catalog(spark, data_dir))
+    return wh.table("artists")

@@ -20,6 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from playmart import schemas
 from playmart.functions.columns import is_play
 from playmart.plans.star import filter_plays
+from playmart.sources.storage import read_if_exists
+from playmart.sources.warehouse import write_table
 
 AUDIT = StructType(
     [
@@ -212,3 +214,24 @@ def rejected_log_rows(log: DataFrame) -> DataFrame:
 def accepted_log_rows(log: DataFrame) -> DataFrame:
     """Rows that pass every rule, columns unchanged."""
     return triage_log(log).where(F.col("reason").isNull()).drop("reason")
+
+
+def write_triaged_log(log: DataFrame, path: str) -> dict[str, int]:
+    """Write accepted and rejected rows in one pass over the log.
+
+    The output is partitioned by outcome: ``<path>/outcome=accepted`` holds the
+    rows for the build and ``<path>/outcome=rejected`` the quarantine table,
+    each readable on its own.  Returns the number of rows written.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    rows = write_table(triage_log(log).withColumn("outcome", outcome), path, partition_by=["outcome"])
+    return {"rows": rows}
+
+
+def read_triaged(log: DataFrame, path: str, outcome: str) -> DataFrame:
+    """The accepted or rejected part written by ``write_triaged_log``."""
+    schema = triage_log(log).schema
+    df = read_if_exists(log.sparkSession, f"{path}/outcome={outcome}", schema)
+    if df is None:
+        df = log.sparkSession.createDataFrame([], schema)
+    return df.drop("reason") if outcome == "accepted" else df
