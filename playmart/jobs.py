@@ -19,6 +19,7 @@ from playmart.plans import build, incremental, leaderboards, quality, reports, s
 from playmart.sources import feeds
 from playmart.sources.storage import fresh_dir
 from playmart.sources.warehouse import Warehouse, create_warehouse_tables as declare_tables
+from playmart.streaming import plays as streams
 
 # Warehouse table name -> table name in a data folder.
 LOADED_TABLES = {
@@ -352,3 +353,47 @@ def upsert_artists(spark: SparkSession, data_dir) -> DataFrame:
     wh = attached_warehouse(spark, data_dir)
     incremental.apply_artists_feed(wh, song_catalog(spark, data_dir))
     return wh.table("artists")
+
+
+# -- streams --------------------------------------------------------------------------------
+
+
+def _log_stream(spark: SparkSession, data_dir):
+    return streams.read_log_stream(spark, data_dir, file_glob="activity_log.parquet")
+
+
+def stream_songplays(spark: SparkSession, data_dir) -> DataFrame:
+    """Play facts built by a stream over the activity log; the resulting table."""
+    wh = Warehouse(spark, fresh_dir(spark, "stream-warehouse"))
+    streams.start_songplays_stream(
+        _log_stream(spark, data_dir), song_catalog(spark, data_dir), wh,
+        fresh_dir(spark, "checkpoint-songplays"),
+    )
+    return wh.table_or_empty("songplays", schemas.SONGPLAYS)
+
+
+def stream_daily_play_counts(spark: SparkSession, data_dir) -> DataFrame:
+    """Plays per day and track kept current by a stream over the activity log."""
+    wh = Warehouse(spark, fresh_dir(spark, "stream-warehouse"))
+    streams.start_daily_play_counts_stream(
+        _log_stream(spark, data_dir), wh, fresh_dir(spark, "checkpoint-daily")
+    )
+    return streams.daily_play_counts(wh)
+
+
+def stream_user_levels(spark: SparkSession, data_dir) -> DataFrame:
+    """Users dimension kept current by a stream over the activity log."""
+    wh = Warehouse(spark, fresh_dir(spark, "stream-warehouse"))
+    streams.start_user_levels_stream(
+        _log_stream(spark, data_dir), wh, fresh_dir(spark, "checkpoint-users")
+    )
+    return streams.user_levels(wh)
+
+
+def stream_hourly_plays_watermarked(spark: SparkSession, data_dir) -> DataFrame:
+    """Plays per hour from a watermarked stream over the activity log; final hours only."""
+    out = fresh_dir(spark, "hourly-plays")
+    streams.start_hourly_plays_stream(
+        _log_stream(spark, data_dir), out, fresh_dir(spark, "checkpoint-hourly")
+    )
+    return spark.read.parquet(out)

@@ -81,6 +81,12 @@ def counts_frame(spark: SparkSession, rows: Mapping[str, int]) -> DataFrame:
     return spark.createDataFrame(ordered, COUNTS)
 
 
+def _in_table_order(name: str, df: DataFrame) -> DataFrame:
+    """``df`` with the declared column order of a warehouse table; others as given."""
+    schema = schemas.WAREHOUSE.get(name)
+    return df.select(*schema.names) if schema is not None else df
+
+
 class Warehouse:
     """A warehouse root whose tables are switched together by manifests."""
 
@@ -106,7 +112,16 @@ class Warehouse:
         if manifest is None or name not in manifest["tables"]:
             raise FileNotFoundError(f"warehouse {self.root} has no table {name}")
         paths = manifest["tables"][name]
-        return self.spark.read.schema(schemas.WAREHOUSE[name]).parquet(*paths)
+        schema = schemas.WAREHOUSE.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
+
+    def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """Table ``name``, or an empty frame of ``schema`` if nothing was written yet."""
+        manifest = self.manifest()
+        if manifest is None or name not in manifest["tables"]:
+            return self.spark.createDataFrame([], schema)
+        return self.table(name, manifest)
 
     def tables(self) -> dict[str, DataFrame]:
         """All five tables of one manifest, so they always come from the same build."""
@@ -169,7 +184,7 @@ class Warehouse:
     def replace_table(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new version of ``name`` and switch to it."""
         path = self.new_table_path(name)
-        rows = write_table(df.select(*schemas.WAREHOUSE[name].names), path)
+        rows = write_table(_in_table_order(name, df), path)
         self.commit({name: [path]}, {name: rows})
         return rows
 
@@ -184,7 +199,7 @@ class Warehouse:
         if current and batch_id in (current["batches"] or []):
             return 0
         path = self.new_table_path(name)
-        rows = write_table(df.select(*schemas.WAREHOUSE[name].names), path)
+        rows = write_table(_in_table_order(name, df), path)
         paths = list(current["tables"].get(name, [])) if current else []
         total = (current["rows"].get(name, 0) if current else 0) + rows
         self.commit({name: [*paths, path]}, {name: total}, batches=[batch_id])
