@@ -202,6 +202,11 @@ def top_tracks_raw(spark: SparkSession, data_dir) -> DataFrame:
     return reports.top_tracks_raw(activity_log(spark, data_dir))
 
 
+def approx_top_tracks(spark: SparkSession, data_dir) -> DataFrame:
+    """Ten most played track labels of the activity log, from bounded summaries."""
+    return reports.approx_top_tracks(activity_log(spark, data_dir))
+
+
 def plays_per_day_raw(spark: SparkSession, data_dir) -> DataFrame:
     """Plays per UTC day of the activity log."""
     return reports.plays_per_day_raw(activity_log(spark, data_dir))

@@ -1,0 +1,87 @@
+"""Most frequent values of a column, from bounded-size summaries.
+
+Each partition keeps a Misra-Gries summary of at most ``capacity`` counters
+(mergeable summaries, Agarwal et al., PODS 2012): exact counts of each Arrow
+batch, taken with Arrow's vectorised ``value_counts``, are added in, and whenever more than ``capacity`` counters exist the
+(capacity + 1)-th largest count is subtracted from all of them and the
+non-positive ones are dropped.  Any value whose true count exceeds
+N / (capacity + 1) survives, where N is the number of non-null values.
+
+The per-partition summaries are summed and pruned once more the same way, which
+leaves at most ``capacity`` candidates: a table of proven size, safe to
+broadcast.  A second pass counts the candidates exactly, so every reported
+count is exact and only the choice of candidates is approximate.  Neither pass
+shuffles more than ``capacity`` rows per partition.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_SUMMARY = StructType([StructField("value", StringType()), StructField("estimate", LongType())])
+
+
+def _prune(counts: dict[str, int], capacity: int) -> dict[str, int]:
+    if len(counts) <= capacity:
+        return counts
+    cut = heapq.nlargest(capacity + 1, counts.values())[-1]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def _summarize(column: str, capacity: int):
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, int] = {}
+        for batch in batches:
+            pairs = pc.value_counts(pc.drop_null(batch.column(column)))
+            for value, n in zip(
+                pairs.field("values").to_pylist(), pairs.field("counts").to_pylist()
+            ):
+                counts[value] = counts.get(value, 0) + n
+            counts = _prune(counts, capacity)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
+            names=["value", "estimate"],
+        )
+
+    return summarize
+
+
+def frequent_candidates(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """At most ``capacity`` values of ``column`` that include every value above N/(capacity+1)."""
+    summaries = df.select(F.col(column).cast("string").alias(column)).where(
+        F.col(column).isNotNull()
+    ).mapInArrow(_summarize(column, capacity), _SUMMARY)
+    summed = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    ranked = summed.orderBy(F.col("estimate").desc(), F.col("value")).limit(capacity + 1)
+    kept = ranked.collect()
+    if len(kept) <= capacity:
+        values = [r.value for r in kept]
+    else:
+        cut = kept[-1].estimate
+        values = [r.value for r in kept if r.estimate > cut]
+    spark = df.sparkSession
+    return spark.createDataFrame([(v,) for v in values], StructType([StructField(column, StringType())]))
+
+
+def approx_top_k(df: DataFrame, column: str, k: int, error: float, out: str = "count") -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column`` with exact counts.
+
+    Candidates come from summaries of ``ceil(1 / error)`` counters, so every
+    value more frequent than ``error`` times the total is considered.  Ties
+    are broken by the lower value.
+    """
+    capacity = max(k, int(-(-1 // error)))
+    candidates = frequent_candidates(df, column, capacity)
+    exact = (
+        df.join(F.broadcast(candidates), column)
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias(out))
+    )
+    return exact.orderBy(F.col(out).desc(), F.col(column).asc()).limit(k)

@@ -29,6 +29,7 @@ from playmart.functions.columns import (
     utc_date,
     weekday_position,
 )
+from playmart.operators.heavy_hitters import approx_top_k
 from playmart.operators.ranking import count_by_label, most_first
 from playmart.plans.star import raw_plays
 
@@ -198,3 +199,14 @@ def plays_per_weekday_raw(log: DataFrame) -> DataFrame:
 def plays_per_artist_raw(log: DataFrame) -> DataFrame:
     """Play events per artist value as stored."""
     return count_by_label(raw_plays(log), "artist").orderBy(*most_first("play_count", "artist"))
+
+
+def approx_top_tracks(log: DataFrame, top_n: int = 10, error: float = 0.001) -> DataFrame:
+    """The ``top_n`` most played song — artist labels of the log, from bounded summaries.
+
+    Every label played more often than ``error`` times the number of labelled
+    plays is a candidate, and candidates are counted exactly, so each reported
+    count is exact; see ``playmart.operators.heavy_hitters``.
+    """
+    labelled = raw_plays(log).select("track").where(F.col("track").isNotNull())
+    return approx_top_k(labelled, "track", top_n, error, out="play_count")
