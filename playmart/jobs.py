@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.plans import build, incremental, leaderboards, quality, reports, star, wide
+from playmart.plans import build, incremental, leaderboards, quality, recommend, reports, star, wide
 from playmart.sources import feeds
 from playmart.sources.storage import fresh_dir
 from playmart.sources.warehouse import Warehouse, create_warehouse_tables as declare_tables
@@ -232,6 +232,11 @@ def plays_per_artist_raw(spark: SparkSession, data_dir) -> DataFrame:
     return reports.plays_per_artist_raw(activity_log(spark, data_dir))
 
 
+def recommend_tracks(spark: SparkSession, data_dir) -> DataFrame:
+    """Ten unplayed songs per user, learned from the loaded play facts."""
+    return recommend.recommend_tracks(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 # -- quality ------------------------------------------------------------------------------
 
 
