@@ -15,9 +15,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.plans import build, incremental, leaderboards, quality, recommend, reports, star, wide
+from playmart.plans import (
+    build,
+    dashboards,
+    incremental,
+    leaderboards,
+    quality,
+    recommend,
+    reports,
+    star,
+    wide,
+)
 from playmart.sources import feeds
-from playmart.sources.storage import fresh_dir
+from playmart.sources.storage import fresh_dir, read_if_exists
 from playmart.sources.warehouse import Warehouse, create_warehouse_tables as declare_tables
 from playmart.streaming import plays as streams
 
@@ -407,3 +417,36 @@ def stream_hourly_plays_watermarked(spark: SparkSession, data_dir) -> DataFrame:
         _log_stream(spark, data_dir), out, fresh_dir(spark, "checkpoint-hourly")
     )
     return spark.read.parquet(out)
+
+
+# -- report bundles -----------------------------------------------------------------------
+
+
+def warehouse_if_present(spark: SparkSession, data_dir) -> dict[str, DataFrame] | None:
+    """The loaded warehouse of ``data_dir`` if its fact table exists, else None."""
+    if read_if_exists(spark, table_path(data_dir, "wh_songplays"), schemas.SONGPLAYS) is None:
+        return None
+    return loaded_warehouse(spark, data_dir)
+
+
+def load_plays(spark: SparkSession, data_dir) -> DataFrame:
+    """Wide warehouse plays when the warehouse exists, else raw plays of the log."""
+    return dashboards.load_plays(warehouse_if_present(spark, data_dir), activity_log(spark, data_dir))
+
+
+def chart_data_report(spark: SparkSession, data_dir) -> DataFrame:
+    """The six chart aggregates, saved with their chart images in a fresh folder."""
+    out = fresh_dir(spark, "charts")
+    return dashboards.chart_data_report(
+        warehouse_if_present(spark, data_dir), activity_log(spark, data_dir), out
+    )
+
+
+def leaderboard_report(spark: SparkSession, data_dir) -> DataFrame:
+    """Print and return the four leaderboards of the loaded warehouse."""
+    return dashboards.leaderboard_report(loaded_warehouse(spark, data_dir))
+
+
+def warehouse_smoke_checks(spark: SparkSession, data_dir) -> DataFrame:
+    """Row counts, orphan plays and per-user history sizes of the loaded warehouse."""
+    return dashboards.warehouse_smoke_checks(loaded_warehouse(spark, data_dir))
