@@ -1,0 +1,138 @@
+"""The hand-checked sample, from JSON feeds through a Parquet warehouse to every report."""
+
+from __future__ import annotations
+
+import datetime as dt
+import tempfile
+
+import pytest
+
+from playmart.plans import build, leaderboards, quality, reports, wide
+from playmart.plans.star import raw_plays
+from playmart.sources.feeds import read_activity_log, read_song_catalog
+from playmart.sources.warehouse import Warehouse
+from tests import golden
+
+
+@pytest.fixture(scope="module")
+def feeds():
+    folder = tempfile.mkdtemp(prefix="golden-")
+    songs = golden.write_json_lines(folder, "song_data", golden.song_records(), per_file=1)
+    logs = golden.write_json_lines(folder, "log_data", golden.event_records())
+    return songs, logs, folder
+
+
+@pytest.fixture(scope="module")
+def built(spark, feeds):
+    songs, logs, folder = feeds
+    root = f"{folder}/warehouse"
+    counts = build.build_warehouse(spark, songs, logs, root, fmt="json")
+    return dict(counts.collect()), Warehouse(spark, root).tables()
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_row_counts(built):
+    counts, _ = built
+    assert counts == {"artists": 3, "songs": 4, "users": 3, "time_table": 7, "songplays": 11}
+
+
+def test_time_dimension_parts(built):
+    _, t = built
+    parts = sorted(rows(t["time_table"].select("weekday", "week")))
+    assert parts == [(2, 40)] * 3 + [(2, 41)] * 3 + [(4, 45)]
+
+
+def test_songplay_ids_are_dense(built):
+    _, t = built
+    assert sorted(r[0] for r in rows(t["songplays"].select("songplay_id"))) == list(range(1, 12))
+
+
+def test_daily_track_plays(built):
+    _, t = built
+    daily = leaderboards.daily_track_plays(t["songplays"], t["songs"], t["artists"])
+    per_day = {}
+    for day, *_ in rows(daily):
+        per_day[day] = per_day.get(day, 0) + 1
+    assert per_day == {dt.date(2018, 10, 1): 4, dt.date(2018, 10, 8): 3, dt.date(2018, 11, 7): 1}
+
+
+def test_track_totals(built):
+    _, t = built
+    totals = rows(leaderboards.track_totals(t["songplays"], t["songs"], t["artists"]))
+    assert totals == [
+        ("Paper Lanterns", "The Quiet Hours", 4),
+        ("Glass Orchard", "Mira Vale", 3),
+        ("Night Ferry", "Velvet Static", 3),
+        ("Slow River", "The Quiet Hours", 1),
+    ]
+
+
+def test_top_track_per_day_week_month(built):
+    _, t = built
+    sp, s, a, tt = t["songplays"], t["songs"], t["artists"], t["time_table"]
+    assert rows(leaderboards.top_track_per_day(sp, s, a)) == [
+        (dt.date(2018, 10, 1), "Night Ferry", "Velvet Static", 2),
+        (dt.date(2018, 10, 8), "Glass Orchard", "Mira Vale", 2),
+        (dt.date(2018, 11, 7), "Paper Lanterns", "The Quiet Hours", 1),
+    ]
+    assert rows(leaderboards.top_track_per_week(sp, s, a, tt)) == [
+        (40, 2018, "Night Ferry", "Velvet Static", 2),
+        (41, 2018, "Glass Orchard", "Mira Vale", 2),
+        (45, 2018, "Paper Lanterns", "The Quiet Hours", 1),
+    ]
+    assert rows(leaderboards.top_track_per_month(sp, s, a, tt)) == [
+        (10, 2018, "Glass Orchard", "Mira Vale", 3),
+        (11, 2018, "Paper Lanterns", "The Quiet Hours", 1),
+    ]
+
+
+def test_chart_reports_on_warehouse_and_log(spark, built, feeds):
+    _, t = built
+    log = read_activity_log(spark, feeds[1], "json")
+    five = (t["songplays"], t["users"], t["songs"], t["artists"], t["time_table"])
+    for daily in (reports.plays_per_day(*five), reports.plays_per_day_raw(log)):
+        assert rows(daily) == [
+            (dt.date(2018, 10, 1), 6), (dt.date(2018, 10, 8), 4), (dt.date(2018, 11, 7), 1)
+        ]
+    for users in (reports.plays_per_user(*five), reports.plays_per_user_raw(log)):
+        assert rows(users) == [("Ines Roe", 4), ("Omar Kade", 4), ("Lena Moss", 3)]
+    for level in (reports.plays_per_level(*five), reports.plays_per_level_raw(log)):
+        assert rows(level) == [("free", 7), ("paid", 4)]
+    for day in (reports.plays_per_weekday(*five), reports.plays_per_weekday_raw(log)):
+        assert rows(day) == [("Monday", 10), ("Wednesday", 1)]
+    for artist in (reports.plays_per_artist(*five), reports.plays_per_artist_raw(log)):
+        assert rows(artist) == [("The Quiet Hours", 5), ("Mira Vale", 3), ("Velvet Static", 3)]
+    assert rows(reports.top_tracks(*five)) == [
+        ("Paper Lanterns — The Quiet Hours", 4),
+        ("Glass Orchard — Mira Vale", 3),
+        ("Night Ferry — Velvet Static", 3),
+        ("Slow River — The Quiet Hours", 1),
+    ]
+
+
+def test_wide_history_and_raw_plays_have_every_play(spark, built, feeds):
+    _, t = built
+    assert wide.wide_plays(t["songplays"], t["users"], t["songs"], t["artists"], t["time_table"]).count() == 11
+    assert wide.listening_history(t["songplays"], t["users"], t["songs"], t["artists"]).count() == 11
+    assert raw_plays(read_activity_log(spark, feeds[1], "json")).count() == 11
+
+
+def test_audits_find_nothing(built):
+    _, t = built
+    for audit in (
+        quality.check_primary_keys(t), quality.check_not_null(t),
+        quality.check_foreign_keys(t), quality.check_column_limits(t),
+    ):
+        assert {r.violations for r in audit.collect()} == {0}
+    assert quality.orphan_songplays(t["songplays"], t["songs"]).first()[0] == 0
+
+
+def test_feeds_read_with_declared_types(spark, feeds):
+    songs = read_song_catalog(spark, feeds[0], "json")
+    assert dict(songs.dtypes)["artist_latitude"] == "double"
+    log = read_activity_log(spark, feeds[1], "json")
+    assert dict(log.dtypes)["length"] == "string" and dict(log.dtypes)["userId"] == "string"
+    assert log.where("userAgent LIKE '\"%\"'").count() == 12
