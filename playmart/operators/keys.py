@@ -31,7 +31,8 @@ def with_dense_ids(
     1. exact copies are counted with a partially aggregated ``groupBy``, so a
        row repeated millions of times travels as one row with a count;
     2. distinct rows are hashed into ``buckets`` and numbered inside their
-       bucket by a window ordered on all columns (the running sum of copies);
+       bucket by a window ordered on the row hash, then all columns (the
+       running sum of copies);
     3. the bucket sizes (one row per bucket) are turned into offsets by a tiny
        window and broadcast back; the bucket table is bounded by ``buckets``;
     4. copies are expanded again with ``explode`` in bounded chunks.
@@ -41,10 +42,13 @@ def with_dense_ids(
     copies = (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n_buckets)))
+        .withColumn("_hash", F.xxhash64(*cols))
+        .withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(n_buckets)))
     )
+    # The 64-bit row hash leads the order so that the sort compares one long
+    # prefix; the columns only decide between rows whose hashes collide.
     in_bucket = Window.partitionBy("_bucket").orderBy(
-        *[F.col(c).asc_nulls_first() for c in cols]
+        F.col("_hash"), *[F.col(c).asc_nulls_first() for c in cols]
     ).rowsBetween(Window.unboundedPreceding, -1)
     copies = copies.withColumn(
         "_before", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0))

@@ -77,12 +77,17 @@ def append_songplays(existing: DataFrame, log: DataFrame, catalog: DataFrame) ->
 def load_songplays_batch(wh: Warehouse, log: DataFrame, catalog: DataFrame, batch_id: str) -> int:
     """Append the batch's play facts to the warehouse once; returns rows added.
 
-    Loading a batch that the live manifest already records adds nothing.
+    Loading a batch that the live manifest already records adds nothing.  New
+    ids continue from the highest id the manifest records, so the existing
+    fact is not scanned.
     """
     current = wh.manifest()
     if current and batch_id in (current["batches"] or []):
         return 0
-    rows = new_songplays(wh.table("songplays", current), log, catalog)
+    first_id = wh.high_water("songplays", current)
+    if first_id is None:
+        first_id = max_songplay_id(wh.table("songplays", current))
+    rows = fact_songplays(log, catalog, first_id=first_id)
     return wh.append_batch("songplays", rows, batch_id)
 
 

@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,17 +35,33 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem serving ``path`` (local, HDFS, S3 ...) and the path object."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern; empty when nothing matches."""
+    fs, hadoop_path = _filesystem(spark, pattern)
+    found = fs.globStatus(hadoop_path)
+    return [str(status.getPath()) for status in found] if found else []
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (or, for a glob, anything matching it) exists."""
+    return bool(glob_paths(spark, path))
+
+
 def read_if_exists(
     spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 ) -> DataFrame | None:
     """The data at ``path`` (Parquet or JSON), or None when the path does not exist."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.format(fmt).load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.format(fmt).load(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

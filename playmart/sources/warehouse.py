@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from playmart import schemas
-from playmart.sources.storage import read_if_exists
+from playmart.sources.storage import glob_paths, read_if_exists
 
 MANIFEST = StructType(
     [
@@ -44,14 +44,20 @@ MANIFEST = StructType(
         StructField("tables", MapType(StringType(), ArrayType(StringType()))),
         StructField("rows", MapType(StringType(), LongType())),
         StructField("batches", ArrayType(StringType())),
+        StructField("high_water", MapType(StringType(), LongType())),
     ]
 )
 
+# Columns whose highest value a manifest keeps per table, so that new ids can
+# continue without scanning the table.
+HIGH_WATER_COLUMNS = {"songplays": "songplay_id"}
+
 DONE_MARK = StructType(
     [
         StructField("table_name", StringType()),
         StructField("path", StringType()),
         StructField("row_count", LongType()),
+        StructField("high_water", LongType()),
     ]
 )
 
@@ -60,19 +66,35 @@ COUNTS = StructType(
 )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> int:
-    """Write ``df`` as Parquet to ``path`` and return its row count.
+def write_table_stats(
+    df: DataFrame, path: str, mode: str = "errorifexists", max_of: str | None = None, **options
+) -> dict[str, int | None]:
+    """Write ``df`` as Parquet to ``path``; return its row count and the max of ``max_of``.
 
-    The count is an observed metric of the write itself, so the data is not
-    scanned a second time to count it.
+    Both figures are observed metrics of the write itself, so the data is not
+    scanned a second time.
     """
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    obs = Observation(f"stats_{uuid.uuid4().hex}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if max_of:
+        metrics.append(F.max(max_of).cast("bigint").alias("max"))
+    writer = df.observe(obs, *metrics).write.mode(mode)
     partition_by = options.pop("partition_by", None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.options(**options).parquet(path)
-    return int(obs.get.get("rows", 0))
+    got = obs.get
+    return {"rows": int(got.get("rows", 0)), "max": got.get("max")}
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> int:
+    """Write ``df`` as Parquet to ``path`` and return its row count."""
+    return write_table_stats(df, path, mode, **options)["rows"]
+
+
+def _combine_high(a: int | None, b: int | None) -> int | None:
+    values = [v for v in (a, b) if v is not None]
+    return max(values) if values else None
 
 
 def counts_frame(spark: SparkSession, rows: Mapping[str, int]) -> DataFrame:
@@ -96,11 +118,18 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------
     def manifest(self) -> dict | None:
-        """The live manifest, or None for an empty root."""
-        df = read_if_exists(self.spark, f"{self.root}/_manifests/*", MANIFEST, "json")
-        if df is None:
+        """The live manifest, or None for an empty root.
+
+        Only committed manifests count (their folder holds Spark's ``_SUCCESS``
+        mark), and only the newest one is read, so the cost of a lookup does
+        not grow with the number of commits.
+        """
+        committed = glob_paths(self.spark, f"{self.root}/_manifests/*/_SUCCESS")
+        if not committed:
             return None
-        latest = df.orderBy(F.col("sequence").desc()).limit(1).collect()
+        newest = max(committed, key=lambda p: int(p.rstrip("/").split("/")[-2]))
+        folder = newest.rsplit("/", 1)[0]
+        latest = self.spark.read.schema(MANIFEST).json(folder).collect()
         return latest[0].asDict(recursive=True) if latest else None
 
     def exists(self) -> bool:
@@ -144,6 +173,7 @@ class Warehouse:
         build_id: str | None = None,
         batches: Iterable[str] = (),
         replace: bool = False,
+        high_water: Mapping[str, int | None] | None = None,
     ) -> dict:
         """Publish a new manifest.
 
@@ -156,6 +186,10 @@ class Warehouse:
         merged_tables = dict(current["tables"]) if current else {}
         merged_rows = dict(current["rows"]) if current else {}
         merged_batches = list(current["batches"] or []) if current else []
+        merged_high = dict((current or {}).get("high_water") or {})
+        for name in tables:
+            merged_high.pop(name, None)
+        merged_high.update({k: int(v) for k, v in (high_water or {}).items() if v is not None})
         merged_tables.update({k: list(v) for k, v in tables.items()})
         merged_rows.update({k: int(v) for k, v in rows.items()})
         merged_batches.extend(b for b in batches if b not in merged_batches)
@@ -167,6 +201,7 @@ class Warehouse:
             "tables": merged_tables,
             "rows": merged_rows,
             "batches": merged_batches,
+            "high_water": merged_high,
         }
         (
             self.spark.createDataFrame([record], MANIFEST)
@@ -177,16 +212,33 @@ class Warehouse:
         return record
 
     def attach(self, paths: Mapping[str, str]) -> dict:
-        """Register existing Parquet tables (no copy) as the live state."""
-        rows = {name: self.spark.read.parquet(p).count() for name, p in paths.items()}
-        return self.commit({k: [os.fspath(v)] for k, v in paths.items()}, rows)
+        """Register existing Parquet tables (no copy) as the live state.
+
+        Counts rows (from Parquet footers) and, for tables with an id column,
+        reads its highest value once, so later loads need not.
+        """
+        rows, high = {}, {}
+        for name, path in paths.items():
+            df = self.spark.read.parquet(os.fspath(path))
+            col = HIGH_WATER_COLUMNS.get(name)
+            if col:
+                got = df.agg(F.count(F.lit(1)), F.max(col)).first()
+                rows[name], high[name] = got[0], got[1]
+            else:
+                rows[name] = df.count()
+        return self.commit({k: [os.fspath(v)] for k, v in paths.items()}, rows, high_water=high)
+
+    def high_water(self, name: str, manifest: dict | None = None) -> int | None:
+        """The highest id of table ``name`` recorded in the manifest, if known."""
+        manifest = manifest or self.manifest()
+        return ((manifest or {}).get("high_water") or {}).get(name)
 
     def replace_table(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new version of ``name`` and switch to it."""
         path = self.new_table_path(name)
-        rows = write_table(_in_table_order(name, df), path)
-        self.commit({name: [path]}, {name: rows})
-        return rows
+        stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
+        self.commit({name: [path]}, {name: stats["rows"]}, high_water={name: stats["max"]})
+        return stats["rows"]
 
     def append_batch(self, name: str, df: DataFrame, batch_id: str) -> int:
         """Add ``df`` to table ``name`` as a new data folder, once per ``batch_id``.
@@ -199,11 +251,12 @@ class Warehouse:
         if current and batch_id in (current["batches"] or []):
             return 0
         path = self.new_table_path(name)
-        rows = write_table(_in_table_order(name, df), path)
+        stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
         paths = list(current["tables"].get(name, [])) if current else []
-        total = (current["rows"].get(name, 0) if current else 0) + rows
-        self.commit({name: [*paths, path]}, {name: total}, batches=[batch_id])
-        return rows
+        total = (current["rows"].get(name, 0) if current else 0) + stats["rows"]
+        high = _combine_high(self.high_water(name, current), stats["max"])
+        self.commit({name: [*paths, path]}, {name: total}, batches=[batch_id], high_water={name: high})
+        return stats["rows"]
 
     # -- builds --------------------------------------------------------------
     def build_dir(self, build_id: str) -> str:
@@ -218,9 +271,11 @@ class Warehouse:
             return {}
         return {r.table_name: r.asDict() for r in marks.collect()}
 
-    def mark_finished(self, build_id: str, name: str, path: str, rows: int) -> None:
+    def mark_finished(
+        self, build_id: str, name: str, path: str, rows: int, high_water: int | None = None
+    ) -> None:
         (
-            self.spark.createDataFrame([(name, path, int(rows))], DONE_MARK)
+            self.spark.createDataFrame([(name, path, int(rows), high_water)], DONE_MARK)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.build_dir(build_id)}/done/{name}")

@@ -74,8 +74,10 @@ def test_loading_a_batch_twice_adds_nothing(spark, feeds):
     root = tempfile.mkdtemp()
     build.build_warehouse(spark, songs, logs, root, fmt="json")
     wh = Warehouse(spark, root)
+    assert wh.high_water("songplays") == 11
     catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
     assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 11
+    assert wh.high_water("songplays") == 22
     assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 0
     ids = [r.songplay_id for r in wh.table("songplays").collect()]
     assert sorted(ids) == list(range(1, 23))
