@@ -286,6 +286,21 @@ def unmatched_plays(spark: SparkSession, data_dir) -> DataFrame:
     return quality.unmatched_plays(activity_log(spark, data_dir), song_catalog(spark, data_dir))
 
 
+def artist_location_conflicts(spark: SparkSession, data_dir) -> DataFrame:
+    """Catalog artists whose records disagree on location or coordinates."""
+    return quality.artist_location_conflicts(song_catalog(spark, data_dir))
+
+
+def weekly_active_users(spark: SparkSession, data_dir) -> DataFrame:
+    """Distinct listeners and plays per ISO week and level of the loaded fact."""
+    return reports.weekly_active_users(loaded_warehouse(spark, data_dir)["songplays"])
+
+
+def session_lengths(spark: SparkSession, data_dir) -> DataFrame:
+    """Plays and listening minutes per (user, session) of the activity log."""
+    return reports.session_lengths(activity_log(spark, data_dir))
+
+
 def catalog_name_collisions(spark: SparkSession, data_dir) -> DataFrame:
     """Catalog name pairs held by more than one record."""
     return quality.catalog_name_collisions(song_catalog(spark, data_dir))

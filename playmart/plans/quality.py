@@ -178,6 +178,30 @@ def catalog_name_collisions(catalog: DataFrame) -> DataFrame:
     )
 
 
+def artist_location_conflicts(catalog: DataFrame) -> DataFrame:
+    """Catalog artists whose records disagree on location or on coordinates.
+
+    One row per non-null artist_id with more than one distinct non-null
+    location (an empty string counts as a value) or more than one distinct
+    pair of non-null coordinates.  Such artists get one record's attributes in
+    the artists dimension and lose the others.
+    """
+    coords = F.when(
+        F.col("artist_latitude").isNotNull() & F.col("artist_longitude").isNotNull(),
+        F.struct("artist_latitude", "artist_longitude"),
+    )
+    return (
+        catalog.where(F.col("artist_id").isNotNull())
+        .groupBy("artist_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("artist_location").alias("locations"),
+            F.count_distinct(coords).alias("coordinate_pairs"),
+        )
+        .where((F.col("locations") > 1) | (F.col("coordinate_pairs") > 1))
+    )
+
+
 # -- log triage ----------------------------------------------------------------
 
 REASONS = (

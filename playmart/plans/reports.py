@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import (
     day_name,
+    iso_week_year,
     track_label,
     user_label,
     utc_date,
@@ -210,3 +211,49 @@ def approx_top_tracks(log: DataFrame, top_n: int = 10, error: float = 0.001) ->
     """
     labelled = raw_plays(log).select("track").where(F.col("track").isNotNull())
     return approx_top_k(labelled, "track", top_n, error, out="play_count")
+
+
+# -- listening activity ----------------------------------------------------------
+
+
+def weekly_active_users(songplays: DataFrame) -> DataFrame:
+    """Distinct listeners and plays per ISO week and level at play time, from the fact.
+
+    Weeks are labelled by ISO week-numbering year.  Fact rows without a user
+    are left out; a null level or instant forms its own group.  The distinct
+    count runs as a partial aggregate on (week, level, user), so a very active
+    user is one row per week before the shuffle.
+    """
+    facts = songplays.where(F.col("user_id").isNotNull())
+    return (
+        facts.groupBy(
+            iso_week_year("start_time").alias("iso_year"),
+            F.weekofyear(utc_date("start_time")).alias("week"),
+            "level",
+        )
+        .agg(
+            F.count_distinct("user_id").alias("active_users"),
+            F.count(F.lit(1)).alias("plays"),
+        )
+        .orderBy(F.col("iso_year").asc_nulls_last(), F.col("week").asc_nulls_last(), "level")
+    )
+
+
+def session_lengths(log: DataFrame) -> DataFrame:
+    """Plays and listening span of each (user, session) in the activity log.
+
+    Session ids are reused by different users, so a session is keyed by both.
+    ``listening_minutes`` runs from the first to the last play start (null
+    when no play has a time).  Null ids form their own groups.
+    """
+    plays = raw_plays(log).select("userId", "sessionId", "ts", "start_time")
+    return (
+        plays.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"))
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.min("start_time").alias("first_play"),
+            F.max("start_time").alias("last_play"),
+            ((F.max("ts") - F.min("ts")) / F.lit(60000.0)).alias("listening_minutes"),
+        )
+    )
+
