@@ -91,9 +91,35 @@ def latest_rows(updates: DataFrame, keys: list[str], value_cols: list[str]) -> D
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def _append_updates(wh: Warehouse, table: str, prefix: str):
+def compact_updates(wh: Warehouse, table: str, keys: list[str], value_cols: list[str]) -> int:
+    """Rewrite an update log as one folder holding only the latest row per key.
+
+    Reads of the log then touch one folder instead of one per micro-batch.
+    Recorded batch ids stay in the manifest, so replayed batches are still
+    skipped.  Returns the number of rows kept.
+    """
+    updates = wh.table(table)
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*value_cols, "_batch"), F.col("_batch")).alias("_v")
+    )
+    return wh.replace_table(
+        table, latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*value_cols, "_batch"]])
+    )
+
+
+def _append_updates(
+    wh: Warehouse,
+    table: str,
+    prefix: str,
+    keys: list[str],
+    value_cols: list[str],
+    compact_every: int | None,
+):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.append_batch(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{prefix}-{batch_id}")
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        wh.append_batch(table, rows, f"{prefix}-{batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_updates(wh, table, keys, value_cols)
 
     return write_batch
 
@@ -111,12 +137,14 @@ def start_daily_play_counts_stream(
     *,
     allowed_lateness_days: int = 10,
     available_now: bool = True,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Keep plays per (UTC day, song, artist) current in table ``daily_play_counts``.
 
     A streaming aggregation in update mode: each micro-batch emits the new
     totals of the groups it touched, appended to an update log that
-    ``daily_play_counts`` resolves (latest total per group).  The watermark
+    ``daily_play_counts`` resolves (latest total per group) and that is
+    compacted every ``compact_every`` micro-batches.  The watermark
     is set on the play's UTC day, one day wider than ``allowed_lateness_days``, so a
     play up to that late still counts in its own day, while state of days
     older than the watermark is dropped.  A play with a null ``ts`` forms the
@@ -131,7 +159,11 @@ def start_daily_play_counts_stream(
         .agg(F.count(F.lit(1)).alias("play_count"))
     )
     writer = _writer(counts, checkpoint, "daily_play_counts", available_now).outputMode("update")
-    query = writer.foreachBatch(_append_updates(wh, "daily_play_count_updates", "daily")).start()
+    sink = _append_updates(
+        wh, "daily_play_count_updates", "daily", ["day_start", "song", "artist"], ["play_count"],
+        compact_every,
+    )
+    query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
 
 
@@ -142,7 +174,12 @@ def daily_play_counts(wh: Warehouse) -> DataFrame:
 
 
 def start_user_levels_stream(
-    log_stream: DataFrame, wh: Warehouse, checkpoint: str, *, available_now: bool = True
+    log_stream: DataFrame,
+    wh: Warehouse,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Keep the users dimension current with each user's latest play.
 
@@ -162,7 +199,11 @@ def start_user_levels_stream(
     latest = plays.groupBy(F.col("userId").alias("user_id")).agg(F.max_by(attrs, order).alias("u"))
     updates = latest.select("user_id", "u.*")
     writer = _writer(updates, checkpoint, "user_levels", available_now).outputMode("update")
-    query = writer.foreachBatch(_append_updates(wh, "user_level_updates", "users")).start()
+    sink = _append_updates(
+        wh, "user_level_updates", "users", ["user_id"], ["first_name", "last_name", "gender", "level"],
+        compact_every,
+    )
+    query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
 
 

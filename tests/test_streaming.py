@@ -60,7 +60,9 @@ def _run_in_two_parts(spark, folder, start):
 def test_daily_counts_survive_a_restart_and_count_late_rows(spark, folder):
     wh = Warehouse(spark, tempfile.mkdtemp())
     _run_in_two_parts(spark, folder, lambda ck: streams.start_daily_play_counts_stream(
-        streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), wh, ck))
+        streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), wh, ck,
+        compact_every=2))
+    assert len(wh.manifest()["tables"]["daily_play_count_updates"]) == 1  # compacted at batch 2
     got = sorted(map(tuple, streams.daily_play_counts(wh).collect()), key=repr)
     plays = star.raw_plays(_all(spark))
     want = plays.groupBy("play_day", "song", "artist").count()
