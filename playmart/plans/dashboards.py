@@ -8,7 +8,6 @@ views (at most ``CHART_ROWS`` bars per chart) reach the driver to be drawn.
 from __future__ import annotations
 
 import html
-import os
 from collections.abc import Mapping
 from functools import reduce
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.plans import leaderboards, quality, reports, wide
 from playmart.plans.star import raw_plays
+from playmart.sources.storage import write_text_file
 from playmart.sources.warehouse import write_table
 
 CHART_ROWS = 40
@@ -107,9 +107,8 @@ def chart_data_report(
 
     Returns (chart, label, play_count) for all six, read back from the
     written tables.  Each image shows at most ``CHART_ROWS`` bars, in the
-    aggregate's own order; the tables hold every row.  Images are written
-    with plain file I/O, so ``out_dir`` must be a locally mounted path (a
-    shared mount on a cluster).
+    aggregate's own order; the tables hold every row.  ``out_dir`` may be
+    any Hadoop file system path.
     """
     spark = (tables["songplays"] if tables is not None else log).sparkSession
     aggregates = chart_aggregates(tables, log)
@@ -121,9 +120,8 @@ def chart_data_report(
         stored = spark.read.parquet(path)
         frames.append(stored)
         shown = stored.orderBy("position").limit(CHART_ROWS).collect()
-        os.makedirs(out_dir, exist_ok=True)
-        with open(os.path.join(out_dir, f"{name}.svg"), "w", encoding="utf-8") as fh:
-            fh.write(bar_chart_svg(title, [(r.label or "", r.play_count) for r in shown]))
+        svg = bar_chart_svg(title, [(r.label or "", r.play_count) for r in shown])
+        write_text_file(spark, f"{out_dir}/{name}.svg", svg)
     return reduce(DataFrame.unionByName, frames).select("chart", "label", "play_count")
 
 

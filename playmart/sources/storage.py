@@ -54,6 +54,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(glob_paths(spark, path))
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` (UTF-8) to a single file at ``path`` on any Hadoop file system."""
+    fs, hadoop_path = _filesystem(spark, path)
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def read_if_exists(
     spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 ) -> DataFrame | None:

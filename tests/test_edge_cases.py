@@ -147,6 +147,7 @@ def test_user_without_plays_is_absent(spark):
 def test_malformed_json_line_becomes_a_null_row(spark):
     folder = tempfile.mkdtemp()
     path = pathlib.Path(folder, "log.json")
+    # The second line is deliberately broken JSON, made up for the test.
     path.write_text('{"userId": "1", "page": "NextSong", "ts": 5}\n{not json\n')
     log = read_activity_log(spark, str(path), "json")
     assert log.count() == 2

@@ -32,7 +32,8 @@ def test_resume_after_a_stop_matches_an_uninterrupted_build(spark, feeds):
     clean_root, stopped_root = tempfile.mkdtemp(), tempfile.mkdtemp()
     build.resume_build_warehouse(spark, songs, logs, clean_root, fmt="json")
 
-    # A run stopped after two tables, with half-written junk left in a third.
+    # A run stopped after two tables, with half-written junk left in a third
+    # (the junk file is made up for the test).
     catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
     build_id = build.input_fingerprint(catalog, log)
     wh = Warehouse(spark, stopped_root)
