@@ -51,17 +51,19 @@ def wide_play_counts(
     songs: DataFrame,
     artists: DataFrame,
     time_table: DataFrame,
+    label: Column,
+    name: str,
     *,
     fact_labels: Mapping[str, Column] | None = None,
     user_labels: Sequence[str] = (),
     song_labels: Sequence[str] = (),
     artist_labels: Sequence[str] = (),
 ) -> DataFrame:
-    """Number of wide-play rows per combination of the requested label columns.
+    """Number of wide-play rows per non-null value of ``label``, as (``name``, play_count).
 
-    ``fact_labels`` are expressions over fact columns (for example the UTC day
-    of ``start_time``); the other label lists name dimension columns.  Returns
-    the label columns and ``plays`` (bigint).
+    ``label`` is an expression over the label columns: ``fact_labels`` are
+    expressions over fact columns (for example the UTC day of
+    ``start_time``), the other lists name dimension columns.
     """
     fact_labels = dict(fact_labels or {})
     f = songplays.where(
@@ -69,7 +71,7 @@ def wide_play_counts(
         & F.col("song_id").isNotNull()
         & F.col("artist_id").isNotNull()
         & F.col("start_time").isNotNull()
-    ).select(*_KEYS, *[expr.alias(name) for name, expr in fact_labels.items()])
+    ).select(*_KEYS, *[expr.alias(n) for n, expr in fact_labels.items()])
     fl = list(fact_labels)
 
     t = _rows_per_key(time_table, "start_time", (), "_wt")
@@ -91,75 +93,67 @@ def wide_play_counts(
         .agg(F.sum(F.col("_w") * F.col("_ws")).alias("_w"))
     )
     a = _rows_per_key(artists, "artist_id", artist_labels, "_wa")
-    labels = [*fl, *user_labels, *song_labels, *artist_labels]
     return (
         x.join(a, "artist_id")
-        .groupBy(*labels)
-        .agg(F.sum(F.col("_w") * F.col("_wa")).cast("bigint").alias("plays"))
+        .select(label.alias(name), (F.col("_w") * F.col("_wa")).alias("_w"))
+        .where(F.col(name).isNotNull())
+        .groupBy(name)
+        .agg(F.sum("_w").cast("bigint").alias("play_count"))
     )
 
 
-def _finish(counts: DataFrame, label: Column, name: str) -> DataFrame:
-    labelled = counts.select(label.alias(name), "plays")
-    return count_by_label(labelled, name, weight="plays")
-
-
 # -- warehouse reports -------------------------------------------------------
 
 
 def top_tracks(songplays, users, songs, artists, time_table, top_n: int = 10) -> DataFrame:
     """The ``top_n`` most played track labels (title — artist name); ties to the lower label."""
-    counts = wide_play_counts(
-        songplays, users, songs, artists, time_table,
+    per_track = wide_play_counts(
+        songplays, users, songs, artists, time_table, track_label("title", "name"), "track",
         song_labels=["title"], artist_labels=["name"],
     )
-    per_track = _finish(counts, track_label("title", "name"), "track")
     return per_track.orderBy(*most_first("play_count", "track")).limit(top_n)
 
 
 def plays_per_day(songplays, users, songs, artists, time_table) -> DataFrame:
     """Wide-play rows per UTC day of ``start_time``, oldest day first."""
-    counts = wide_play_counts(
-        songplays, users, songs, artists, time_table,
+    return wide_play_counts(
+        songplays, users, songs, artists, time_table, F.col("play_day"), "play_day",
         fact_labels={"play_day": utc_date("start_time")},
-    )
-    return _finish(counts, F.col("play_day"), "play_day").orderBy("play_day")
+    ).orderBy("play_day")
 
 
 def plays_per_user(songplays, users, songs, artists, time_table) -> DataFrame:
     """Wide-play rows per user display name (namesakes merge), most active first."""
-    counts = wide_play_counts(
-        songplays, users, songs, artists, time_table,
+    per_user = wide_play_counts(
+        songplays, users, songs, artists, time_table, user_label("first_name", "last_name"), "user",
         user_labels=["first_name", "last_name"],
     )
-    per_user = _finish(counts, user_label("first_name", "last_name"), "user")
     return per_user.orderBy(*most_first("play_count", "user"))
 
 
 def plays_per_level(songplays, users, songs, artists, time_table) -> DataFrame:
     """Wide-play rows per subscription level at play time (the fact's level)."""
-    counts = wide_play_counts(
-        songplays, users, songs, artists, time_table,
+    return wide_play_counts(
+        songplays, users, songs, artists, time_table, F.col("level"), "level",
         fact_labels={"level": F.col("level")},
-    )
-    return _finish(counts, F.col("level"), "level").orderBy(*most_first("play_count", "level"))
+    ).orderBy(*most_first("play_count", "level"))
 
 
 def plays_per_weekday(songplays, users, songs, artists, time_table) -> DataFrame:
     """Wide-play rows per English day name of ``start_time``, Monday first."""
-    counts = wide_play_counts(
-        songplays, users, songs, artists, time_table,
-        fact_labels={"weekday": day_name("start_time")},
+    return _by_weekday(
+        wide_play_counts(
+            songplays, users, songs, artists, time_table, F.col("weekday"), "weekday",
+            fact_labels={"weekday": day_name("start_time")},
+        )
     )
-    return _by_weekday(_finish(counts, F.col("weekday"), "weekday"))
 
 
 def plays_per_artist(songplays, users, songs, artists, time_table) -> DataFrame:
     """Wide-play rows per artist name (artist ids sharing a name merge), most played first."""
-    counts = wide_play_counts(
-        songplays, users, songs, artists, time_table, artist_labels=["name"],
+    per_artist = wide_play_counts(
+        songplays, users, songs, artists, time_table, F.col("name"), "artist", artist_labels=["name"],
     )
-    per_artist = _finish(counts, F.col("name"), "artist")
     return per_artist.orderBy(*most_first("play_count", "artist"))
 
 

@@ -3,20 +3,23 @@
 Layout under a warehouse root (any Hadoop-compatible URI)::
 
     <root>/tables/<name>/<version>/part-*.parquet    table data, never rewritten
-    <root>/_manifests/<sequence>/part-*.json         one-row manifests
-    <root>/builds/<build>/done/<name>/part-*.json    per-table completion marks
-
-A manifest names the data folders of every table, their row counts and the
-batches already loaded.  The live state of the warehouse is the manifest with
-the highest sequence number.  Every manifest is written by a single Spark task
-and committed by Spark's output committer, so it appears whole or not at all;
-a reader therefore sees either the old five tables or the new five, never a
+    <root>/_manifests/<sequence>.json                manifests, one JSON object each
+    <root>/builds/<build>/done/<name>.json           per-table completion marks
+
+A manifest names the data folders of every table, their row counts, the
+batches already loaded and the highest ids.  The live state of the warehouse
+is the manifest with the highest sequence number.  A manifest is written under
+a temporary name and renamed into place, so it appears whole or not at all; a
+reader therefore sees either the old five tables or the new five, never a
 mix.  Data folders are written once and only referenced afterwards, so a
-stopped write leaves nothing that any manifest points at.
+stopped write leaves nothing that any manifest points at.  Manifests and
+marks are small files handled through the Hadoop FileSystem API, so switching
+tables costs no Spark job.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterable, Mapping
@@ -24,43 +27,21 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
 )
 
 from playmart import schemas
-from playmart.sources.storage import glob_paths, read_if_exists
-
-MANIFEST = StructType(
-    [
-        StructField("sequence", LongType()),
-        StructField("build_id", StringType()),
-        StructField("tables", MapType(StringType(), ArrayType(StringType()))),
-        StructField("rows", MapType(StringType(), LongType())),
-        StructField("batches", ArrayType(StringType())),
-        StructField("high_water", MapType(StringType(), LongType())),
-    ]
-)
+from playmart.sources.storage import glob_paths, publish_text_file, read_text_file, write_text_file
 
 # Columns whose highest value a manifest keeps per table, so that new ids can
 # continue without scanning the table.
 HIGH_WATER_COLUMNS = {"songplays": "songplay_id"}
 
-DONE_MARK = StructType(
-    [
-        StructField("table_name", StringType()),
-        StructField("path", StringType()),
-        StructField("row_count", LongType()),
-        StructField("high_water", LongType()),
-    ]
-)
-
 COUNTS = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )
@@ -120,17 +101,15 @@ class Warehouse:
     def manifest(self) -> dict | None:
         """The live manifest, or None for an empty root.
 
-        Only committed manifests count (their folder holds Spark's ``_SUCCESS``
-        mark), and only the newest one is read, so the cost of a lookup does
-        not grow with the number of commits.
+        Only the newest manifest is read, so a lookup does not read the
+        history of commits.
         """
-        committed = glob_paths(self.spark, f"{self.root}/_manifests/*/_SUCCESS")
-        if not committed:
+        found = glob_paths(self.spark, f"{self.root}/_manifests/*.json")
+        if not found:
             return None
-        newest = max(committed, key=lambda p: int(p.rstrip("/").split("/")[-2]))
-        folder = newest.rsplit("/", 1)[0]
-        latest = self.spark.read.schema(MANIFEST).json(folder).collect()
-        return latest[0].asDict(recursive=True) if latest else None
+        newest = max(found, key=lambda p: int(p.rsplit("/", 1)[-1].split(".")[0]))
+        text = read_text_file(self.spark, newest)
+        return json.loads(text) if text else None
 
     def exists(self) -> bool:
         return self.manifest() is not None
@@ -179,8 +158,8 @@ class Warehouse:
 
         Without ``replace`` the given tables are layered over the live manifest
         (other tables keep their folders); with it they form the whole state.
-        The sequence folder is written with ``errorifexists``, so of two
-        concurrent commits only one can win a sequence number.
+        A manifest file is never replaced, so of two concurrent commits only
+        one can win a sequence number; the other fails.
         """
         current = None if replace else self.manifest()
         merged_tables = dict(current["tables"]) if current else {}
@@ -203,12 +182,7 @@ class Warehouse:
             "batches": merged_batches,
             "high_water": merged_high,
         }
-        (
-            self.spark.createDataFrame([record], MANIFEST)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_manifests/{sequence:012d}")
-        )
+        publish_text_file(self.spark, f"{self.root}/_manifests/{sequence:012d}.json", json.dumps(record))
         return record
 
     def attach(self, paths: Mapping[str, str]) -> dict:
@@ -263,23 +237,25 @@ class Warehouse:
         return f"{self.root}/builds/{build_id}"
 
     def finished_tables(self, build_id: str) -> dict[str, dict]:
-        """Tables of ``build_id`` whose write completed, with their folder and count."""
-        marks = read_if_exists(
-            self.spark, f"{self.build_dir(build_id)}/done/*", DONE_MARK, "json"
-        )
-        if marks is None:
-            return {}
-        return {r.table_name: r.asDict() for r in marks.collect()}
+        """Tables of ``build_id`` whose write completed, with their folder and count.
+
+        A mark cut short by a stop does not parse and counts as absent, so its
+        table is written again.
+        """
+        marks = {}
+        for path in glob_paths(self.spark, f"{self.build_dir(build_id)}/done/*.json"):
+            try:
+                mark = json.loads(read_text_file(self.spark, path) or "")
+            except json.JSONDecodeError:
+                continue
+            marks[mark["table_name"]] = mark
+        return marks
 
     def mark_finished(
         self, build_id: str, name: str, path: str, rows: int, high_water: int | None = None
     ) -> None:
-        (
-            self.spark.createDataFrame([(name, path, int(rows), high_water)], DONE_MARK)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.build_dir(build_id)}/done/{name}")
-        )
+        mark = {"table_name": name, "path": path, "row_count": int(rows), "high_water": high_water}
+        write_text_file(self.spark, f"{self.build_dir(build_id)}/done/{name}.json", json.dumps(mark))
 
 
 def load_warehouse(spark: SparkSession, root) -> dict[str, DataFrame]:
