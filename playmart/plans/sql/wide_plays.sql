@@ -1,5 +1,5 @@
 -- The fact joined to all four dimensions, clashing dimension columns renamed.
-SELECT sp.start_time, sp.user_id, sp.level, sp.session_id, sp.location, sp.user_agent,
+SELECT timezone('UTC', sp.start_time) AS start_time, sp.user_id, sp.level, sp.session_id, sp.location, sp.user_agent,
        sp.song_id, sp.artist_id, sp.songplay_id,
        u.first_name, u.last_name, u.gender, u.level AS level_user,
        s.title, s.artist_id AS artist_id_song, s.year, s.duration,
