@@ -33,8 +33,9 @@ def with_dense_ids(
     2. distinct rows are hashed into ``buckets`` and numbered inside their
        bucket by a window ordered on the row hash, then all columns (the
        running sum of copies);
-    3. the bucket sizes (one row per bucket) are turned into offsets by a tiny
-       window and broadcast back; the bucket table is bounded by ``buckets``;
+    3. the bucket sizes (one row per bucket, counted in a second, light pass
+       over the input) are turned into offsets by a tiny window and broadcast
+       back; the bucket table is bounded by ``buckets``;
     4. copies are expanded again with ``explode`` in bounded chunks.
     """
     cols = list(df.columns)
@@ -53,7 +54,12 @@ def with_dense_ids(
     copies = copies.withColumn(
         "_before", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0))
     )
-    sizes = copies.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    # Bucket sizes are counted from the input rows themselves: a partial
+    # aggregate on one long column, so this second pass shuffles a few rows
+    # per bucket and task instead of repeating the copy count.
+    sizes = df.groupBy(F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_size")
+    )
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
