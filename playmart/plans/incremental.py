@@ -82,7 +82,7 @@ def load_songplays_batch(wh: Warehouse, log: DataFrame, catalog: DataFrame, batc
     fact is not scanned.
     """
     current = wh.manifest()
-    if current and batch_id in (current["batches"] or []):
+    if wh.already_loaded(batch_id, None, current):
         return 0
     first_id = wh.high_water("songplays", current)
     if first_id is None:

@@ -153,6 +153,7 @@ class Warehouse:
         batches: Iterable[str] = (),
         replace: bool = False,
         high_water: Mapping[str, int | None] | None = None,
+        progress: Mapping[str, int] | None = None,
     ) -> dict:
         """Publish a new manifest.
 
@@ -172,6 +173,8 @@ class Warehouse:
         merged_tables.update({k: list(v) for k, v in tables.items()})
         merged_rows.update({k: int(v) for k, v in rows.items()})
         merged_batches.extend(b for b in batches if b not in merged_batches)
+        merged_progress = dict((current or {}).get("progress") or {})
+        merged_progress.update({k: int(v) for k, v in (progress or {}).items()})
         previous = self.manifest() if replace else current
         sequence = (previous["sequence"] + 1) if previous else 1
         record = {
@@ -181,6 +184,7 @@ class Warehouse:
             "rows": merged_rows,
             "batches": merged_batches,
             "high_water": merged_high,
+            "progress": merged_progress,
         }
         publish_text_file(self.spark, f"{self.root}/_manifests/{sequence:012d}.json", json.dumps(record))
         return record
@@ -214,24 +218,54 @@ class Warehouse:
         self.commit({name: [path]}, {name: stats["rows"]}, high_water={name: stats["max"]})
         return stats["rows"]
 
-    def append_batch(self, name: str, df: DataFrame, batch_id: str) -> int:
-        """Add ``df`` to table ``name`` as a new data folder, once per ``batch_id``.
-
-        The old data is not rewritten.  A batch that is already recorded in the
-        live manifest adds nothing; a batch whose write was stopped before its
+    def append_batch(
+        self, name: str, df: DataFrame, batch_id: str, *, stream: tuple[str, int] | None = None
+    ) -> int:
+        """Add ``df`` to table ``name`` as a new data folder, once per batch.
+
+        The old data is not rewritten.  A batch is identified either by
+        ``batch_id``, kept in the manifest's list of loaded batches, or, for a
+        stream, by ``stream = (name, micro_batch_id)``: micro-batch ids only
+        grow, so the manifest keeps just the last one per stream and its size
+        does not grow with the stream's age.  A batch the live manifest already
+        records adds nothing; a batch whose write was stopped before its
         manifest was committed is simply written again to a new folder.
         """
         current = self.manifest()
-        if current and batch_id in (current["batches"] or []):
+        if self.already_loaded(batch_id, stream, current):
             return 0
         path = self.new_table_path(name)
         stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
         paths = list(current["tables"].get(name, [])) if current else []
         total = (current["rows"].get(name, 0) if current else 0) + stats["rows"]
         high = _combine_high(self.high_water(name, current), stats["max"])
-        self.commit({name: [*paths, path]}, {name: total}, batches=[batch_id], high_water={name: high})
+        self.commit(
+            {name: [*paths, path]},
+            {name: total},
+            batches=[] if stream else [batch_id],
+            high_water={name: high},
+            progress={stream[0]: stream[1]} if stream else None,
+        )
         return stats["rows"]
 
+    def compact(self, name: str) -> int:
+        """Rewrite table ``name`` from its many data folders into one; same rows.
+
+        Appended batches and stream micro-batches each add a folder; an
+        occasional compaction keeps reads from listing thousands of them.
+        """
+        return self.replace_table(name, self.table(name))
+
+    @staticmethod
+    def already_loaded(batch_id: str, stream: tuple[str, int] | None, manifest: dict | None) -> bool:
+        """Whether the manifest records this batch (by id, or by stream progress)."""
+        if manifest is None:
+            return False
+        if stream is not None:
+            done = (manifest.get("progress") or {}).get(stream[0])
+            return done is not None and stream[1] <= done
+        return batch_id in (manifest.get("batches") or [])
+
     # -- builds --------------------------------------------------------------
     def build_dir(self, build_id: str) -> str:
         return f"{self.root}/builds/{build_id}"

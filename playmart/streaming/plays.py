@@ -6,10 +6,10 @@ progress in a checkpoint folder; restarted with the same checkpoint it resumes
 after the last committed micro-batch.
 
 Sinks are tables in a ``Warehouse`` store.  Every micro-batch is written to a
-new data folder and then recorded under its batch id in a manifest commit; a
-batch that is replayed after a stop finds its id already recorded and writes
-nothing, so no row is lost or counted twice, and readers never see a
-half-written batch.
+new data folder and then recorded, as the stream's last committed batch id,
+in a manifest commit; a batch that is replayed after a stop finds its id
+already covered and writes nothing, so no row is lost or counted twice, and
+readers never see a half-written batch.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def start_songplays_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = with_dense_ids(batch, "songplay_id", start=batch_id << BATCH_ID_SHIFT)
-        wh.append_batch("songplays", rows, f"songplays-stream-{batch_id}")
+        wh.append_batch("songplays", rows, f"songplays-stream-{batch_id}", stream=("songplays", batch_id))
 
     query = _writer(facts, checkpoint, "songplays_stream", available_now).foreachBatch(write_batch).start()
     return _run(query) if available_now else query
@@ -117,7 +117,7 @@ def _append_updates(
 ):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        wh.append_batch(table, rows, f"{prefix}-{batch_id}")
+        wh.append_batch(table, rows, f"{prefix}-{batch_id}", stream=(table, batch_id))
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_updates(wh, table, keys, value_cols)
 

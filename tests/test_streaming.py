@@ -80,6 +80,11 @@ def test_stream_facts_equal_batch_facts_with_unique_ids(spark, folder):
           "artist_id": "R", "artist_name": "X"} for s in ("A", "B")], schemas.SONG_CATALOG)
     _run_in_two_parts(spark, folder, lambda ck: streams.start_songplays_stream(
         streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), catalog, wh, ck))
+    manifest = wh.manifest()
+    assert manifest["progress"]["songplays"] == 2 and not manifest["batches"]
+    assert len(manifest["tables"]["songplays"]) == 3
+    wh.compact("songplays")
+    assert len(wh.manifest()["tables"]["songplays"]) == 1
     facts = wh.table("songplays")
     ids = [r.songplay_id for r in facts.collect()]
     assert len(ids) == len(set(ids)) and None not in ids
