@@ -57,3 +57,21 @@ def test_approx_top_k_equals_exact_top_k_when_heavy_values_exist(spark, values,
     counts = collections.Counter(data)
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert got == want
+
+
+def test_dense_ids_with_one_row_copied_a_third_of_the_time(spark):
+    base = spark.range(20_000).select((F.col("id") % 997).alias("a"), F.col("id").cast("string").alias("b"))
+    hot = spark.range(10_000).select(F.lit(1).cast("bigint").alias("a"), F.lit("hot").alias("b"))
+    df = base.unionByName(hot).repartition(7)
+    ids = with_dense_ids(df, "id", buckets=8)
+    got = ids.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first()
+    assert tuple(got) == (30_000, 30_000, 1, 30_000)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan  # copies collapse before the shuffle
+
+
+def test_dedup_aggregates_before_the_shuffle(spark):
+    df = spark.range(5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("o"), F.lit("x").alias("v"))
+    plan = dedup_by_key(df, ["k"], ["o"], highest=True)._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan[plan.index("Exchange"):]
+    assert "partial_max_by" in before_exchange
