@@ -139,12 +139,12 @@ def start_daily_play_counts_stream(
     available_now: bool = True,
     compact_every: int | None = 100,
 ) -> StreamingQuery:
-    """Keep plays per (UTC day, song, artist) current in table ``daily_play_counts``.
+    """Keep plays per (UTC day, song, artist) current in ``wh``.
 
     A streaming aggregation in update mode: each micro-batch emits the new
-    totals of the groups it touched, appended to an update log that
-    ``daily_play_counts`` resolves (latest total per group) and that is
-    compacted every ``compact_every`` micro-batches.  The watermark
+    totals of the groups it touched, appended to the update log table
+    ``daily_play_count_updates``; ``daily_play_counts(wh)`` resolves it (latest
+    total per group), and it is compacted every ``compact_every`` micro-batches.  The watermark
     is set on the play's UTC day, one day wider than ``allowed_lateness_days``, so a
     play up to that late still counts in its own day, while state of days
     older than the watermark is dropped.  A play with a null ``ts`` forms the
@@ -186,7 +186,8 @@ def start_user_levels_stream(
     A streaming ``max_by`` per userId ordered like the batch dimension: highest
     (ts, sessionId, itemInSession), then highest attributes, null lowest.  A
     late row older than the user's latest play does not win.  State is one
-    row per user, the size of the dimension itself.
+    row per user, the size of the dimension itself.  Updated users go to the
+    update log table ``user_level_updates``, resolved by ``user_levels(wh)``.
     """
     plays = filter_plays(log_stream)
     attrs = F.struct(
