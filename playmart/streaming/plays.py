@@ -143,12 +143,12 @@ def start_daily_play_counts_stream(
 
     A streaming aggregation in update mode: each micro-batch emits the new
     totals of the groups it touched, appended to the update log table
-    ``daily_play_count_updates``; ``daily_play_counts(wh)`` resolves it (latest
-    total per group), and it is compacted every ``compact_every`` micro-batches.  The watermark
-    is set on the play's UTC day, one day wider than ``allowed_lateness_days``, so a
-    play up to that late still counts in its own day, while state of days
-    older than the watermark is dropped.  A play with a null ``ts`` forms the
-    null day.
+    ``daily_play_count_updates``; ``daily_play_counts(wh)`` resolves it
+    (latest total per group), and it is compacted every ``compact_every``
+    micro-batches.  The watermark is set on the play's UTC day, one day wider
+    than ``allowed_lateness_days``, so a play up to that late still counts in
+    its own day, while state of days older than the watermark is dropped.  A
+    play with a null ``ts`` forms the null day.
     """
     plays = filter_plays(log_stream).select(
         day_start("ts").alias("day_start"), "song", "artist"
