@@ -28,7 +28,8 @@ from playmart.plans import (
 )
 from playmart.sources import feeds
 from playmart.sources.storage import fresh_dir, read_if_exists
-from playmart.sources.warehouse import Warehouse, create_warehouse_tables as declare_tables
+from playmart.sources.warehouse import Warehouse, schema_mismatches
+from playmart.sources.warehouse import create_warehouse_tables as declare_tables
 from playmart.streaming import plays as streams
 
 # Warehouse table name -> table name in a data folder.
@@ -338,7 +339,18 @@ def resume_build_warehouse(spark: SparkSession, data_dir) -> DataFrame:
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir) -> DataFrame:
-    """Declare the five typed tables (twice, to show it is idempotent); column definitions."""
+    """Declare the five typed tables (twice, to show it is idempotent); column definitions.
+
+    The loaded tables of ``data_dir`` are checked first: each must have every
+    declared column with the declared type.
+    """
+    problems = [
+        problem
+        for name, stored in LOADED_TABLES.items()
+        for problem in schema_mismatches(name, spark.read.parquet(table_path(data_dir, stored)).schema)
+    ]
+    if problems:
+        raise ValueError("loaded tables differ from the declared schema: " + "; ".join(problems))
     location = fresh_dir(spark, "declared")
     database = "playmart_" + location.rsplit("-", 1)[-1][:12]
     declare_tables(spark, location, database)

@@ -323,6 +323,22 @@ def _ddl(name: str) -> str:
     return cols
 
 
+def schema_mismatches(name: str, stored: StructType) -> list[str]:
+    """Differences between a stored table's schema and the declared one (empty if none)."""
+    declared = schemas.WAREHOUSE[name]
+    found = {f.name: f.dataType for f in stored}
+    problems = []
+    for field in declared:
+        if field.name not in found:
+            problems.append(f"{name}.{field.name} is missing")
+        elif found[field.name] != field.dataType:
+            problems.append(
+                f"{name}.{field.name} is {found[field.name].simpleString()}, "
+                f"declared {field.dataType.simpleString()}"
+            )
+    return problems
+
+
 def create_warehouse_tables(
     spark: SparkSession, location, database: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from playmart import schemas
 from playmart.plans import build, incremental
 from playmart.plans.star import star_tables
 from playmart.sources.feeds import read_activity_log, read_song_catalog
-from playmart.sources.warehouse import Warehouse, create_warehouse_tables
+from playmart.sources.warehouse import Warehouse, create_warehouse_tables, schema_mismatches
 from tests import golden
 
 
@@ -110,3 +110,11 @@ def test_declaring_tables_twice_keeps_data(spark):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert spark.table("decl_test.users").count() == 1
     assert first.count() == sum(len(s) for s in schemas.WAREHOUSE.values())
+
+
+def test_schema_check_names_type_differences(spark):
+    stored = spark.createDataFrame([], "song_id string, title string, artist_id string, year int").schema
+    assert schema_mismatches("songs", stored) == [
+        "songs.year is int, declared bigint", "songs.duration is missing"
+    ]
+    assert schema_mismatches("songs", schemas.SONGS) == []
