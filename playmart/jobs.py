@@ -368,7 +368,9 @@ def incremental_load_songplays(spark: SparkSession, data_dir) -> DataFrame:
     """Append the activity log's facts to the loaded fact table, continuing its ids."""
     wh = attached_warehouse(spark, data_dir)
     log, catalog = activity_log(spark, data_dir), song_catalog(spark, data_dir)
-    batch_id = build.input_fingerprint(log, catalog)
+    batch_id = build.input_fingerprint(
+        spark, table_path(data_dir, "activity_log"), table_path(data_dir, "song_catalog")
+    )
     incremental.load_songplays_batch(wh, log, catalog, batch_id)
     incremental.load_songplays_batch(wh, log, catalog, batch_id)
     return wh.table("songplays")

@@ -49,6 +49,19 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(status.getPath()) for status in found] if found else []
 
 
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every file under ``path``, recursively."""
+    fs, hadoop_path = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    files = fs.listFiles(hadoop_path, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(out)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (or, for a glob, anything matching it) exists."""
     return bool(glob_paths(spark, path))

@@ -35,7 +35,7 @@ def test_resume_after_a_stop_matches_an_uninterrupted_build(spark, feeds):
     # A run stopped after two tables, with half-written junk left in a third
     # (the junk file is made up for the test).
     catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
-    build_id = build.input_fingerprint(catalog, log)
+    build_id = build.input_fingerprint(spark, songs, logs)
     wh = Warehouse(spark, stopped_root)
     build.write_build_tables(wh, build_id, star_tables(catalog, log), ["artists", "songs"])
     junk = f"{wh.build_dir(build_id)}/songplays/stopped-write"
@@ -118,3 +118,22 @@ def test_schema_check_names_type_differences(spark):
         "songs.year is int, declared bigint", "songs.duration is missing"
     ]
     assert schema_mismatches("songs", schemas.SONGS) == []
+
+
+def test_fingerprint_follows_file_contents(spark):
+    folder = tempfile.mkdtemp()
+    songs = golden.write_json_lines(folder, "songs", golden.song_records())
+    before = build.input_fingerprint(spark, songs)
+    assert build.input_fingerprint(spark, songs) == before
+    with open(os.path.join(songs, "part1.json"), "a") as fh:
+        fh.write("\n")
+    assert build.input_fingerprint(spark, songs) != before
+
+
+def test_a_cut_short_mark_counts_as_unfinished(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    wh.mark_finished("b1", "users", "/somewhere", 3)
+    os.makedirs(f"{wh.build_dir('b1')}/done", exist_ok=True)
+    with open(f"{wh.build_dir('b1')}/done/songs.json", "w") as fh:
+        fh.write('{"table_name": "songs", "pa')  # a mark cut short, made up for the test
+    assert set(wh.finished_tables("b1")) == {"users"}
