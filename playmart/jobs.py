@@ -297,6 +297,11 @@ def weekly_active_users(spark: SparkSession, data_dir) -> DataFrame:
     return reports.weekly_active_users(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def level_changes(spark: SparkSession, data_dir) -> DataFrame:
+    """Upgrades and downgrades between consecutive plays of each user in the log."""
+    return reports.level_changes(activity_log(spark, data_dir))
+
+
 def session_lengths(spark: SparkSession, data_dir) -> DataFrame:
     """Plays and listening minutes per (user, session) of the activity log."""
     return reports.session_lengths(activity_log(spark, data_dir))

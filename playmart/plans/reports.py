@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import (
     day_name,
     iso_week_year,
+    millis_to_timestamp,
     track_label,
     user_label,
     utc_date,
@@ -251,3 +252,57 @@ def session_lengths(log: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
+    """Each user's changes of subscription level between consecutive plays.
+
+    Plays with a user, a time and a level are ordered per user by (ts,
+    sessionId, itemInSession, level), nulls first; a row is reported where a
+    play's level differs from the previous play's: (user_id, changed_at,
+    from_level, to_level).
+
+    A plain window per user would put a very active user on one task, so:
+    exact copies are collapsed first (a repeated play never changes the
+    level), each user's plays are cut into chunks of ``chunk_ms`` of time, the
+    predecessor inside a chunk comes from a window on (user, chunk), and the
+    first play of a chunk takes the last level of the user's previous chunk,
+    from a table with one row per (user, chunk).  That table grows with the
+    time span, not with the number of plays.
+    """
+    order = ["ts", "sessionId", "itemInSession", "level"]
+    plays = (
+        filter_plays_with_level(log)
+        .select(F.col("userId").alias("user_id"), *order)
+        .distinct()
+        .withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
+    )
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    run = Window.partitionBy("user_id", "_chunk").orderBy(*sort)
+    within = plays.withColumn("_prev", F.lag("level").over(run)).withColumn(
+        "_first", F.row_number().over(run) == 1
+    )
+    key = F.struct(*[F.col(c) for c in order])
+    chunks = plays.groupBy("user_id", "_chunk").agg(F.max_by("level", key).alias("_last"))
+    chunks = chunks.withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_chunk"))
+    ).select("user_id", "_chunk", "_before")
+
+    stitched = within.join(chunks, ["user_id", "_chunk"]).withColumn(
+        "from_level", F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev"))
+    )
+    return stitched.where(
+        F.col("from_level").isNotNull() & (F.col("from_level") != F.col("level"))
+    ).select(
+        "user_id",
+        millis_to_timestamp("ts").alias("changed_at"),
+        "from_level",
+        F.col("level").alias("to_level"),
+    )
+
+
+def filter_plays_with_level(log: DataFrame) -> DataFrame:
+    """Plays that have a user, a time and a level."""
+    return raw_plays(log).where(
+        F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull()
+    )

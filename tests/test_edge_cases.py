@@ -177,3 +177,24 @@ def test_weekdays_from_start_time_monday_first(spark):
     log = _log(spark, [play("1", base + d * 86_400_000) for d in range(7)])
     names = [r.weekday for r in reports.plays_per_weekday_raw(log).collect()]
     assert names == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def test_level_changes_across_chunks_match_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = __import__("random").Random(11)
+    events = []
+    for i in range(3000):  # made-up plays; user "hot" has most of them
+        user = "hot" if i % 3 else f"u{i % 7}"
+        events.append(play(user, 1000 + rnd.randrange(5000), level=rnd.choice(["free", "paid"]),
+                           sessionId=rnd.randrange(3), itemInSession=rnd.randrange(4)))
+    events += [dict(events[0]) for _ in range(200)]  # one play delivered many times
+    log = _log(spark, events)
+    got = sorted(map(tuple, reports.level_changes(log, chunk_ms=7).collect()), key=repr)
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "sessionId", "itemInSession", "level")]
+    plays = star.raw_plays(log).select("userId", "ts", "sessionId", "itemInSession", "level", "start_time").distinct()
+    w = Window.partitionBy("userId").orderBy(*order)
+    plain = plays.withColumn("prev", F.lag("level").over(w)).where("prev IS NOT NULL AND prev != level")
+    want = sorted(((r.userId, r.start_time, r.prev, r.level) for r in plain.collect()), key=repr)
+    assert got == want and len(got) > 100
