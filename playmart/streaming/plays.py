@@ -14,13 +14,14 @@ readers never see a half-written batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart import schemas
 from playmart.functions.columns import MICROS_PER_DAY, millis_to_timestamp, utc_date
-from playmart.operators.keys import with_dense_ids
+from playmart.operators.keys import shuffle_partitions, with_dense_ids
 from playmart.plans.star import fact_rows, filter_plays
 from playmart.sources.warehouse import Warehouse
 
@@ -58,6 +59,21 @@ def _writer(df: DataFrame, checkpoint: str, name: str, trigger_once: bool):
 # -- play facts ---------------------------------------------------------------
 
 
+def partitioned_catalog(catalog: DataFrame) -> DataFrame:
+    """The catalog's match columns, hash-partitioned on (title, artist_name) and cached.
+
+    With the static side already partitioned like the join needs (the
+    session's shuffle partition count), each micro-batch shuffles only its
+    own plays instead of the whole catalog again.
+    """
+    matchable = catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull()).select(
+        "title", "artist_name", "song_id", "artist_id"
+    )
+    return matchable.repartition(shuffle_partitions(catalog), "title", "artist_name").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+
+
 def start_songplays_stream(
     log_stream: DataFrame,
     catalog: DataFrame,
@@ -65,14 +81,17 @@ def start_songplays_stream(
     checkpoint: str,
     *,
     available_now: bool = True,
+    cache_catalog: bool = False,
 ) -> StreamingQuery:
     """Append play facts to ``wh``'s songplays table as events arrive.
 
     Each play is matched against the static catalog (a stream-static inner
     join; a name pair repeated in the catalog repeats the play).  Nothing is
-    dropped for lateness: the fact has no event-time state.
+    dropped for lateness: the fact has no event-time state.  For a catalog
+    too large to broadcast, ``cache_catalog`` keeps it partitioned on the
+    join keys (see ``partitioned_catalog``).
     """
-    facts = fact_rows(log_stream, catalog)
+    facts = fact_rows(log_stream, partitioned_catalog(catalog) if cache_catalog else catalog)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = with_dense_ids(batch, "songplay_id", start=batch_id << BATCH_ID_SHIFT)

@@ -91,6 +91,17 @@ def test_stream_facts_equal_batch_facts_with_unique_ids(spark, folder):
     assert _without_ids(facts) == _without_ids(star.fact_songplays(_all(spark), catalog))
 
 
+def test_cached_catalog_gives_the_same_facts(spark, folder):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    catalog = spark.createDataFrame(
+        [{**{f: None for f in schemas.SONG_CATALOG.names}, "song_id": s, "title": s,
+          "artist_id": "R", "artist_name": "X"} for s in ("A", "B")], schemas.SONG_CATALOG)
+    _run_in_two_parts(spark, folder, lambda ck: streams.start_songplays_stream(
+        streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), catalog, wh, ck,
+        cache_catalog=True))
+    assert _without_ids(wh.table("songplays")) == _without_ids(star.fact_songplays(_all(spark), catalog))
+
+
 def test_user_levels_ignore_older_late_rows(spark, folder):
     wh = Warehouse(spark, tempfile.mkdtemp())
     _run_in_two_parts(spark, folder, lambda ck: streams.start_user_levels_stream(
