@@ -478,7 +478,9 @@ def chart_data_report(spark: SparkSession, data_dir) -> DataFrame:
 
 def leaderboard_report(spark: SparkSession, data_dir) -> DataFrame:
     """Print and return the four leaderboards of the loaded warehouse."""
-    return dashboards.leaderboard_report(loaded_warehouse(spark, data_dir))
+    return dashboards.leaderboard_report(
+        loaded_warehouse(spark, data_dir), fresh_dir(spark, "leaderboards")
+    )
 
 
 def warehouse_smoke_checks(spark: SparkSession, data_dir) -> DataFrame:

@@ -125,11 +125,15 @@ def chart_data_report(
     return reduce(DataFrame.unionByName, frames).select("chart", "label", "play_count")
 
 
-def leaderboard_report(tables: Mapping[str, DataFrame], show_rows: int = 20) -> DataFrame:
-    """Print the four leaderboards and return them as (board, period, title, artist_name, plays).
+def leaderboard_report(
+    tables: Mapping[str, DataFrame], out_dir: str, show_rows: int = 20
+) -> DataFrame:
+    """Compute the four leaderboards once, store them, print them, and return them.
 
-    Printing shows the first ``show_rows`` rows of each board; the returned
-    frame holds all of them.
+    The boards are written together to ``out_dir`` as (board, period, title,
+    artist_name, plays); printing shows the first ``show_rows`` rows of each
+    board from the stored table, and the returned frame reads it, so the
+    warehouse is scanned once.
     """
     sp, songs, artists, time_table = (
         tables["songplays"], tables["songs"], tables["artists"], tables["time_table"]
@@ -152,13 +156,18 @@ def leaderboard_report(tables: Mapping[str, DataFrame], show_rows: int = 20) ->
             F.col("monthly_plays").alias("plays"),
         ),
     }
-    for name, df in boards.items():
+    ranked = [
+        df.select(F.lit(name).alias("board"), "*", F.monotonically_increasing_id().alias("position"))
+        for name, df in boards.items()
+    ]
+    write_table(reduce(DataFrame.unionByName, ranked), out_dir)
+    stored = sp.sparkSession.read.parquet(out_dir)
+    for name in boards:
         print(f"=== {name} ===")
-        df.show(show_rows, truncate=False)
-    return reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(name).alias("board"), "*") for name, df in boards.items()],
-    )
+        stored.where(F.col("board") == name).orderBy("position").drop("board", "position").show(
+            show_rows, truncate=False
+        )
+    return stored.orderBy("board", "position").drop("position")
 
 
 def warehouse_smoke_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
