@@ -49,3 +49,17 @@ def test_triage_splits_the_log_without_loss(spark):
     assert accepted.columns == log.columns
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= set(quality.REASONS) and reasons
+
+
+def test_leaderboard_report_holds_each_board(spark):
+    d = data_dir("sf0.001")
+    tables = jobs.loaded_warehouse(spark, d)
+    report = dashboards.leaderboard_report(tables, tempfile.mkdtemp() + "/boards", show_rows=2)
+    per_day = [
+        (r.title, r.artist_name, r.plays)
+        for r in report.where("board = 'top_track_per_day'").collect()
+    ]
+    want = [(r.title, r.artist_name, r.play_count) for r in jobs.top_track_per_day(spark, d).collect()]
+    assert per_day == want
+    totals = report.where("board = 'track_totals'").count()
+    assert totals == jobs.track_totals(spark, d).count()
