@@ -297,6 +297,16 @@ def weekly_active_users(spark: SparkSession, data_dir) -> DataFrame:
     return reports.weekly_active_users(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def artist_daily_listeners(spark: SparkSession, data_dir) -> DataFrame:
+    """Distinct listeners and plays per UTC day and artist of the loaded fact."""
+    return reports.artist_daily_listeners(loaded_warehouse(spark, data_dir)["songplays"])
+
+
+def churned_users(spark: SparkSession, data_dir) -> DataFrame:
+    """Users silent for over 30 days before the loaded fact's last play, with their last level."""
+    return reports.churned_users(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

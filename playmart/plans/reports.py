@@ -254,6 +254,47 @@ def session_lengths(log: DataFrame) -> DataFrame:
 
 
 
+def artist_daily_listeners(songplays: DataFrame) -> DataFrame:
+    """Distinct listeners and plays per (UTC day, artist_id) of the play facts.
+
+    Fact rows without a user or an artist are left out.  The distinct count
+    first collapses plays to (day, artist, user) on the map side, so a hit
+    artist or a very active listener costs one row per day and task.
+    """
+    facts = songplays.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull())
+    return facts.groupBy(utc_date("start_time").alias("play_day"), "artist_id").agg(
+        F.count_distinct("user_id").alias("listeners"),
+        F.count(F.lit(1)).alias("plays"),
+    )
+
+
+def churned_users(songplays: DataFrame, inactive_days: int = 30) -> DataFrame:
+    """Users whose last play is more than ``inactive_days`` before the fact's last play.
+
+    Returns (user_id, last_play, level, days_inactive), ``level`` being the
+    level at that last play (latest by start_time, then songplay_id).  The
+    fact's last instant is one scalar; the per-user latest play is a partial
+    ``max_by`` aggregate.
+    """
+    facts = songplays.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
+    end = facts.agg(F.max("start_time")).first()[0]
+    if end is None:
+        return songplays.sparkSession.createDataFrame(
+            [], "user_id string, last_play timestamp, level string, days_inactive int"
+        )
+    latest = facts.groupBy("user_id").agg(
+        F.max_by(F.struct("start_time", "level"), F.struct("start_time", "songplay_id")).alias("_l")
+    )
+    end_day = F.lit(end).cast("timestamp")
+    gap = F.datediff(utc_date(end_day), utc_date(F.col("_l.start_time")))
+    return latest.select(
+        "user_id",
+        F.col("_l.start_time").alias("last_play"),
+        F.col("_l.level").alias("level"),
+        gap.alias("days_inactive"),
+    ).where(F.col("days_inactive") > F.lit(inactive_days))
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
