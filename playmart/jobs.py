@@ -307,6 +307,11 @@ def churned_users(spark: SparkSession, data_dir) -> DataFrame:
     return reports.churned_users(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def listener_retention(spark: SparkSession, data_dir) -> DataFrame:
+    """Weekly cohorts of new listeners and their activity in later weeks, from the loaded fact."""
+    return reports.listener_retention(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

@@ -295,6 +295,36 @@ def churned_users(songplays: DataFrame, inactive_days: int = 30) -> DataFrame:
     ).where(F.col("days_inactive") > F.lit(inactive_days))
 
 
+def listener_retention(songplays: DataFrame) -> DataFrame:
+    """Weekly cohorts of new listeners and how many of them play in each later week.
+
+    A user's cohort is the ISO week (Monday start, UTC) of their first play in
+    the facts.  For every cohort and every week from it on in which at least
+    one of its users plays: (cohort_week, weeks_after, active_users,
+    cohort_users, retention), ``cohort_week`` being the Monday of the cohort's
+    week.  Plays collapse to (user, week) before anything else, so the work
+    after the first aggregate grows with users and weeks, not with plays.
+    """
+    facts = songplays.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
+    active = facts.select(
+        "user_id", F.date_trunc("week", utc_date("start_time").cast("timestamp")).cast("date").alias("week")
+    ).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    per_week = (
+        active.join(cohorts, "user_id")
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("weeks_after"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return per_week.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "weeks_after",
+        "active_users",
+        "cohort_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
