@@ -273,6 +273,11 @@ def listener_retention(spark: SparkSession, data_dir) -> DataFrame:
     return reports.listener_retention(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def upgrade_funnel(spark: SparkSession, data_dir) -> DataFrame:
+    """Per ISO week, users who opened the Upgrade page, then submitted or played as paid."""
+    return reports.upgrade_funnel(activity_log(spark, data_dir))
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

@@ -325,6 +325,42 @@ def listener_retention(songplays: DataFrame) -> DataFrame:
     )
 
 
+def upgrade_funnel(log: DataFrame) -> DataFrame:
+    """Per ISO week, users who opened the Upgrade page and what they did afterwards.
+
+    For each (iso_year, week) of an ``Upgrade`` page event: ``visitors`` is
+    the number of distinct users with such an event that week; ``submitted``
+    how many of them have a ``Submit Upgrade`` event after their first visit
+    of that week; ``played_paid`` how many have a play at level ``paid`` after
+    it.  Pages and levels compare exactly as stored; events without a user
+    or time are left out.  Every step is an aggregate per user or per
+    (user, week), so no ordering window over a user's events is needed.
+    """
+    events = log.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    start = millis_to_timestamp("ts")
+    visits = (
+        events.where(F.col("page") == F.lit("Upgrade"))
+        .groupBy(
+            "userId",
+            iso_week_year(start).alias("iso_year"),
+            F.weekofyear(utc_date(start)).alias("week"),
+        )
+        .agg(F.min("ts").alias("_first_visit"))
+    )
+    later = events.groupBy("userId").agg(
+        F.max(F.when(F.col("page") == F.lit("Submit Upgrade"), F.col("ts"))).alias("_last_submit"),
+        F.max(
+            F.when((F.col("page") == F.lit("NextSong")) & (F.col("level") == F.lit("paid")), F.col("ts"))
+        ).alias("_last_paid_play"),
+    )
+    joined = visits.join(later, "userId", "left")
+    return joined.groupBy("iso_year", "week").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("_last_submit") > F.col("_first_visit")).alias("submitted"),
+        F.count_if(F.col("_last_paid_play") > F.col("_first_visit")).alias("played_paid"),
+    )
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
