@@ -4,8 +4,9 @@ Each partition keeps a Misra-Gries summary of at most ``capacity`` counters
 (mergeable summaries, Agarwal et al., PODS 2012): exact counts of each Arrow
 batch, taken with Arrow's vectorised ``value_counts``, are added in, and
 whenever more than ``capacity`` counters exist the (capacity + 1)-th largest
-count is subtracted from all of them and the non-positive ones are dropped.  Any value whose true count exceeds
-N / (capacity + 1) survives, where N is the number of non-null values.
+count is subtracted from all of them and the non-positive ones are dropped.
+Any value whose true count exceeds N / (capacity + 1) survives, where N is the
+number of non-null values.
 
 The per-partition summaries are summed and pruned once more the same way, which
 leaves at most ``capacity`` candidates: a table of proven size, safe to

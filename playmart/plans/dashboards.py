@@ -32,7 +32,9 @@ CHARTS = {
 }
 
 
-def load_plays(tables: Mapping[str, DataFrame] | None, log: DataFrame | None, source: str = "auto") -> DataFrame:
+def load_plays(
+    tables: Mapping[str, DataFrame] | None, log: DataFrame | None, source: str = "auto"
+) -> DataFrame:
     """Plays for reporting: the wide warehouse table, or raw plays of the log.
 
     ``source`` is ``parquet`` (warehouse), ``json``/``log`` (activity log) or
@@ -85,7 +87,8 @@ def bar_chart_svg(title: str, bars: list[tuple[str, int]]) -> str:
     for i, (label, value) in enumerate(bars):
         y = top + i * row_h
         bar = int((width - label_w - 80) * value / peak)
-        parts.append(f'<text x="{label_w - 6}" y="{y + 13}" text-anchor="end">{html.escape(label[:48])}</text>')
+        text = html.escape(label[:48])
+        parts.append(f'<text x="{label_w - 6}" y="{y + 13}" text-anchor="end">{text}</text>')
         parts.append(f'<rect x="{label_w}" y="{y + 2}" width="{bar}" height="{row_h - 4}" fill="#4c72b0"/>')
         parts.append(f'<text x="{label_w + bar + 4}" y="{y + 13}">{value}</text>')
     parts.append("</svg>")

@@ -116,7 +116,8 @@ def recommend_unplayed(fitted: FittedModel, top_n: int = TOP_N, quantile: float
         extra = min(top_n + int(stats.top), n_songs)
         more = _explode_recs(fitted.model.recommendForUserSubset(heavy.select("user_id_idx"), extra))
         light = played.where(F.col("n_played") <= F.lit(int(stats.q))).join(fitted.users, "user_id")
-        candidates = candidates.join(light.select("user_id_idx"), "user_id_idx", "left_semi").unionByName(more)
+        light_ids = light.select("user_id_idx")
+        candidates = candidates.join(light_ids, "user_id_idx", "left_semi").unionByName(more)
     named = candidates.join(fitted.users, "user_id_idx").join(fitted.songs, "song_id_idx")
     unplayed = named.join(fitted.feedback.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id"))
@@ -153,7 +154,9 @@ def popularity_recommendations(feedback: DataFrame, top_n: int = TOP_N) -> DataF
     )
     order = Window.partitionBy("user_id").orderBy("pop_rank")
     best = paired.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
-    return best.select("user_id", F.col("rank").cast("int"), "song_id", F.col("pop").cast("double").alias("score"))
+    return best.select(
+        "user_id", F.col("rank").cast("int"), "song_id", F.col("pop").cast("double").alias("score")
+    )
 
 
 def recommend_with(model: str, feedback: DataFrame, top_n: int, settings: AlsSettings) -> DataFrame:

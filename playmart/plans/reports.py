@@ -313,7 +313,10 @@ def listener_retention(songplays: DataFrame) -> DataFrame:
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     per_week = (
         active.join(cohorts, "user_id")
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("weeks_after"))
+        .groupBy(
+            "cohort_week",
+            (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("weeks_after"),
+        )
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
     return per_week.join(sizes, "cohort_week").select(

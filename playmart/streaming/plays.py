@@ -188,7 +188,9 @@ def start_daily_play_counts_stream(
 
 def daily_play_counts(wh: Warehouse) -> DataFrame:
     """The current per-day, per-track play counts kept by the stream."""
-    latest = latest_rows(wh.table("daily_play_count_updates"), ["day_start", "song", "artist"], ["play_count"])
+    latest = latest_rows(
+        wh.table("daily_play_count_updates"), ["day_start", "song", "artist"], ["play_count"]
+    )
     return latest.select(utc_date("day_start").alias("play_day"), "song", "artist", "play_count")
 
 

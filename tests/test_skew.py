@@ -38,9 +38,11 @@ def test_catalog_match_splits_a_hot_song(spark):
     # Made-up plays: half of them are one song.
     n = 400_000
     ids = spark.range(n)
-    song = F.when(F.col("id") % 2 == 0, F.lit("hit")).otherwise(F.concat(F.lit("s"), (F.col("id") % 5000).cast("string")))
+    other = F.concat(F.lit("s"), (F.col("id") % 5000).cast("string"))
+    song = F.when(F.col("id") % 2 == 0, F.lit("hit")).otherwise(other)
+    set_here = ("song", "artist", "page", "ts", "userId")
     log = ids.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ACTIVITY_LOG if f.name not in ("song", "artist", "page", "ts", "userId")],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ACTIVITY_LOG if f.name not in set_here],
         song.alias("song"), F.lit("band").alias("artist"), F.lit("NextSong").alias("page"),
         (F.col("id") * 1000).alias("ts"), (F.col("id") % 97).cast("string").alias("userId"),
     ).select(*schemas.ACTIVITY_LOG.names)
@@ -49,7 +51,11 @@ def test_catalog_match_splits_a_hot_song(spark):
     catalog = titles.select(
         F.concat(F.lit("SO"), F.col("title")).alias("song_id"), "title", F.lit("AR1").alias("artist_id"),
         F.lit("band").alias("artist_name"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SONG_CATALOG if f.name not in ("song_id", "title", "artist_id", "artist_name")],
+        *[
+            F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schemas.SONG_CATALOG
+            if f.name not in ("song_id", "title", "artist_id", "artist_name")
+        ],
     ).select(*schemas.SONG_CATALOG.names)
     with settings(spark, SMALL_CLUSTER):
         matched = star.match_catalog(star.filter_plays(log), catalog)
