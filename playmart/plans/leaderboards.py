@@ -22,11 +22,8 @@ from playmart.operators.ranking import top_per_group
 
 
 def _dim_rows(dim: DataFrame, key: str, label: str, alias: str) -> DataFrame:
-    return (
-        dim.where(F.col(key).isNotNull())
-        .groupBy(key, F.col(label).alias(alias))
-        .agg(F.count(F.lit(1)).alias(f"_n_{alias}"))
-    )
+    """Key and label of each dimension row with a key; a repeated key repeats the play."""
+    return dim.where(F.col(key).isNotNull()).select(key, F.col(label).alias(alias))
 
 
 def track_counts(
@@ -53,7 +50,7 @@ def track_counts(
         pre.join(s, "song_id")
         .join(a, "artist_id")
         .groupBy(*names, "title", "artist_name")
-        .agg(F.sum(F.col("_n") * F.col("_n_title") * F.col("_n_artist_name")).cast("bigint").alias(out))
+        .agg(F.sum("_n").cast("bigint").alias(out))
     )
 
 

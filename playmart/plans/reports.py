@@ -5,12 +5,11 @@ table (the fact inner-joined to all four dimensions, repeated dimension keys
 repeating the row).  *Raw* reports count play events of the activity log
 directly, with no catalog join.
 
-Warehouse counts are computed without materialising the wide table.  A wide
-row count is the product of how many rows each dimension holds for the fact
-row's keys, so the fact is joined to the time dimension (the only join on a
-near-unique key) and then collapsed to (user, song, artist, labels) with a
-weight; each further dimension is joined in its own aggregated form
-(key, label, rows) and the weights multiply.  Every shuffle after the first
+Warehouse counts are computed without materialising the wide table.  The
+fact is joined to the time dimension (the only join on a near-unique key) and
+collapsed to (user, song, artist, labels) with a weight, the number of wide
+rows each group stands for; after each further dimension join the weights
+are summed again over the remaining keys.  Every shuffle after the first
 therefore carries pre-aggregated rows, and a hit song or a very active user
 is reduced to a handful of rows by map-side partial aggregation.
 """
@@ -38,12 +37,13 @@ from playmart.plans.star import raw_plays
 _KEYS = ("user_id", "song_id", "artist_id", "start_time")
 
 
-def _rows_per_key(dim: DataFrame, key: str, labels: Sequence[str], weight: str) -> DataFrame:
-    return (
-        dim.where(F.col(key).isNotNull())
-        .groupBy(key, *labels)
-        .agg(F.count(F.lit(1)).alias(weight))
-    )
+def _dim_rows(dim: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+    """The dimension's key and label columns, rows with a null key left out.
+
+    Joining these rows as they are multiplies a fact row once per dimension
+    row with its key, exactly as the wide table does.
+    """
+    return dim.where(F.col(key).isNotNull()).select(key, *labels)
 
 
 def wide_play_counts(
@@ -75,28 +75,25 @@ def wide_play_counts(
     ).select(*_KEYS, *[expr.alias(n) for n, expr in fact_labels.items()])
     fl = list(fact_labels)
 
-    t = _rows_per_key(time_table, "start_time", (), "_wt")
+    t = _dim_rows(time_table, "start_time", ())
     x = (
         f.join(t, "start_time")
         .groupBy("user_id", "song_id", "artist_id", *fl)
-        .agg(F.sum("_wt").alias("_w"))
+        .agg(F.count(F.lit(1)).alias("_w"))
     )
-    u = _rows_per_key(users, "user_id", user_labels, "_wu")
     x = (
-        x.join(u, "user_id")
+        x.join(_dim_rows(users, "user_id", user_labels), "user_id")
         .groupBy("song_id", "artist_id", *fl, *user_labels)
-        .agg(F.sum(F.col("_w") * F.col("_wu")).alias("_w"))
+        .agg(F.sum("_w").alias("_w"))
     )
-    s = _rows_per_key(songs, "song_id", song_labels, "_ws")
     x = (
-        x.join(s, "song_id")
+        x.join(_dim_rows(songs, "song_id", song_labels), "song_id")
         .groupBy("artist_id", *fl, *user_labels, *song_labels)
-        .agg(F.sum(F.col("_w") * F.col("_ws")).alias("_w"))
+        .agg(F.sum("_w").alias("_w"))
     )
-    a = _rows_per_key(artists, "artist_id", artist_labels, "_wa")
     return (
-        x.join(a, "artist_id")
-        .select(label.alias(name), (F.col("_w") * F.col("_wa")).alias("_w"))
+        x.join(_dim_rows(artists, "artist_id", artist_labels), "artist_id")
+        .select(label.alias(name), "_w")
         .where(F.col(name).isNotNull())
         .groupBy(name)
         .agg(F.sum("_w").cast("bigint").alias("play_count"))
