@@ -1,10 +1,12 @@
-"""Deterministic dense row ids without a global sort."""
+"""Row numbering without a single task: dense ids by value, and exact ranks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.sources.storage import shared_dir
+
 # Rows that are exact copies are numbered in chunks of at most this many ids,
 # so one row repeated a huge number of times never builds one huge array.
 _CHUNK = 1 << 20
@@ -78,3 +80,32 @@ def with_dense_ids(
         )
         .select(*cols, F.explode(F.sequence(chunk_first, chunk_last)).alias(id_col))
     )
+
+
+def with_rank(
+    df: DataFrame, order: list, rank_col: str, *, partitions: int | None = None
+) -> DataFrame:
+    """Append ``rank_col``: the 1-based position of each row in ``order``, exactly.
+
+    ``order`` must be a total order (end it with a unique column).  Rows are
+    range-partitioned on ``order``, so partition k holds a contiguous slice of
+    the order; the partitioned rows are checkpointed, which fixes the
+    partition each row landed in; rows are numbered inside their partition,
+    and each partition's offset comes from a table of one row per partition.
+    No task holds more than one slice, unlike a window without a partition.
+    """
+    n = partitions or shuffle_partitions(df)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+    numbered = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias(rank_col)
+    )

@@ -31,7 +31,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import with_dense_ids
+from playmart.operators.keys import with_dense_ids, with_rank
 from playmart.sources.storage import shared_dir
 
 TOP_N = 10
@@ -128,11 +128,11 @@ def recommend_unplayed(fitted: FittedModel, top_n: int = TOP_N, quantile: float
 def popularity_recommendations(feedback: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """(user_id, rank, song_id, score): the most played songs each user has not played.
 
-    Songs are ranked by total plays (ties to the lower song_id); only the first
-    ``top_n + max songs played`` ranks can matter, so only those are ranked.
-    Each user is paired with ranks 1 .. ``top_n + songs played`` and joined to
-    the ranked songs on the rank; the join is left to Spark, with adaptive
-    execution splitting the low ranks that every user shares.
+    Songs are ranked by total plays (ties to the lower song_id) with
+    ``with_rank``, which never puts all songs in one task.  Each user is paired
+    with ranks 1 .. ``top_n + songs played`` and joined to the ranked songs on
+    the rank; the join is left to Spark, with adaptive execution splitting the
+    low ranks that every user shares.
     """
     played = feedback.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_played"))
     top = played.agg(F.max("n_played")).first()[0]
@@ -141,9 +141,8 @@ def popularity_recommendations(feedback: DataFrame, top_n: int = TOP_N) -> DataF
             [], "user_id string, rank int, song_id string, score double"
         )
     popularity = feedback.groupBy("song_id").agg(F.sum("plays").alias("pop"))
-    leaders = popularity.orderBy(F.col("pop").desc(), F.col("song_id")).limit(top_n + int(top))
-    ranked = leaders.withColumn(
-        "pop_rank", F.row_number().over(Window.orderBy(F.col("pop").desc(), F.col("song_id")))
+    ranked = with_rank(popularity, [F.col("pop").desc(), F.col("song_id")], "pop_rank").where(
+        F.col("pop_rank") <= F.lit(top_n + int(top))
     )
     slots = played.select(
         "user_id",
@@ -226,9 +225,7 @@ def popularity_hit_rate(held: DataFrame, train_feedback: DataFrame, top_n: int =
     each user's own songs, never a user-by-song product.
     """
     popularity = train_feedback.groupBy("song_id").agg(F.sum("plays").alias("pop"))
-    ranked = popularity.withColumn(
-        "pop_rank", F.row_number().over(Window.orderBy(F.col("pop").desc(), F.col("song_id")))
-    )
+    ranked = with_rank(popularity, [F.col("pop").desc(), F.col("song_id")], "pop_rank")
     judged = _new_to_user(held, train_feedback).join(
         ranked.select(F.col("song_id"), F.col("pop_rank").alias("h_rank")), "song_id", "left"
     )

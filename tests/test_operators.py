@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.dedup import dedup_by_key
 from playmart.operators.heavy_hitters import approx_top_k
-from playmart.operators.keys import with_dense_ids
+from playmart.operators.keys import with_dense_ids, with_rank
 from playmart.operators.ranking import top_per_group
 
 
@@ -75,3 +75,12 @@ def test_dedup_aggregates_before_the_shuffle(spark):
     plan = dedup_by_key(df, ["k"], ["o"], highest=True)._jdf.queryExecution().executedPlan().toString()
     before_exchange = plan[plan.index("Exchange"):]
     assert "partial_max_by" in before_exchange
+
+
+def test_rank_matches_a_sorted_list(spark):
+    rows = [(i % 13, f"k{i:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "score int, key string").repartition(5)
+    ranked = with_rank(df, [F.col("score").desc(), F.col("key")], "rank", partitions=6)
+    got = sorted((r["rank"], r.score, r.key) for r in ranked.collect())
+    want = [(i + 1, s, k) for i, (s, k) in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))]
+    assert got == want
