@@ -185,16 +185,18 @@ def recommend_tracks(
 def split_latest_play(songplays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training facts, withheld (user_id, song_id)): each user's latest play withheld.
 
-    Latest is the highest start_time, then the highest songplay_id.
+    Latest is the highest start_time, then the highest songplay_id.  It is
+    found with a partially aggregated ``max_by`` per user and removed with an
+    anti-join on (user_id, songplay_id), so a very active user never sits in
+    one task.
     """
     facts = songplays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-    order = Window.partitionBy("user_id").orderBy(
-        F.col("start_time").desc_nulls_last(), F.col("songplay_id").desc()
-    )
-    numbered = facts.withColumn("_n", F.row_number().over(order))
-    train = numbered.where(F.col("_n") > 1).drop("_n")
-    held = numbered.where(F.col("_n") == 1).select("user_id", "song_id")
-    return train, held
+    order = F.struct(F.col("start_time"), F.col("songplay_id"))
+    latest = facts.groupBy("user_id").agg(
+        F.max_by(F.struct("song_id", "songplay_id"), order).alias("_l")
+    ).select("user_id", F.col("_l.song_id").alias("song_id"), F.col("_l.songplay_id").alias("songplay_id"))
+    train = facts.join(latest.select("user_id", "songplay_id"), ["user_id", "songplay_id"], "left_anti")
+    return train.select(*songplays.columns), latest.select("user_id", "song_id")
 
 
 def _new_to_user(held: DataFrame, train_feedback: DataFrame) -> DataFrame:
