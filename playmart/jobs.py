@@ -470,7 +470,7 @@ def stream_hourly_plays_watermarked(spark: SparkSession, data_dir) -> DataFrame:
     streams.start_hourly_plays_stream(
         _log_stream(spark, data_dir), out, fresh_dir(spark, "checkpoint-hourly")
     )
-    return spark.read.parquet(out)
+    return streams.read_hourly_plays(spark, out)
 
 
 # -- report bundles -----------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from playmart import schemas
 from playmart.functions.columns import MICROS_PER_DAY, millis_to_timestamp, utc_date
@@ -25,11 +26,37 @@ from playmart.operators.keys import shuffle_partitions, with_dense_ids
 from playmart.plans.star import fact_rows, filter_plays
 from playmart.sources.warehouse import Warehouse
 
+# Columns of the stream update logs and of the hourly counts.
+DAILY_UPDATES = StructType(
+    [
+        StructField("day_start", TimestampType()),
+        StructField("song", StringType()),
+        StructField("artist", StringType()),
+        StructField("play_count", LongType()),
+        StructField("_batch", LongType()),
+    ]
+)
+USER_UPDATES = StructType(
+    [*schemas.USERS.fields, StructField("_batch", LongType())]
+)
+HOURLY = StructType(
+    [
+        StructField("hour_start", TimestampType()),
+        StructField("hour_end", TimestampType()),
+        StructField("play_count", LongType()),
+    ]
+)
+
 # Ids of stream-built facts: the micro-batch id in the high bits, a dense row
 # number within the batch below, so ids are unique across batches and replays.
 BATCH_ID_SHIFT = 40
 
 
+def read_hourly_plays(spark: SparkSession, output: str) -> DataFrame:
+    """The hours written so far by ``start_hourly_plays_stream``."""
+    return spark.read.schema(HOURLY).parquet(output)
+
+
 def read_log_stream(
     spark: SparkSession, folder, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -188,9 +215,8 @@ def start_daily_play_counts_stream(
 
 def daily_play_counts(wh: Warehouse) -> DataFrame:
     """The current per-day, per-track play counts kept by the stream."""
-    latest = latest_rows(
-        wh.table("daily_play_count_updates"), ["day_start", "song", "artist"], ["play_count"]
-    )
+    updates = wh.table_or_empty("daily_play_count_updates", DAILY_UPDATES)
+    latest = latest_rows(updates, ["day_start", "song", "artist"], ["play_count"])
     return latest.select(utc_date("day_start").alias("play_day"), "song", "artist", "play_count")
 
 
@@ -232,7 +258,7 @@ def start_user_levels_stream(
 def user_levels(wh: Warehouse) -> DataFrame:
     """The users dimension as kept by the stream."""
     latest = latest_rows(
-        wh.table("user_level_updates"),
+        wh.table_or_empty("user_level_updates", USER_UPDATES),
         ["user_id"],
         ["first_name", "last_name", "gender", "level"],
     )
