@@ -278,6 +278,11 @@ def upgrade_funnel(spark: SparkSession, data_dir) -> DataFrame:
     return reports.upgrade_funnel(activity_log(spark, data_dir))
 
 
+def cancellation_pages(spark: SparkSession, data_dir) -> DataFrame:
+    """Pages seen in the sessions in which users cancelled, from the activity log."""
+    return reports.cancellation_pages(activity_log(spark, data_dir))
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

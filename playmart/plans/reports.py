@@ -361,6 +361,30 @@ def upgrade_funnel(log: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_pages(log: DataFrame) -> DataFrame:
+    """What users did in the session in which they cancelled.
+
+    A cancelling session is a (userId, sessionId) with a ``Cancellation
+    Confirmation`` page event.  For every page seen in such sessions:
+    ``events`` (rows, repeated events counted) and ``users`` (distinct users).
+    Events without a user, session or page are left out.  Sessions are found
+    by a partial aggregate and matched with a semi-join on (user, session),
+    so no session's events are gathered in one place.
+    """
+    events = log.where(
+        F.col("userId").isNotNull() & F.col("sessionId").isNotNull() & F.col("page").isNotNull()
+    )
+    cancelling = (
+        events.where(F.col("page") == F.lit("Cancellation Confirmation"))
+        .select("userId", "sessionId")
+        .distinct()
+    )
+    inside = events.join(cancelling, ["userId", "sessionId"], "left_semi")
+    return inside.groupBy("page").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("userId").alias("users")
+    )
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
