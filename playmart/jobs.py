@@ -283,6 +283,11 @@ def cancellation_pages(spark: SparkSession, data_dir) -> DataFrame:
     return reports.cancellation_pages(activity_log(spark, data_dir))
 
 
+def ad_exposure(spark: SparkSession, data_dir) -> DataFrame:
+    """Adverts against plays per ISO week and level, from the activity log."""
+    return reports.ad_exposure(activity_log(spark, data_dir))
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

@@ -385,6 +385,30 @@ def cancellation_pages(log: DataFrame) -> DataFrame:
     )
 
 
+def ad_exposure(log: DataFrame) -> DataFrame:
+    """Adverts against plays per ISO week (UTC) and level, from the activity log.
+
+    ``adverts`` counts ``Roll Advert`` events, ``plays`` counts plays and
+    ``listeners`` the distinct users with a play; ``adverts_per_play`` is null
+    when a group has no plays.  Events without a time are left out; a null
+    level forms its own group.  One aggregate with conditional counts.
+    """
+    events = log.where(F.col("ts").isNotNull())
+    start = millis_to_timestamp("ts")
+    play = F.col("page") == F.lit("NextSong")
+    grouped = events.groupBy(
+        iso_week_year(start).alias("iso_year"), F.weekofyear(utc_date(start)).alias("week"), "level"
+    ).agg(
+        F.count_if(F.col("page") == F.lit("Roll Advert")).alias("adverts"),
+        F.count_if(play).alias("plays"),
+        F.count_distinct(F.when(play, F.col("userId"))).alias("listeners"),
+    )
+    return grouped.withColumn(
+        "adverts_per_play",
+        F.when(F.col("plays") > 0, F.col("adverts") / F.col("plays")),
+    )
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
