@@ -288,6 +288,11 @@ def ad_exposure(spark: SparkSession, data_dir) -> DataFrame:
     return reports.ad_exposure(activity_log(spark, data_dir))
 
 
+def hourly_listening_profile(spark: SparkSession, data_dir) -> DataFrame:
+    """Plays and listeners per UTC weekday and hour of day of the loaded fact."""
+    return reports.hourly_listening_profile(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

@@ -28,6 +28,7 @@ from playmart.functions.columns import (
     track_label,
     user_label,
     utc_date,
+    utc_hour,
     weekday_position,
 )
 from playmart.operators.heavy_hitters import approx_top_k
@@ -409,6 +410,19 @@ def ad_exposure(log: DataFrame) -> DataFrame:
     )
 
 
+def hourly_listening_profile(songplays: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC weekday and hour of day, from the play facts.
+
+    ``weekday`` is the English day name, ordered Monday first, then ``hour``
+    0-23.  Fact rows without a time are left out.
+    """
+    facts = songplays.where(F.col("start_time").isNotNull())
+    profile = facts.groupBy(
+        day_name("start_time").alias("weekday"), utc_hour("start_time").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    return profile.orderBy(weekday_position("weekday"), "hour")
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
