@@ -424,9 +424,11 @@ def upsert_users(spark: SparkSession, data_dir) -> DataFrame:
 
 
 def merge_time_dimension(spark: SparkSession, data_dir) -> DataFrame:
-    """Add the activity log's new play instants to the loaded time table."""
+    """Add the activity log's new play instants to the loaded time table (once per batch)."""
     wh = attached_warehouse(spark, data_dir)
-    incremental.apply_time_batch(wh, activity_log(spark, data_dir))
+    batch_id = build.input_fingerprint(spark, table_path(data_dir, "activity_log"))
+    incremental.apply_time_batch(wh, activity_log(spark, data_dir), batch_id)
+    incremental.apply_time_batch(wh, activity_log(spark, data_dir), batch_id)
     return wh.table("time_table")
 
 

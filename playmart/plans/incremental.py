@@ -2,8 +2,10 @@
 
 The merge functions are pure DataFrame transforms.  The ``load_*`` / ``apply_*``
 functions write the result into a ``Warehouse`` and switch to it: dimensions
-are rewritten copy-on-write (a new folder, then a manifest commit), while new
-play facts are appended as a new folder next to the old ones, once per batch.
+whose rows can change are rewritten copy-on-write (a new folder, then a
+manifest commit), while new play facts and new time rows, which never change
+existing rows, are appended as a new folder next to the old ones, once per
+batch.
 
 Key matching is null-safe (a null key equals a null key), which Spark plans as
 an ordinary equi-join on the key plus its null flag.
@@ -47,12 +49,17 @@ def upsert_artists(existing: DataFrame, catalog: DataFrame) -> DataFrame:
     return _replace_keys(existing, dim_artists(catalog), "artist_id")
 
 
-def merge_time_dimension(existing: DataFrame, log: DataFrame) -> DataFrame:
-    """Existing time rows unchanged, plus the batch's play instants they lack."""
+def new_time_rows(existing: DataFrame, log: DataFrame) -> DataFrame:
+    """Time rows for the batch's play instants that ``existing`` lacks (null-safe)."""
     known = existing.select(F.col("start_time").alias("_k"))
     instants = play_instants(log)
     fresh = instants.join(known, instants["start_time"].eqNullSafe(known["_k"]), "left_anti")
-    return existing.unionByName(time_rows(fresh).select(*existing.columns))
+    return time_rows(fresh).select(*existing.columns)
+
+
+def merge_time_dimension(existing: DataFrame, log: DataFrame) -> DataFrame:
+    """Existing time rows unchanged, plus the batch's play instants they lack."""
+    return existing.unionByName(new_time_rows(existing, log))
 
 
 def max_songplay_id(songplays: DataFrame) -> int:
@@ -96,9 +103,18 @@ def apply_users_batch(wh: Warehouse, log: DataFrame) -> int:
     return wh.replace_table("users", upsert_users(wh.table("users"), log))
 
 
-def apply_time_batch(wh: Warehouse, log: DataFrame) -> int:
-    """Write the merged time table and switch to it; returns its row count."""
-    return wh.replace_table("time_table", merge_time_dimension(wh.table("time_table"), log))
+def apply_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
+    """Add the batch's new play instants to the time table; returns rows added.
+
+    Existing time rows never change, so only the new ones are written, as a
+    new data folder of the table, and the manifest switch makes the merged
+    table live.  A batch already recorded adds nothing.
+    """
+    current = wh.manifest()
+    if wh.already_loaded(batch_id, None, current):
+        return 0
+    fresh = new_time_rows(wh.table("time_table", current), log)
+    return wh.append_batch("time_table", fresh, batch_id)
 
 
 def apply_songs_feed(wh: Warehouse, catalog: DataFrame) -> int:

@@ -137,3 +137,22 @@ def test_a_cut_short_mark_counts_as_unfinished(spark):
     with open(f"{wh.build_dir('b1')}/done/songs.json", "w") as fh:
         fh.write('{"table_name": "songs", "pa')  # a mark cut short, made up for the test
     assert set(wh.finished_tables("b1")) == {"users"}
+
+
+def test_time_batch_appends_only_new_instants_once(spark, feeds):
+    songs, logs = feeds
+    root = tempfile.mkdtemp()
+    build.build_warehouse(spark, songs, logs, root, fmt="json")
+    wh = Warehouse(spark, root)
+    before = wh.table("time_table")
+    rows_before = before.count()
+    # a made-up later batch: the sample log shifted by one day
+    log = read_activity_log(spark, logs, "json")
+    shifted = log.withColumn("ts", log["ts"] + 86_400_000)
+    expected = incremental.merge_time_dimension(before, shifted)
+    want = sorted(map(tuple, expected.collect()), key=repr)
+    added = incremental.apply_time_batch(wh, shifted, "day-2")
+    assert incremental.apply_time_batch(wh, shifted, "day-2") == 0
+    assert len(wh.manifest()["tables"]["time_table"]) == 2
+    assert added == len(want) - rows_before
+    assert sorted(map(tuple, wh.table("time_table").collect()), key=repr) == want
