@@ -1,4 +1,7 @@
-"""Warehouse publishing: atomic switch, restart after a stop, once-only batches."""
+"""Warehouse publishing: atomic switch, restart after a stop, once-only batches.
+
+Users and events built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams over several log files, stopped and restarted from their checkpoints."""
+"""Streams over several log files, stopped and restarted from their checkpoints.
+
+The events are made up for the tests.
+"""
 
 from __future__ import annotations
 
