@@ -293,6 +293,11 @@ def hourly_listening_profile(spark: SparkSession, data_dir) -> DataFrame:
     return reports.hourly_listening_profile(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def repeat_listens(spark: SparkSession, data_dir) -> DataFrame:
+    """Plays, first plays of a (user, song) pair and repeats per ISO week of the loaded fact."""
+    return reports.repeat_listens(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 def level_changes(spark: SparkSession, data_dir) -> DataFrame:
     """Upgrades and downgrades between consecutive plays of each user in the log."""
     return reports.level_changes(activity_log(spark, data_dir))

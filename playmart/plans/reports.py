@@ -423,6 +423,40 @@ def hourly_listening_profile(songplays: DataFrame) -> DataFrame:
     return profile.orderBy(weekday_position("weekday"), "hour")
 
 
+def repeat_listens(songplays: DataFrame) -> DataFrame:
+    """Per ISO week (UTC): plays, first plays of a (user, song) pair, and repeats.
+
+    Each (user_id, song_id) pair has exactly one first play, its lowest
+    (start_time, songplay_id); every other play of the pair is a repeat.  The
+    first plays come from a partially aggregated ``min`` per pair, so a user
+    replaying one song endlessly is one row per task, and no window orders a
+    pair's plays.  Fact rows without a user, song or time are left out.
+    """
+    facts = songplays.where(
+        F.col("user_id").isNotNull() & F.col("song_id").isNotNull() & F.col("start_time").isNotNull()
+    )
+
+    def week_of(ts):
+        return [iso_week_year(ts).alias("iso_year"), F.weekofyear(utc_date(ts)).alias("week")]
+
+    plays = facts.groupBy(*week_of("start_time")).agg(F.count(F.lit(1)).alias("plays"))
+    firsts = (
+        facts.groupBy("user_id", "song_id")
+        .agg(F.min(F.struct("start_time", "songplay_id")).alias("_first"))
+        .groupBy(*week_of(F.col("_first.start_time")))
+        .agg(F.count(F.lit(1)).alias("first_plays"))
+    )
+    joined = plays.join(firsts, ["iso_year", "week"], "left").fillna(0, ["first_plays"])
+    return joined.select(
+        "iso_year",
+        "week",
+        "plays",
+        "first_plays",
+        (F.col("plays") - F.col("first_plays")).alias("repeat_plays"),
+        ((F.col("plays") - F.col("first_plays")) / F.col("plays")).alias("repeat_share"),
+    )
+
+
 def level_changes(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Each user's changes of subscription level between consecutive plays.
 
