@@ -32,6 +32,7 @@ def spark():
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="playmart-tests-"),
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="playmart-catalog-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
