@@ -352,7 +352,9 @@ def create_warehouse_tables(
     location = os.fspath(location).rstrip("/")
     prefix = f"`{database}`." if database else ""
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}/_catalog/{database}.db'"
+        )
     for name in schemas.TABLE_NAMES:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {prefix}`{name}` ({_ddl(name)}) "
