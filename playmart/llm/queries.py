@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, mixing, sharding, simhash, toxicity
+from playmart.llm import (
+    decontamination,
+    extraction,
+    language,
+    mixing,
+    neighbours,
+    repeats,
+    scoring,
+    sharding,
+    simhash,
+    toxicity,
+)
 from playmart.sources.storage import shared_dir
 
 
@@ -83,3 +94,46 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = _table(spark, data_dir, "pages")
+    texts = extraction.with_main_text(pages, extraction.train(spark), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth embedding."""
+    vectors = neighbours.usable(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("id % 100 = 0"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a bigram model of the training fold."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = toxicity.fold("doc_id") == 1
+    scored = scoring.score_texts(docs, ~held_out, keep=["doc_id"])
+    return scored.withColumn("held_out", held_out)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere."""
+    docs = _table(spark, data_dir, "documents")
+    done = repeats.remove_repeats(docs, keep=["doc_id"])
+    removed = F.aggregate(
+        "removed", F.lit(0).cast("bigint"), lambda total, s: total + s["past"] - s["first"]
+    )
+    return done.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each web page from its text, its markup and its host."""
+    languages, slots = language.train(_table(spark, data_dir, "documents"))
+    return language.identify(_table(spark, data_dir, "pages"), languages, slots)
