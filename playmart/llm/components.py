@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct()
+    ).distinct().checkpoint()
     before = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

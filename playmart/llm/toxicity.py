@@ -104,15 +104,18 @@ def fit_weights(
     x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 15
 ) -> tuple[np.ndarray, float]:
     """Logistic regression with an L2 penalty, by Newton's method."""
-    x = np.ascontiguousarray(np.hstack([x, np.ones((len(x), 1))]), np.float32)
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     w = np.zeros(x.shape[1])
     keep = np.append(np.full(x.shape[1] - 1, penalty), 1e-6)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30).astype(np.float64)))
         slope = x.T @ (p - y).astype(np.float32) + keep * w
         root = np.sqrt(np.maximum(p * (1 - p), 1e-6)).astype(np.float32)
-        scaled = x * root[:, None]
-        step = np.linalg.solve((scaled.T @ scaled).astype(np.float64) + np.diag(keep), slope)
+        curve = np.diag(keep)
+        for start in range(0, len(x), 4096):
+            some = x[start : start + 4096] * root[start : start + 4096, None]
+            curve += some.T @ some
+        step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-3:
             break
