@@ -248,6 +248,20 @@ def recommend_tracks(spark: SparkSession, data_dir) -> DataFrame:
     return recommend.recommend_tracks(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def genre_trends(spark: SparkSession, data_dir) -> DataFrame:
+    """Plays per ISO week and genre of the loaded fact."""
+    genres = spark.read.parquet(table_path(data_dir, "song_genres"))
+    return reports.genre_trends(loaded_warehouse(spark, data_dir)["songplays"], genres)
+
+
+def play_count_distribution(spark: SparkSession, data_dir) -> DataFrame:
+    """How many users and artists of the loaded warehouse have each number of plays."""
+    t = loaded_warehouse(spark, data_dir)
+    five = (t["songplays"], t["users"], t["songs"], t["artists"], t["time_table"])
+    users, artists = reports.plays_per_user(*five), reports.plays_per_artist(*five)
+    return reports.play_count_distribution({"user": users, "artist": artists})
+
+
 def weekly_active_users(spark: SparkSession, data_dir) -> DataFrame:
     """Distinct listeners and plays per ISO week and level of the loaded fact."""
     return reports.weekly_active_users(loaded_warehouse(spark, data_dir)["songplays"])
@@ -455,7 +469,7 @@ def upsert_artists(spark: SparkSession, data_dir) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, data_dir):
-    return streams.read_log_stream(spark, data_dir, file_glob="activity_log.parquet")
+    return streams.read_log_stream(spark, table_path(data_dir, "activity_log"))
 
 
 def stream_songplays(spark: SparkSession, data_dir) -> DataFrame:
@@ -487,12 +501,12 @@ def stream_user_levels(spark: SparkSession, data_dir) -> DataFrame:
 
 
 def stream_hourly_plays_watermarked(spark: SparkSession, data_dir) -> DataFrame:
-    """Plays per hour from a watermarked stream over the activity log; final hours only."""
-    out = fresh_dir(spark, "hourly-plays")
+    """Plays per hour from a watermarked stream over the activity log."""
+    wh = Warehouse(spark, fresh_dir(spark, "stream-warehouse"))
     streams.start_hourly_plays_stream(
-        _log_stream(spark, data_dir), out, fresh_dir(spark, "checkpoint-hourly")
+        _log_stream(spark, data_dir), wh, fresh_dir(spark, "checkpoint-hourly")
     )
-    return streams.read_hourly_plays(spark, out)
+    return streams.hourly_plays(wh)
 
 
 # -- report bundles -----------------------------------------------------------------------

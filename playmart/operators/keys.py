@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from playmart.sources.storage import shared_dir
 
-# Rows that are exact copies are numbered in chunks of at most this many ids,
-# so one row repeated a huge number of times never builds one huge array.
-_CHUNK = 1 << 20
+# Ids are dealt out to this many hash buckets.  It is part of what an id means, so
+# it is a constant and not a setting.
+ID_BUCKETS = 1 << 16
+# Copies of one row are numbered in groups of at most this many.
+_COPIES = 1 << 14
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -21,64 +23,40 @@ def shuffle_partitions(df: DataFrame) -> int:
         return 200
 
 
-def with_dense_ids(
-    df: DataFrame, id_col: str, *, start: int = 0, buckets: int | None = None
-) -> DataFrame:
-    """Append ``id_col`` numbering the rows ``start + 1`` .. ``start + n``.
+def with_stable_ids(df: DataFrame, id_col: str, *, start: int = 0) -> DataFrame:
+    """Append ``id_col``: unique ids above ``start`` that depend on the row values only.
 
-    The numbering is a function of the row values only, so rerunning on the
-    same rows gives the same ids whatever the partitioning.  No task ever sees
-    more than one hash bucket of distinct rows:
+    Rerunning on the same rows gives the same ids under any partitioning and any
+    session setting.  Rows are hashed into a fixed number of buckets and
+    numbered inside them; the n-th row (from 0) of bucket b gets the id
+    ``start + n * ID_BUCKETS + b + 1``, so no bucket needs to know another's
+    size and the input is read once.  Ids have gaps.
 
-    1. exact copies are counted with a partially aggregated ``groupBy``, so a
-       row repeated millions of times travels as one row with a count;
-    2. distinct rows are hashed into ``buckets`` and numbered inside their
-       bucket by a window ordered on the row hash, then all columns (the
-       running sum of copies);
-    3. the bucket sizes (one row per bucket, counted in a second, light pass
-       over the input) are turned into offsets by a tiny window and broadcast
-       back; the bucket table is bounded by ``buckets``;
-    4. copies are expanded again with ``explode`` in bounded chunks.
+    Exact copies are counted first, with a partial aggregate, and dealt out in
+    groups that go to different buckets, so a row repeated millions of times
+    neither travels as often nor ends up in one task.
     """
     cols = list(df.columns)
-    n_buckets = buckets or shuffle_partitions(df)
-    copies = (
+    group_size = F.lit(_COPIES)
+    groups = (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_hash", F.xxhash64(*cols))
-        .withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(n_buckets)))
+        .withColumn("_group", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {_COPIES})")))
+        .withColumn("_n", F.least(group_size, F.col("_copies") - F.col("_group") * group_size))
+        .withColumn("_bucket", F.pmod(F.pmod("_hash", F.lit(ID_BUCKETS)) + F.col("_group"), F.lit(ID_BUCKETS)))
     )
     # The 64-bit row hash leads the order so that the sort compares one long
     # prefix; the columns only decide between rows whose hashes collide.
     in_bucket = Window.partitionBy("_bucket").orderBy(
-        F.col("_hash"), *[F.col(c).asc_nulls_first() for c in cols]
+        F.col("_hash"), *[F.col(c).asc_nulls_first() for c in cols], F.col("_group")
     ).rowsBetween(Window.unboundedPreceding, -1)
-    copies = copies.withColumn(
-        "_before", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0))
-    )
-    # Bucket sizes are counted from the input rows themselves: a partial
-    # aggregate on one long column, so this second pass shuffles a few rows
-    # per bucket and task instead of repeating the copy count.
-    sizes = df.groupBy(F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("_size")
-    )
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
-    )
-    first = F.lit(start + 1) + F.col("_offset") + F.col("_before")
-    chunk_first = F.col("_first") + F.col("_chunk") * F.lit(_CHUNK)
-    chunk_last = F.least(
-        chunk_first + F.lit(_CHUNK - 1), F.col("_first") + F.col("_copies") - F.lit(1)
-    )
-    return (
-        copies.join(F.broadcast(offsets), "_bucket")
-        .withColumn("_first", first)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / F.lit(_CHUNK)))),
-        )
-        .select(*cols, F.explode(F.sequence(chunk_first, chunk_last)).alias(id_col))
+    before = F.coalesce(F.sum("_n").over(in_bucket), F.lit(0))
+    numbered = groups.withColumn("_before", before)
+    place = F.explode(F.sequence(F.col("_before"), F.col("_before") + F.col("_n") - 1))
+    first = F.lit(start + 1) + F.col("_bucket")
+    return numbered.select(*cols, "_bucket", place.alias("_place")).select(
+        *cols, (first + F.col("_place") * F.lit(ID_BUCKETS)).cast("bigint").alias(id_col)
     )
 
 

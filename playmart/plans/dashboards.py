@@ -1,8 +1,9 @@
 """Report bundles: chart data with images, printed leaderboards, smoke checks.
 
 Each bundle returns one long DataFrame so a caller can store or inspect all
-its parts together.  Aggregates are computed on Spark; only bounded top-k
-views (at most ``CHART_ROWS`` bars per chart) reach the driver to be drawn.
+its parts together.  Aggregates are computed on Spark.  Every chart accounts for
+all plays of its aggregate: the ones with few labels have a bar for each, those
+over users and artists a bar for each doubling of the number of plays.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from playmart.plans.star import raw_plays
 from playmart.sources.storage import write_text_file
 from playmart.sources.warehouse import write_table
 
-CHART_ROWS = 40
+# Charts over labels that grow with the data, drawn as distributions.
+DISTRIBUTIONS = {"user_activity": "users", "artist_popularity": "artists"}
 
 # Chart name -> (title, label column of its aggregate).
 CHARTS = {
@@ -76,7 +78,8 @@ def chart_aggregates(tables: Mapping[str, DataFrame] | None, log: DataFrame | No
 
 def bar_chart_svg(title: str, bars: list[tuple[str, int]]) -> str:
     """A horizontal bar chart as a standalone SVG document."""
-    width, label_w, row_h, top = 760, 300, 18, 40
+    label_w = 20 + 8 * max((len(label) for label, _ in bars), default=0)
+    width, row_h, top = label_w + 460, 18, 40
     peak = max((v for _, v in bars), default=0) or 1
     height = top + row_h * len(bars) + 20
     parts = [
@@ -87,7 +90,7 @@ def bar_chart_svg(title: str, bars: list[tuple[str, int]]) -> str:
     for i, (label, value) in enumerate(bars):
         y = top + i * row_h
         bar = int((width - label_w - 80) * value / peak)
-        text = html.escape(label[:48])
+        text = html.escape(label)
         parts.append(f'<text x="{label_w - 6}" y="{y + 13}" text-anchor="end">{text}</text>')
         parts.append(f'<rect x="{label_w}" y="{y + 2}" width="{bar}" height="{row_h - 4}" fill="#4c72b0"/>')
         parts.append(f'<text x="{label_w + bar + 4}" y="{y + 13}">{value}</text>')
@@ -103,15 +106,30 @@ def _long(name: str, df: DataFrame, label: str) -> DataFrame:
     )
 
 
+def distribution_bars(stored: DataFrame, members: str) -> list[tuple[str, int]]:
+    """All plays by how many plays their label has, one bar for each doubling."""
+    level = F.floor(F.log2("play_count")).cast("int")
+    found = (
+        stored.groupBy(level.alias("level"))
+        .agg(F.count(F.lit(1)).alias("members"), F.sum("play_count").alias("plays"))
+        .orderBy("level")
+        .collect()  # one row for each power of two
+    )
+    return [
+        (f"{r.members} {members} with {2**r.level} to {2 ** (r.level + 1) - 1} plays", r.plays)
+        for r in found
+    ]
+
+
 def chart_data_report(
     tables: Mapping[str, DataFrame] | None, log: DataFrame | None, out_dir: str
 ) -> DataFrame:
     """Write the six chart aggregates as Parquet and their charts as SVG under ``out_dir``.
 
     Returns (chart, label, play_count) for all six, read back from the
-    written tables.  Each image shows at most ``CHART_ROWS`` bars, in the
-    aggregate's own order; the tables hold every row.  ``out_dir`` may be
-    any Hadoop file system path.
+    written tables.  The images show every row in the aggregate's own order,
+    or the distribution over all users and all artists.  ``out_dir`` may be any
+    Hadoop file system path.
     """
     spark = (tables["songplays"] if tables is not None else log).sparkSession
     aggregates = chart_aggregates(tables, log)
@@ -122,21 +140,23 @@ def chart_data_report(
         write_table(_long(name, df, label).withColumn("position", F.monotonically_increasing_id()), path)
         stored = spark.read.parquet(path)
         frames.append(stored)
-        shown = stored.orderBy("position").limit(CHART_ROWS).collect()
-        svg = bar_chart_svg(title, [(r.label or "", r.play_count) for r in shown])
+        if name in DISTRIBUTIONS:
+            bars = distribution_bars(stored, DISTRIBUTIONS[name])
+        else:
+            bars = [(r.label or "", r.play_count) for r in stored.orderBy("position").collect()]
+        svg = bar_chart_svg(title, bars)
         write_text_file(spark, f"{out_dir}/{name}.svg", svg)
     return reduce(DataFrame.unionByName, frames).select("chart", "label", "play_count")
 
 
 def leaderboard_report(
-    tables: Mapping[str, DataFrame], out_dir: str, show_rows: int = 20
+    tables: Mapping[str, DataFrame], out_dir: str
 ) -> DataFrame:
     """Compute the four leaderboards once, store them, print them, and return them.
 
     The boards are written together to ``out_dir`` as (board, period, title,
-    artist_name, plays); printing shows the first ``show_rows`` rows of each
-    board from the stored table, and the returned frame reads it, so the
-    warehouse is scanned once.
+    artist_name, plays).  Printing streams every row of the stored table through
+    the driver, one partition at a time, and the returned frame reads it.
     """
     sp, songs, artists, time_table = (
         tables["songplays"], tables["songs"], tables["artists"], tables["time_table"]
@@ -167,17 +187,17 @@ def leaderboard_report(
     stored = sp.sparkSession.read.parquet(out_dir)
     for name in boards:
         print(f"=== {name} ===")
-        stored.where(F.col("board") == name).orderBy("position").drop("board", "position").show(
-            show_rows, truncate=False
-        )
+        for r in stored.where(F.col("board") == name).orderBy("position").toLocalIterator():
+            print(r.period or "all time", r.title, r.artist_name, r.plays, sep=" | ")
     return stored.orderBy("board", "position").drop("position")
 
 
 def warehouse_smoke_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Post-build checks as (check, subject, value) rows.
+    """Post-build checks as (check, subject, value, detail) rows.
 
-    Row counts of the five tables, plays whose song is missing, and per user
-    the number of rows of their listening history.
+    Row counts of the five tables, plays whose song is missing, and every row of
+    the users' listening history: who (``subject``) played what and when
+    (``detail``), with a value of 1.
     """
     counts = quality.table_row_counts(tables).select(
         F.lit("row_count").alias("check"), F.col("table_name").alias("subject"),
@@ -190,7 +210,10 @@ def warehouse_smoke_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     history = wide.listening_history(
         tables["songplays"], tables["users"], tables["songs"], tables["artists"]
     )
-    per_user = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("listening_history_rows").alias("check"), F.col("user_id").alias("subject"), "value"
+    plays = history.select(
+        F.lit("listening_history").alias("check"),
+        F.col("user_id").alias("subject"),
+        F.lit(1).cast("bigint").alias("value"),
+        F.to_json(F.struct(*[c for c in history.columns if c != "user_id"])).alias("detail"),
     )
-    return counts.unionByName(orphans).unionByName(per_user)
+    return counts.unionByName(orphans).unionByName(plays, allowMissingColumns=True)

@@ -13,18 +13,22 @@ an ordinary equi-join on the key plus its null flag.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.keys import with_stable_ids
 from playmart.plans.star import (
     dim_artists,
     dim_songs,
     dim_users,
+    fact_rows,
     fact_songplays,
     play_instants,
     time_rows,
 )
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import TableChanged, Warehouse
 
 
 def _replace_keys(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -88,19 +92,46 @@ def load_songplays_batch(wh: Warehouse, log: DataFrame, catalog: DataFrame, batc
     ids continue from the highest id the manifest records, so the existing
     fact is not scanned.
     """
-    current = wh.manifest()
-    if wh.already_loaded(batch_id, None, current):
-        return 0
-    first_id = wh.high_water("songplays", current)
-    if first_id is None:
-        first_id = max_songplay_id(wh.table("songplays", current))
-    rows = fact_songplays(log, catalog, first_id=first_id)
-    return wh.append_batch("songplays", rows, batch_id)
+    rows = fact_rows(log, catalog)
+    return append_with_ids(wh, rows, batch_id)
+
+
+def append_with_ids(
+    wh: Warehouse, rows: DataFrame, batch_id: str, *, stream: tuple[str, int] | None = None
+) -> int:
+    """Append fact rows once, with ids above all that the fact table has.
+
+    If another writer takes ids meanwhile, the rows are written again above those.
+    """
+    batch = None if stream else wh.batch_key("songplays", batch_id)
+    while True:
+        current = wh.manifest()
+        if wh.already_loaded(batch, stream, current):
+            return 0
+        first_id = wh.high_water("songplays", current)
+        if first_id is None:
+            known = current and "songplays" in current["tables"]
+            first_id = max_songplay_id(wh.table("songplays", current)) if known else 0
+        numbered = with_stable_ids(rows, "songplay_id", start=first_id)
+        try:
+            return wh.append_batch("songplays", numbered, batch_id, stream=stream, ids_after=first_id)
+        except TableChanged:
+            continue
+
+
+def _replace(wh: Warehouse, name: str, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Replace a table by a changed version, made anew if another writer changes it first."""
+    while True:
+        current = wh.manifest()
+        try:
+            return wh.replace_table(name, change(wh.table(name, current)), current["tables"][name])
+        except TableChanged:
+            continue
 
 
 def apply_users_batch(wh: Warehouse, log: DataFrame) -> int:
     """Write the upserted users table and switch to it; returns its row count."""
-    return wh.replace_table("users", upsert_users(wh.table("users"), log))
+    return _replace(wh, "users", lambda users: upsert_users(users, log))
 
 
 def apply_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
@@ -111,7 +142,7 @@ def apply_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
     table live.  A batch already recorded adds nothing.
     """
     current = wh.manifest()
-    if wh.already_loaded(batch_id, None, current):
+    if wh.already_loaded(wh.batch_key("time_table", batch_id), None, current):
         return 0
     fresh = new_time_rows(wh.table("time_table", current), log)
     return wh.append_batch("time_table", fresh, batch_id)
@@ -119,9 +150,9 @@ def apply_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
 
 def apply_songs_feed(wh: Warehouse, catalog: DataFrame) -> int:
     """Write the upserted songs table and switch to it; returns its row count."""
-    return wh.replace_table("songs", upsert_songs(wh.table("songs"), catalog))
+    return _replace(wh, "songs", lambda songs: upsert_songs(songs, catalog))
 
 
 def apply_artists_feed(wh: Warehouse, catalog: DataFrame) -> int:
     """Write the upserted artists table and switch to it; returns its row count."""
-    return wh.replace_table("artists", upsert_artists(wh.table("artists"), catalog))
+    return _replace(wh, "artists", lambda artists: upsert_artists(artists, catalog))

@@ -5,7 +5,7 @@ fitted and the better one, judged on held-out plays, serves the result:
 
 * implicit-feedback ALS (Spark MLlib; Hu, Koren and Volinsky, ICDM 2008) on
   the user-song play counts, with string ids mapped to dense integers by
-  ``with_dense_ids`` (no driver-side index);
+  ``with_stable_ids`` (no driver-side index);
 * popularity: the most played songs, the same for everyone.
 
 Selection withholds each user's latest play, fits both on the rest and keeps
@@ -31,7 +31,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import with_dense_ids, with_rank
+from playmart.operators.keys import with_stable_ids, with_rank
 from playmart.sources.storage import shared_dir
 
 TOP_N = 10
@@ -57,7 +57,7 @@ def play_feedback(songplays: DataFrame) -> DataFrame:
 
 
 def _index(values: DataFrame, col: str) -> DataFrame:
-    indexed = with_dense_ids(values.select(col).distinct(), f"{col}_idx")
+    indexed = with_stable_ids(values.select(col).distinct(), f"{col}_idx")
     return indexed.select(col, F.col(f"{col}_idx").cast("int").alias(f"{col}_idx"))
 
 

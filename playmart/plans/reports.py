@@ -17,6 +17,7 @@ is reduced to a handful of rows by map-side partial aggregation.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +32,11 @@ from playmart.functions.columns import (
     utc_hour,
     weekday_position,
 )
-from playmart.operators.heavy_hitters import approx_top_k
 from playmart.operators.ranking import count_by_label, most_first
 from playmart.plans.star import raw_plays
 
+# Summaries of frequent labels that meet in the last step.
+_SUMMARIES = 64
 _KEYS = ("user_id", "song_id", "artist_id", "start_time")
 
 
@@ -195,15 +197,22 @@ def plays_per_artist_raw(log: DataFrame) -> DataFrame:
     return count_by_label(raw_plays(log), "artist").orderBy(*most_first("play_count", "artist"))
 
 
-def approx_top_tracks(log: DataFrame, top_n: int = 10, error: float = 0.001) -> DataFrame:
+def approx_top_tracks(log: DataFrame, top_n: int = 10, tracked: int = 10_000) -> DataFrame:
     """The ``top_n`` most played song — artist labels of the log, from bounded summaries.
 
-    Every label played more often than ``error`` times the number of labelled
-    plays is a candidate, and candidates are counted exactly, so each reported
-    count is exact; see ``playmart.operators.heavy_hitters``.
+    A summary keeps ``tracked`` labels; its counts are off by at most 3.5 /
+    ``tracked`` of all labelled plays.  Plays are summarised in groups of input
+    partitions first, so the last step combines a fixed number of summaries.
     """
     labelled = raw_plays(log).select("track").where(F.col("track").isNotNull())
-    return approx_top_k(labelled, "track", top_n, error, out="play_count")
+    groups = labelled.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SUMMARIES))).agg(
+        F.expr(f"approx_top_k_accumulate(track, {tracked})").alias("summary")
+    )
+    combined = groups.agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
+    found = combined.select(F.explode(F.expr(f"approx_top_k_estimate(summary, {top_n})")).alias("f"))
+    return found.select(F.col("f.item").alias("track"), F.col("f.count").alias("play_count")).orderBy(
+        *most_first("play_count", "track")
+    )
 
 
 # -- listening activity ----------------------------------------------------------
@@ -326,6 +335,36 @@ def listener_retention(songplays: DataFrame) -> DataFrame:
     )
 
 
+def play_count_distribution(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per subject and number of plays, how many labels have exactly that many.
+
+    ``counts`` holds a table with ``play_count`` for each subject.
+    """
+    parts = [
+        df.groupBy(F.lit(subject).alias("subject"), "play_count").agg(F.count(F.lit(1)).alias("members"))
+        for subject, df in counts.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def genre_trends(songplays: DataFrame, genres: DataFrame) -> DataFrame:
+    """Plays per ISO week and genre; a play counts once for each genre of its song.
+
+    Plays are counted per week and song before they meet the genres, so a hit
+    song joins as a few rows.  Plays of songs without a genre count under null.
+    """
+    start = F.col("start_time")
+    weekly = songplays.groupBy(
+        iso_week_year(start).alias("iso_year"), F.weekofyear(utc_date(start)).alias("week"), "song_id"
+    ).agg(F.count(F.lit(1)).alias("_plays"))
+    known = genres.where(F.col("genre").isNotNull()).select("song_id", "genre").distinct()
+    return (
+        weekly.join(known, "song_id", "left")
+        .groupBy("iso_year", "week", "genre")
+        .agg(F.sum("_plays").alias("play_count"))
+    )
+
+
 def upgrade_funnel(log: DataFrame) -> DataFrame:
     """Per ISO week, users who opened the Upgrade page and what they did afterwards.
 

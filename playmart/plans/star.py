@@ -19,7 +19,7 @@ from playmart.functions.columns import (
     utc_date,
 )
 from playmart.operators.dedup import dedup_by_key
-from playmart.operators.keys import with_dense_ids
+from playmart.operators.keys import with_stable_ids
 
 
 def filter_plays(log: DataFrame) -> DataFrame:
@@ -167,11 +167,11 @@ def fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def fact_songplays(log: DataFrame, catalog: DataFrame, *, first_id: int = 0) -> DataFrame:
     """Play facts: each play resolved to catalog ids, with the event's own attributes.
 
-    ``songplay_id`` numbers the rows ``first_id + 1`` onwards, densely and as
-    a function of the row values, so a rebuild on the same input gives the same
-    ids (see ``with_dense_ids``).
+    ``songplay_id`` is unique, above ``first_id`` and a function of the row
+    values, so a rebuild on the same input gives the same ids (see
+    ``with_stable_ids``).
     """
-    return with_dense_ids(fact_rows(log, catalog), "songplay_id", start=first_id)
+    return with_stable_ids(fact_rows(log, catalog), "songplay_id", start=first_id)
 
 
 def star_tables(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame]:

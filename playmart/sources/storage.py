@@ -62,6 +62,12 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a single file."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (or, for a glob, anything matching it) exists."""
     return bool(glob_paths(spark, path))
@@ -114,8 +120,3 @@ def read_if_exists(
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.format(fmt).load(path)
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

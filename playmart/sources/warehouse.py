@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,14 @@ from playmart.sources.storage import glob_paths, publish_text_file, read_text_fi
 # continue without scanning the table.
 HIGH_WATER_COLUMNS = {"songplays": "songplay_id"}
 
+# Other writers that may come first before a commit gives up.
+MOST_ATTEMPTS = 100
+
+
+class TableChanged(RuntimeError):
+    """Another writer changed a table while a change based on its old state was made."""
+
+
 COUNTS = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )
@@ -150,44 +158,77 @@ class Warehouse:
         rows: Mapping[str, int],
         *,
         build_id: str | None = None,
-        batches: Iterable[str] = (),
-        replace: bool = False,
         high_water: Mapping[str, int | None] | None = None,
-        progress: Mapping[str, int] | None = None,
-    ) -> dict:
-        """Publish a new manifest.
-
-        Without ``replace`` the given tables are layered over the live manifest
-        (other tables keep their folders); with it they form the whole state.
-        A manifest file is never replaced, so of two concurrent commits only
-        one can win a sequence number; the other fails.
+        replaces: Mapping[str, list[str] | None] | None = None,
+        ids_after: int | None = None,
+        batch: str | None = None,
+        stream: tuple[str, int] | None = None,
+    ) -> dict | None:
+        """Publish a new manifest made from the live one and this change.
+
+        The given data folders are added to their tables.  Tables named in
+        ``replaces`` consist of the given folders alone; if the value there is a
+        list, the table must still have exactly those folders, otherwise
+        ``TableChanged`` is raised.  ``ids_after`` says above which highest id new
+        ids were given; if another writer has taken ids since, the same error
+        is raised.  Other tables keep their folders.
+
+        A manifest file is never replaced.  When another writer takes the next
+        number first, the change is applied to that writer's state instead, so
+        neither is lost.  Returns None, and changes nothing, if the batch or
+        stream progress is recorded already.
         """
-        current = None if replace else self.manifest()
-        merged_tables = dict(current["tables"]) if current else {}
-        merged_rows = dict(current["rows"]) if current else {}
-        merged_batches = list(current["batches"] or []) if current else []
-        merged_high = dict((current or {}).get("high_water") or {})
-        for name in tables:
-            merged_high.pop(name, None)
-        merged_high.update({k: int(v) for k, v in (high_water or {}).items() if v is not None})
-        merged_tables.update({k: list(v) for k, v in tables.items()})
-        merged_rows.update({k: int(v) for k, v in rows.items()})
-        merged_batches.extend(b for b in batches if b not in merged_batches)
-        merged_progress = dict((current or {}).get("progress") or {})
-        merged_progress.update({k: int(v) for k, v in (progress or {}).items()})
-        previous = self.manifest() if replace else current
-        sequence = (previous["sequence"] + 1) if previous else 1
-        record = {
-            "sequence": sequence,
-            "build_id": build_id or (current["build_id"] if current else None),
-            "tables": merged_tables,
-            "rows": merged_rows,
-            "batches": merged_batches,
-            "high_water": merged_high,
-            "progress": merged_progress,
-        }
-        publish_text_file(self.spark, f"{self.root}/_manifests/{sequence:012d}.json", json.dumps(record))
-        return record
+        replaces = replaces or {}
+        for _ in range(MOST_ATTEMPTS):
+            current = self.manifest() or {}
+            if self.already_loaded(batch, stream, current):
+                return None
+            merged_tables = dict(current.get("tables") or {})
+            merged_rows = dict(current.get("rows") or {})
+            merged_high = dict(current.get("high_water") or {})
+            merged_progress = dict(current.get("progress") or {})
+            batches = list(current.get("batches") or [])
+            for name, paths in tables.items():
+                old = merged_tables.get(name, [])
+                high = (high_water or {}).get(name)
+                if name in replaces:
+                    if replaces[name] is not None and replaces[name] != old:
+                        raise TableChanged(f"{name} was changed by another writer")
+                    merged_tables[name], merged_rows[name] = list(paths), int(rows[name])
+                    merged_high.pop(name, None)
+                else:
+                    if ids_after is not None and (merged_high.get(name) or 0) > ids_after:
+                        raise TableChanged(f"{name} was given new ids by another writer")
+                    merged_tables[name] = [*old, *paths]
+                    merged_rows[name] = int(merged_rows.get(name, 0)) + int(rows[name])
+                    high = _combine_high(merged_high.get(name), high)
+                if high is not None:
+                    merged_high[name] = int(high)
+            if build_id:
+                # A full refresh starts its tables' batches anew.
+                batches = [b for b in batches if b.split("/", 1)[0] not in tables]
+            if stream:
+                merged_progress[stream[0]] = int(stream[1])
+            elif batch:
+                batches.append(batch)
+            sequence = current.get("sequence", 0) + 1
+            record = {
+                "sequence": sequence,
+                "build_id": build_id or current.get("build_id"),
+                "tables": merged_tables,
+                "rows": merged_rows,
+                "batches": batches,
+                "high_water": merged_high,
+                "progress": merged_progress,
+            }
+            try:
+                publish_text_file(
+                    self.spark, f"{self.root}/_manifests/{sequence:012d}.json", json.dumps(record)
+                )
+                return record
+            except FileExistsError:
+                continue
+        raise RuntimeError(f"no manifest could be published under {self.root}")
 
     def attach(self, paths: Mapping[str, str]) -> dict:
         """Register existing Parquet tables (no copy) as the live state.
@@ -204,49 +245,72 @@ class Warehouse:
                 rows[name], high[name] = got[0], got[1]
             else:
                 rows[name] = df.count()
-        return self.commit({k: [os.fspath(v)] for k, v in paths.items()}, rows, high_water=high)
+        return self.commit(
+            {k: [os.fspath(v)] for k, v in paths.items()}, rows,
+            high_water=high, replaces=dict.fromkeys(paths),
+        )
 
     def high_water(self, name: str, manifest: dict | None = None) -> int | None:
         """The highest id of table ``name`` recorded in the manifest, if known."""
         manifest = manifest or self.manifest()
         return ((manifest or {}).get("high_water") or {}).get(name)
 
-    def replace_table(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as a new version of ``name`` and switch to it."""
+    def replace_table(self, name: str, df: DataFrame, based_on: list[str] | None = None) -> int:
+        """Write ``df`` as a new version of ``name`` and switch to it.
+
+        ``based_on`` names the data folders from which ``df`` was made (by
+        default the live ones); ``TableChanged`` is raised if the table has
+        others by the time of the switch.
+        """
+        if based_on is None:
+            based_on = self.folders(name)
         path = self.new_table_path(name)
         stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
-        self.commit({name: [path]}, {name: stats["rows"]}, high_water={name: stats["max"]})
+        self.commit(
+            {name: [path]}, {name: stats["rows"]},
+            high_water={name: stats["max"]}, replaces={name: based_on},
+        )
         return stats["rows"]
 
+    def folders(self, name: str) -> list[str]:
+        """The data folders of a table in the live state; none if it does not exist."""
+        return list(((self.manifest() or {}).get("tables") or {}).get(name, []))
+
     def append_batch(
-        self, name: str, df: DataFrame, batch_id: str, *, stream: tuple[str, int] | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        batch_id: str,
+        *,
+        stream: tuple[str, int] | None = None,
+        ids_after: int | None = None,
     ) -> int:
         """Add ``df`` to table ``name`` as a new data folder, once per batch.
 
-        The old data is not rewritten.  A batch is identified either by
-        ``batch_id``, kept in the manifest's list of loaded batches, or, for a
-        stream, by ``stream = (name, micro_batch_id)``: micro-batch ids only
-        grow, so the manifest keeps just the last one per stream and its size
-        does not grow with the stream's age.  A batch the live manifest already
-        records adds nothing; a batch whose write was stopped before its
-        manifest was committed is simply written again to a new folder.
+        The old data is not rewritten.  A batch is identified either by its
+        table and ``batch_id``, kept in the manifest's list of loaded batches,
+        or, for a stream, by ``stream = (stream_name, micro_batch_id)``:
+        micro-batch ids only grow, so the manifest keeps just the last one per
+        stream and its size does not grow with the stream's age.  A batch the
+        live manifest already records adds nothing; a batch whose write was
+        stopped before its manifest was committed is simply written again to a
+        new folder.  See ``commit`` for ``ids_after``.
         """
-        current = self.manifest()
-        if self.already_loaded(batch_id, stream, current):
+        batch = None if stream else self.batch_key(name, batch_id)
+        if self.already_loaded(batch, stream, self.manifest()):
             return 0
         path = self.new_table_path(name)
         stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
-        paths = list(current["tables"].get(name, [])) if current else []
-        total = (current["rows"].get(name, 0) if current else 0) + stats["rows"]
-        high = _combine_high(self.high_water(name, current), stats["max"])
-        self.commit(
-            {name: [*paths, path]},
-            {name: total},
-            batches=[] if stream else [batch_id],
-            high_water={name: high},
-            progress={stream[0]: stream[1]} if stream else None,
+        record = self.commit(
+            {name: [path]}, {name: stats["rows"]},
+            high_water={name: stats["max"]}, ids_after=ids_after, batch=batch, stream=stream,
         )
-        return stats["rows"]
+        return stats["rows"] if record else 0
+
+    @staticmethod
+    def batch_key(name: str, batch_id: str) -> str:
+        """How the manifest records a batch of a table."""
+        return f"{name}/{batch_id}"
 
     def compact(self, name: str) -> int:
         """Rewrite table ``name`` from its many data folders into one; same rows.
@@ -254,17 +318,18 @@ class Warehouse:
         Appended batches and stream micro-batches each add a folder; an
         occasional compaction keeps reads from listing thousands of them.
         """
-        return self.replace_table(name, self.table(name))
+        current = self.manifest()
+        return self.replace_table(name, self.table(name, current), current["tables"][name])
 
     @staticmethod
-    def already_loaded(batch_id: str, stream: tuple[str, int] | None, manifest: dict | None) -> bool:
+    def already_loaded(batch: str | None, stream: tuple[str, int] | None, manifest: dict | None) -> bool:
         """Whether the manifest records this batch (by id, or by stream progress)."""
-        if manifest is None:
+        if not manifest:
             return False
         if stream is not None:
             done = (manifest.get("progress") or {}).get(stream[0])
             return done is not None and stream[1] <= done
-        return batch_id in (manifest.get("batches") or [])
+        return batch is not None and batch in (manifest.get("batches") or [])
 
     # -- builds --------------------------------------------------------------
     def build_dir(self, build_id: str) -> str:

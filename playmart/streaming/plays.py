@@ -22,11 +22,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from playmart import schemas
 from playmart.functions.columns import MICROS_PER_DAY, millis_to_timestamp, utc_date
-from playmart.operators.keys import shuffle_partitions, with_dense_ids
+from playmart.operators.keys import shuffle_partitions
+from playmart.plans.incremental import append_with_ids
 from playmart.plans.star import fact_rows, filter_plays
+from playmart.sources.storage import is_folder
 from playmart.sources.warehouse import Warehouse
 
-# Columns of the stream update logs and of the hourly counts.
+# Columns of the stream update logs.
 DAILY_UPDATES = StructType(
     [
         StructField("day_start", TimestampType()),
@@ -39,38 +41,34 @@ DAILY_UPDATES = StructType(
 USER_UPDATES = StructType(
     [*schemas.USERS.fields, StructField("_batch", LongType())]
 )
-HOURLY = StructType(
+HOURLY_UPDATES = StructType(
     [
         StructField("hour_start", TimestampType()),
         StructField("hour_end", TimestampType()),
         StructField("play_count", LongType()),
+        StructField("_batch", LongType()),
     ]
 )
 
-# Ids of stream-built facts: the micro-batch id in the high bits, a dense row
-# number within the batch below, so ids are unique across batches and replays.
-BATCH_ID_SHIFT = 40
-
-
-def read_hourly_plays(spark: SparkSession, output: str) -> DataFrame:
-    """The hours written so far by ``start_hourly_plays_stream``."""
-    return spark.read.schema(HOURLY).parquet(output)
-
 
 def read_log_stream(
     spark: SparkSession, folder, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The activity log as a stream of the Parquet files in ``folder``.
 
-    ``file_glob`` selects files by name (for example ``activity_log*.parquet``);
+    ``folder`` may also be a single file.  ``file_glob`` selects files by name (for example ``activity_log*.parquet``);
     ``files_per_batch`` caps how many new files one micro-batch takes.
     """
+    folder = str(folder).rstrip("/")
+    if not is_folder(spark, folder):
+        # Streams read folders: take this file alone from the one that holds it.
+        folder, file_glob = folder.rsplit("/", 1)
     reader = spark.readStream.schema(schemas.ACTIVITY_LOG).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.load(str(folder))
+    return reader.load(folder)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -121,8 +119,7 @@ def start_songplays_stream(
     facts = fact_rows(log_stream, partitioned_catalog(catalog) if cache_catalog else catalog)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_dense_ids(batch, "songplay_id", start=batch_id << BATCH_ID_SHIFT)
-        wh.append_batch("songplays", rows, f"songplays-stream-{batch_id}", stream=("songplays", batch_id))
+        append_with_ids(wh, batch, f"stream-{batch_id}", stream=(f"songplays:{checkpoint}", batch_id))
 
     query = _writer(facts, checkpoint, "songplays_stream", available_now).foreachBatch(write_batch).start()
     return _run(query) if available_now else query
@@ -144,12 +141,15 @@ def compact_updates(wh: Warehouse, table: str, keys: list[str], value_cols: list
     Recorded batch ids stay in the manifest, so replayed batches are still
     skipped.  Returns the number of rows kept.
     """
-    updates = wh.table(table)
+    current = wh.manifest()
+    updates = wh.table(table, current)
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols, "_batch"), F.col("_batch")).alias("_v")
     )
     return wh.replace_table(
-        table, latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*value_cols, "_batch"]])
+        table,
+        latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*value_cols, "_batch"]]),
+        current["tables"][table],
     )
 
 
@@ -160,10 +160,11 @@ def _append_updates(
     keys: list[str],
     value_cols: list[str],
     compact_every: int | None,
+    checkpoint: str,
 ):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        wh.append_batch(table, rows, f"{prefix}-{batch_id}", stream=(table, batch_id))
+        wh.append_batch(table, rows, f"{prefix}-{batch_id}", stream=(f"{table}:{checkpoint}", batch_id))
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_updates(wh, table, keys, value_cols)
 
@@ -207,7 +208,7 @@ def start_daily_play_counts_stream(
     writer = _writer(counts, checkpoint, "daily_play_counts", available_now).outputMode("update")
     sink = _append_updates(
         wh, "daily_play_count_updates", "daily", ["day_start", "song", "artist"], ["play_count"],
-        compact_every,
+        compact_every, checkpoint,
     )
     query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
@@ -249,7 +250,7 @@ def start_user_levels_stream(
     writer = _writer(updates, checkpoint, "user_levels", available_now).outputMode("update")
     sink = _append_updates(
         wh, "user_level_updates", "users", ["user_id"], ["first_name", "last_name", "gender", "level"],
-        compact_every,
+        compact_every, checkpoint,
     )
     query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
@@ -267,18 +268,20 @@ def user_levels(wh: Warehouse) -> DataFrame:
 
 def start_hourly_plays_stream(
     log_stream: DataFrame,
-    output: str,
+    wh: Warehouse,
     checkpoint: str,
     *,
     lateness: str = "1 hour",
     available_now: bool = True,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
-    """Plays per UTC hour, written once each hour is final; later events are dropped.
+    """Keep plays per UTC hour current; events later than the watermark are dropped.
 
-    A tumbling one-hour window with a watermark of ``lateness``: an hour is
-    emitted (append mode) when the watermark passes its end, and events older
-    than the watermark are discarded.  Output goes to Spark's Parquet file
-    sink, whose commit log makes each hour appear exactly once.
+    A tumbling one-hour window with a watermark of ``lateness``: events older
+    than the watermark are discarded and the state of finished hours goes.
+    Every micro-batch emits the new totals of the hours it touched, the newest
+    included, to the update log ``hourly_play_updates``, which ``hourly_plays``
+    resolves.
     """
     plays = filter_plays(log_stream).select(millis_to_timestamp("ts").alias("start_time"))
     hourly = (
@@ -291,6 +294,16 @@ def start_hourly_plays_stream(
             "play_count",
         )
     )
-    writer = _writer(hourly, checkpoint, "hourly_plays", available_now).outputMode("append")
-    query = writer.format("parquet").option("path", output).start()
+    writer = _writer(hourly, checkpoint, "hourly_plays", available_now).outputMode("update")
+    sink = _append_updates(
+        wh, "hourly_play_updates", "hourly", ["hour_start", "hour_end"], ["play_count"],
+        compact_every, checkpoint,
+    )
+    query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
+
+
+def hourly_plays(wh: Warehouse) -> DataFrame:
+    """The current plays per hour kept by the stream."""
+    updates = wh.table_or_empty("hourly_play_updates", HOURLY_UPDATES)
+    return latest_rows(updates, ["hour_start", "hour_end"], ["play_count"])

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from playmart import jobs
 from playmart.plans import dashboards, quality
 from playmart.sources.warehouse import register_views
@@ -34,7 +37,9 @@ def test_chart_report_writes_tables_and_images(spark):
     assert charts == set(dashboards.CHARTS)
     for name in dashboards.CHARTS:
         svg = open(os.path.join(out, f"{name}.svg"), encoding="utf-8").read()
-        assert svg.startswith("<svg") and svg.count("<rect") <= dashboards.CHART_ROWS
+        assert svg.startswith("<svg")
+        drawn = sum(int(v) for v in re.findall(r">(\d+)</text>", svg))
+        assert drawn == result.where(F.col("chart") == name).agg(F.sum("play_count")).first()[0]
     days = result.where("chart = 'daily_plays'").count()
     assert days == jobs.plays_per_day_raw(spark, d).count()
 
@@ -54,7 +59,7 @@ def test_triage_splits_the_log_without_loss(spark):
 def test_leaderboard_report_holds_each_board(spark):
     d = data_dir("sf0.001")
     tables = jobs.loaded_warehouse(spark, d)
-    report = dashboards.leaderboard_report(tables, tempfile.mkdtemp() + "/boards", show_rows=2)
+    report = dashboards.leaderboard_report(tables, tempfile.mkdtemp() + "/boards")
     per_day = [
         (r.title, r.artist_name, r.plays)
         for r in report.where("board = 'top_track_per_day'").collect()

@@ -7,17 +7,17 @@ import tempfile
 
 from playmart.__main__ import main
 from playmart.sources.warehouse import Warehouse
-from tests import golden
+from tests import sample
 from tests.conftest import data_dir
 
 
 def test_build_then_leaderboards_and_charts(spark, capsys):
     folder = tempfile.mkdtemp()
-    songs = golden.write_json_lines(folder, "songs", golden.song_records())
-    logs = golden.write_json_lines(folder, "logs", golden.event_records())
+    songs = sample.write_json_lines(folder, "songs", sample.song_records())
+    logs = sample.write_json_lines(folder, "logs", sample.event_records())
     root = f"{folder}/warehouse"
     assert main(["build", "--song-data", songs, "--log-data", logs, "--output", root, "--format", "json"]) == 0
-    assert Warehouse(spark, root).row_counts()["songplays"] == 11
+    assert Warehouse(spark, root).row_counts()["songplays"] == 6
     assert main(["leaderboards", "--warehouse", root, "--output", f"{folder}/boards"]) == 0
     assert "=== top_track_per_month ===" in capsys.readouterr().out
     assert main(["charts", "--warehouse", root, "--output", f"{folder}/charts"]) == 0

@@ -13,7 +13,7 @@ from playmart import schemas
 from playmart.plans import build, leaderboards, reports, star, wide
 from playmart.plans.quality import check_not_null
 from playmart.sources.feeds import read_activity_log, read_song_catalog
-from tests import golden
+from tests import sample
 
 
 def _log(spark, events):
@@ -156,8 +156,8 @@ def test_malformed_json_line_becomes_a_null_row(spark):
 
 def test_empty_feeds_give_five_empty_tables(spark):
     root = tempfile.mkdtemp()
-    songs = golden.write_json_lines(root, "songs", [])
-    logs = golden.write_json_lines(root, "logs", [])
+    songs = sample.write_json_lines(root, "songs", [])
+    logs = sample.write_json_lines(root, "logs", [])
     pathlib.Path(songs, "empty.json").write_text("")
     pathlib.Path(logs, "empty.json").write_text("")
     counts = build.build_warehouse(spark, songs, logs, f"{root}/wh", fmt="json")
@@ -166,10 +166,10 @@ def test_empty_feeds_give_five_empty_tables(spark):
 
 def test_path_forms_read_the_same_rows(spark):
     folder = tempfile.mkdtemp()
-    songs = golden.write_json_lines(folder, "songs", golden.song_records())
+    songs = sample.write_json_lines(folder, "songs", sample.song_records())
     forms = [songs, pathlib.Path(songs), pathlib.Path(songs).as_uri()]
     got = [sorted(tuple(r) for r in read_song_catalog(spark, p, "json").collect()) for p in forms]
-    assert got[0] == got[1] == got[2] and len(got[0]) == 4
+    assert got[0] == got[1] == got[2] and len(got[0]) == 5
 
 
 def test_weekdays_from_start_time_monday_first(spark):

@@ -5,13 +5,10 @@ from __future__ import annotations
 import collections
 import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playmart.operators.dedup import dedup_by_key
-from playmart.operators.heavy_hitters import approx_top_k
-from playmart.operators.keys import with_dense_ids, with_rank
+from playmart.operators.keys import ID_BUCKETS, with_rank, with_stable_ids
 from playmart.operators.ranking import top_per_group
 
 
@@ -30,14 +27,17 @@ def _numbered(df):
     return collections.Counter((r.a, r.b, r.id) for r in df.collect())
 
 
-def test_dense_ids_are_unique_dense_and_stable(spark):
+def test_ids_depend_on_rows_only(spark):
     rows = [(i % 7, f"v{i % 5}") for i in range(200)] + [(1, "copy")] * 50
     df = spark.createDataFrame(rows, "a int, b string")
-    first = with_dense_ids(df, "id", start=100, buckets=4)
-    ids = sorted(r.id for r in first.collect())
-    assert ids == list(range(101, 101 + len(rows)))
-    again = with_dense_ids(df.repartition(5).orderBy(F.rand(3)), "id", start=100, buckets=4)
-    assert _numbered(first) == _numbered(again)
+    first = with_stable_ids(df, "id", start=100)
+    ids = [r.id for r in first.collect()]
+    assert len(set(ids)) == len(rows) and min(ids) > 100
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    again = _numbered(with_stable_ids(df.repartition(5).orderBy(F.rand(3)), "id", start=100))
+    spark.conf.set("spark.sql.shuffle.partitions", setting)
+    assert _numbered(first) == again
 
 
 def test_top_per_group_matches_sorting(spark):
@@ -48,24 +48,13 @@ def test_top_per_group_matches_sorting(spark):
     assert got == want
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=400), st.integers(0, 3))
-def test_approx_top_k_equals_exact_top_k_when_heavy_values_exist(spark, values, skew):
-    data = [f"t{v}" for v in values] + ["hot"] * (skew * len(values))
-    df = spark.createDataFrame([(v,) for v in data], "track string").repartition(3)
-    got = [tuple(r) for r in approx_top_k(df, "track", 5, error=0.01, out="n").collect()]
-    counts = collections.Counter(data)
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-    assert got == want
-
-
-def test_dense_ids_with_one_row_copied_a_third_of_the_time(spark):
+def test_copies_of_a_hot_row_go_to_several_buckets(spark):
     base = spark.range(20_000).select((F.col("id") % 997).alias("a"), F.col("id").cast("string").alias("b"))
-    hot = spark.range(10_000).select(F.lit(1).cast("bigint").alias("a"), F.lit("hot").alias("b"))
-    df = base.unionByName(hot).repartition(7)
-    ids = with_dense_ids(df, "id", buckets=8)
-    got = ids.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first()
-    assert tuple(got) == (30_000, 30_000, 1, 30_000)
+    hot = spark.range(40_000).select(F.lit(1).cast("bigint").alias("a"), F.lit("hot").alias("b"))
+    ids = with_stable_ids(base.unionByName(hot).repartition(7), "id")
+    assert tuple(ids.agg(F.count("*"), F.countDistinct("id")).first()) == (60_000, 60_000)
+    buckets = ids.where("b = 'hot'").select(((F.col("id") - 1) % ID_BUCKETS).alias("b")).distinct()
+    assert buckets.count() == 3
     plan = ids._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan  # copies collapse before the shuffle
 

@@ -14,15 +14,20 @@ from playmart import schemas
 from playmart.plans import build, incremental
 from playmart.plans.star import star_tables
 from playmart.sources.feeds import read_activity_log, read_song_catalog
-from playmart.sources.warehouse import Warehouse, create_warehouse_tables, schema_mismatches
-from tests import golden
+from playmart.sources.warehouse import (
+    TableChanged,
+    Warehouse,
+    create_warehouse_tables,
+    schema_mismatches,
+)
+from tests import sample
 
 
 @pytest.fixture(scope="module")
 def feeds():
     folder = tempfile.mkdtemp(prefix="storage-")
-    songs = golden.write_json_lines(folder, "songs", golden.song_records())
-    logs = golden.write_json_lines(folder, "logs", golden.event_records())
+    songs = sample.write_json_lines(folder, "songs", sample.song_records())
+    logs = sample.write_json_lines(folder, "logs", sample.event_records())
     return songs, logs
 
 
@@ -78,13 +83,45 @@ def test_loading_a_batch_twice_adds_nothing(spark, feeds):
     root = tempfile.mkdtemp()
     build.build_warehouse(spark, songs, logs, root, fmt="json")
     wh = Warehouse(spark, root)
-    assert wh.high_water("songplays") == 11
+    first = wh.high_water("songplays")
     catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
-    assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 11
-    assert wh.high_water("songplays") == 22
+    assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 6
     assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 0
     ids = [r.songplay_id for r in wh.table("songplays").collect()]
-    assert sorted(ids) == list(range(1, 23))
+    assert len(ids) == len(set(ids)) == 12 and sum(i > first for i in ids) == 6
+    # The same batch name means another batch for another table.
+    assert incremental.apply_time_batch(wh, log.withColumn("ts", log["ts"] + 1), "batch-1") == 5
+
+
+def test_a_writer_that_comes_in_between_loses_nothing(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    row = spark.createDataFrame([("1", "A", "B", "F", "free")], schemas.USERS)
+    wh.append_batch("users", row, "start")
+
+    class Slow(Warehouse):
+        """Another writer finishes while this one writes its data."""
+
+        def new_table_path(self, name):
+            wh.append_batch("users", row, "other")
+            return super().new_table_path(name)
+
+    slow = Slow(spark, wh.root)
+    assert slow.append_batch("users", row, "slow") == 1
+    assert wh.table("users").count() == 3 and wh.row_counts()["users"] == 3
+    wh.append_batch("users", row, "later")
+    with pytest.raises(TableChanged):
+        wh.replace_table("users", row, based_on=["an older state"])
+    assert wh.table("users").count() == 4
+
+
+def test_refresh_keeps_tables_it_does_not_build(spark, feeds):
+    songs, logs = feeds
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    wh.append_batch("extra", spark.range(3), "b", stream=("extra:one", 4))
+    build.build_warehouse(spark, songs, logs, wh.root, fmt="json")
+    assert wh.table("extra").count() == 3
+    assert wh.append_batch("extra", spark.range(3), "b", stream=("extra:one", 4)) == 0
+    assert wh.append_batch("extra", spark.range(3), "b", stream=("extra:two", 0)) == 3
 
 
 def test_upserts_replace_keys_null_safely(spark):
@@ -125,7 +162,7 @@ def test_schema_check_names_type_differences(spark):
 
 def test_fingerprint_follows_file_contents(spark):
     folder = tempfile.mkdtemp()
-    songs = golden.write_json_lines(folder, "songs", golden.song_records())
+    songs = sample.write_json_lines(folder, "songs", sample.song_records())
     before = build.input_fingerprint(spark, songs)
     assert build.input_fingerprint(spark, songs) == before
     with open(os.path.join(songs, "part1.json"), "a") as fh:

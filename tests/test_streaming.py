@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from playmart import schemas
+from playmart import jobs, schemas
 from playmart.plans import star
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import plays as streams
@@ -84,7 +84,7 @@ def test_stream_facts_equal_batch_facts_with_unique_ids(spark, folder):
     _run_in_two_parts(spark, folder, lambda ck: streams.start_songplays_stream(
         streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), catalog, wh, ck))
     manifest = wh.manifest()
-    assert manifest["progress"]["songplays"] == 2 and not manifest["batches"]
+    assert list(manifest["progress"].values()) == [2] and not manifest["batches"]
     assert len(manifest["tables"]["songplays"]) == 3
     wh.compact("songplays")
     assert len(wh.manifest()["tables"]["songplays"]) == 1
@@ -115,10 +115,23 @@ def test_user_levels_ignore_older_late_rows(spark, folder):
 
 
 def test_hourly_counts_drop_events_behind_the_watermark(spark, folder):
-    out = tempfile.mkdtemp()
+    wh = Warehouse(spark, tempfile.mkdtemp())
     _run_in_two_parts(spark, folder, lambda ck: streams.start_hourly_plays_stream(
-        streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), out + "/t", ck))
-    rows = {r.hour_start.isoformat(): r.play_count for r in spark.read.parquet(out + "/t").collect()}
-    # day 95 arrived after the watermark passed it, so it never counts
-    assert not any(k.startswith("1970-04-06") for k in rows)
-    assert sum(rows.values()) >= 2
+        streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), wh, ck))
+    rows = {r.hour_start.date().isoformat(): r.play_count for r in streams.hourly_plays(wh).collect()}
+    # Day 95 arrived after the watermark had passed it; the newest day counts.
+    assert "1970-04-06" not in rows and rows["1970-05-01"] == 1
+
+
+STREAMS = ["stream_songplays", "stream_daily_play_counts", "stream_user_levels", "stream_hourly_plays_watermarked"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_a_table_in_one_file_or_many(spark, small_dir, name):
+    many = tempfile.mkdtemp(prefix="parts-")
+    for table in ("activity_log", "song_catalog"):
+        path = f"{small_dir}/{table}.parquet"
+        spark.read.parquet(path).coalesce(1).write.parquet(f"{many}/{table}.parquet")
+    one, parts = (getattr(jobs, name)(spark, d).drop("songplay_id") for d in (small_dir, many))
+    assert one.count() == parts.count() > 0
+    assert one.exceptAll(parts).isEmpty()
