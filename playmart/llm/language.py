@@ -82,8 +82,13 @@ def identify(pages: DataFrame, languages: list[str], slots: np.ndarray) -> DataF
     ``text_lang`` is what the text alone suggests and ``declared`` the language
     code of the html element.  A page without text is judged by the other
     evidence; a null page or address is an empty one.  Ties go to the first
-    language in alphabetical order.
+    language in alphabetical order; without languages all results are null.
     """
+    if not languages:
+        return pages.selectExpr(
+            "page_id", "url", "cast(null as string) lang", "cast(null as double) probability",
+            "cast(null as string) text_lang", "cast(null as string) declared", "cast(null as string) host",
+        )
     every = range(len(languages))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1))
     declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)

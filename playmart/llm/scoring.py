@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from playmart.llm.lookup import (
     ASKED,
@@ -39,7 +38,10 @@ BUCKETS = 48
 # Steps per doubling when probabilities are grouped for learning the weights.
 FINE = 4
 GROUPS = "bucket bigint, pair_step bigint, word_step bigint, n bigint, pair double, word double"
-GROUPED = to_arrow_schema(T.StructType.fromDDL(GROUPS))
+GROUPED = pa.schema(
+    [(c, pa.int64()) for c in ("bucket", "pair_step", "word_step", "n")]
+    + [(c, pa.float64()) for c in ("pair", "word")]
+)
 SCORED = "score double, base_score double, n_tokens bigint, n_known bigint, train_tokens bigint"
 
 

@@ -133,7 +133,8 @@ def train(
     At most ``rows_per_class`` labelled rows of each class are used, those
     lowest in a hash order of their ids; the classes' shares among all labels
     set the bias.  Rows with a null label are left out.  Without examples of
-    both classes every text gets the share of toxic labels as its score.
+    both classes every text gets the smoothed share of toxic labels as its score,
+    0.25 if there are none.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     count = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
@@ -148,7 +149,7 @@ def train(
     have = [min(count.get(c, 0), rows_per_class) for c in (0, 1)]
     column = np.full(1 << TABLE_BITS, -1, np.int16)
     if not (toxic.any() and other.any()):
-        share = (count.get(1, 0) + 0.5) / (sum(count.values()) + 1)
+        share = (count.get(1, 0) + 0.5) / (sum(count.values()) + 2)
         return Model(column, np.zeros(0, np.float32), float(np.log(share / (1 - share))))
     rate = [(c + 1) / (n + 2) for c, n in ((other, have[0]), (toxic, have[1]))]
     ratio = np.log(rate[1] / rate[0])
