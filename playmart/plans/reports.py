@@ -366,38 +366,48 @@ def genre_trends(songplays: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def upgrade_funnel(log: DataFrame) -> DataFrame:
-    """Per ISO week, users who opened the Upgrade page and what they did afterwards.
-
-    For each (iso_year, week) of an ``Upgrade`` page event: ``visitors`` is
-    the number of distinct users with such an event that week; ``submitted``
-    how many of them have a ``Submit Upgrade`` event after their first visit
-    of that week; ``played_paid`` how many have a play at level ``paid`` after
-    it.  Pages and levels compare exactly as stored; events without a user
-    or time are left out.  Every step is an aggregate per user or per
-    (user, week), so no ordering window over a user's events is needed.
+    """Per ISO week, free users who opened the Upgrade page and what came of it.
+
+    For each (iso_year, week) of an ``Upgrade`` page event at level ``free``:
+    ``visitors`` is the number of distinct users with such an event that week;
+    ``submitted`` how many of them have a ``Submit Upgrade`` event that follows;
+    ``played_paid`` how many have a play at level ``paid`` that does.  An event
+    is credited to the week of the user's latest visit before it, so one upgrade
+    counts once.  Pages and levels compare exactly as stored; events without a
+    user or time are left out.
+
+    What follows a visit is reduced to the first and last event per user and
+    week before it meets the visits: no visit week lies between the two but
+    their own.
     """
     events = log.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     start = millis_to_timestamp("ts")
+    week = (iso_week_year(start).alias("iso_year"), F.weekofyear(utc_date(start)).alias("week"))
     visits = (
-        events.where(F.col("page") == F.lit("Upgrade"))
-        .groupBy(
-            "userId",
-            iso_week_year(start).alias("iso_year"),
-            F.weekofyear(utc_date(start)).alias("week"),
-        )
-        .agg(F.min("ts").alias("_first_visit"))
-    )
-    later = events.groupBy("userId").agg(
-        F.max(F.when(F.col("page") == F.lit("Submit Upgrade"), F.col("ts"))).alias("_last_submit"),
-        F.max(
-            F.when((F.col("page") == F.lit("NextSong")) & (F.col("level") == F.lit("paid")), F.col("ts"))
-        ).alias("_last_paid_play"),
-    )
-    joined = visits.join(later, "userId", "left")
-    return joined.groupBy("iso_year", "week").agg(
+        events.where((F.col("page") == F.lit("Upgrade")) & (F.col("level") == F.lit("free")))
+        .groupBy("userId", *week)
+        .agg(F.min("ts").alias("_visit"))
+    )
+    submit = F.col("page") == F.lit("Submit Upgrade")
+    paid_play = (F.col("page") == F.lit("NextSong")) & (F.col("level") == F.lit("paid"))
+    outcomes = (
+        events.where(submit | paid_play)
+        .groupBy("userId", submit.alias("_submit"), *week)
+        .agg(F.array(F.min("ts"), F.max("ts")).alias("_times"))
+        .select("userId", "_submit", F.explode("_times").alias("_time"))
+    )
+    credited = (
+        outcomes.join(visits, "userId")
+        .where(F.col("_visit") < F.col("_time"))
+        .groupBy("userId", "_submit", "_time")
+        .agg(F.max("_visit").alias("_visit"))
+        .groupBy("userId", "_visit")
+        .agg(F.bool_or("_submit").alias("_submitted"), F.bool_or(~F.col("_submit")).alias("_played"))
+    )
+    return visits.join(credited, ["userId", "_visit"], "left").groupBy("iso_year", "week").agg(
         F.count(F.lit(1)).alias("visitors"),
-        F.count_if(F.col("_last_submit") > F.col("_first_visit")).alias("submitted"),
-        F.count_if(F.col("_last_paid_play") > F.col("_first_visit")).alias("played_paid"),
+        F.count_if("_submitted").alias("submitted"),
+        F.count_if("_played").alias("played_paid"),
     )
 
 

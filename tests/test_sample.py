@@ -112,3 +112,14 @@ def test_audits_count_damaged_rows(tables):
     assert sum(r.violations for r in quality.check_primary_keys(damaged).collect()) >= 1
     no_songs = dict(tables, songs=tables["songs"].where("song_id <> 'C4'"))
     assert quality.orphan_songplays(no_songs["songplays"], no_songs["songs"]).first()[0] == 2
+
+
+def test_an_upgrade_counts_for_the_latest_visit_only(spark):
+    day = 86_400_000
+    # Made-up events: user 1 visits in two weeks and upgrades after the second; user 2 is paid already.
+    events = [
+        ("1", 4 * day, "Upgrade", "free"), ("1", 11 * day, "Upgrade", "free"), ("1", 12 * day, "Submit Upgrade", "free"),
+        ("1", 13 * day, "NextSong", "paid"), ("2", 11 * day, "Upgrade", "paid"), ("2", 12 * day, "NextSong", "paid"),
+    ]
+    funnel = reports.upgrade_funnel(spark.createDataFrame(events, "userId string, ts bigint, page string, level string"))
+    assert sorted(rows(funnel)) == [(1970, 2, 1, 0, 0), (1970, 3, 1, 1, 1)]
