@@ -1,50 +1,50 @@
 """Song recommendations learned from the play facts.
 
-Feedback is the number of plays of a song by a user.  Two recommenders are
-fitted and the better one, judged on held-out plays, serves the result:
-
-* implicit-feedback ALS (Spark MLlib; Hu, Koren and Volinsky, ICDM 2008) on
-  the user-song play counts, with string ids mapped to dense integers by
-  ``with_stable_ids`` (no driver-side index);
-* popularity: the most played songs, the same for everyone.
-
-Selection withholds each user's latest play, fits both on the rest and keeps
-the one whose ten recommendations contain more of the withheld songs (among
-users for whom the withheld song is new).  Where listening is mostly driven
-by global popularity, ALS cannot beat popularity, and the selection keeps it;
-where users have tastes of their own, ALS wins.
-
-Only songs a user never played are recommended, always exactly the best ten
-unplayed by the chosen score.  A user needs ``10 + songs played`` candidates
-to be sure of ten unplayed ones.  For ALS everyone is asked for ``10 + p``
-candidates, ``p`` a high quantile of songs played per user, and the few users
-above it are asked again, as a subset, for ``10 + their maximum``.  For
-popularity each user is paired with ranks ``1 .. 10 + songs played`` (rows
-linear in the feedback) and joined to the ranked songs on the rank.
+Feedback is the number of plays of a song by a user.  Users with similar
+listening form taste groups: implicit-feedback ALS (Spark MLlib; Hu, Koren and
+Volinsky, ICDM 2008) describes each user by a few numbers, and k-means groups
+those.  A user is offered the songs that their group plays most, then the songs
+that everyone plays most.
+
+Groups help only where users have tastes of their own.  Selection therefore
+withholds each user's latest play, recommends from the rest with and without
+groups, and uses groups if their ten recommendations contain more of the withheld
+songs (among users for whom the withheld song is new) than chance explains.
+
+Only songs a user never played are recommended, always exactly the best ten by
+score.  The first ``10 + songs played`` places of a ranking are sure to hold ten
+unplayed songs, so each user is paired with that many places of the group's
+ranking and of the common one.  The pairs grow with the plays; users and songs
+are never multiplied.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import with_stable_ids, with_rank
+from playmart.operators.keys import with_rank, with_stable_ids
 from playmart.sources.storage import shared_dir
 
 TOP_N = 10
+# The ranking of songs over all users, beside those of the taste groups 0, 1, ...
+EVERYONE = -1
 
 
 @dataclass(frozen=True)
-class AlsSettings:
+class TasteSettings:
+    groups: int = 16
     rank: int = 32
     reg_param: float = 0.05
     alpha: float = 20.0
     max_iter: int = 12
     seed: int = 7
-    candidate_quantile: float = 0.99
 
 
 def play_feedback(songplays: DataFrame) -> DataFrame:
@@ -61,20 +61,14 @@ def _index(values: DataFrame, col: str) -> DataFrame:
     return indexed.select(col, F.col(f"{col}_idx").cast("int").alias(f"{col}_idx"))
 
 
-@dataclass
-class FittedModel:
-    model: ALSModel
-    users: DataFrame
-    songs: DataFrame
-    feedback: DataFrame
+def taste_groups(feedback: DataFrame, settings: TasteSettings = TasteSettings()) -> DataFrame:
+    """(user_id, taste): users grouped by similar listening.
 
-
-def fit(feedback: DataFrame, settings: AlsSettings = AlsSettings()) -> FittedModel:
-    """Fit implicit ALS on (user_id, song_id, plays)."""
-    spark = feedback.sparkSession
-    shared_dir(spark)  # ALS cuts its lineage with checkpoints in the shared folder
+    The result is checkpointed, so work repeated after a lost executor cannot
+    move a user to another group halfway.
+    """
+    shared_dir(feedback.sparkSession)  # checkpoints go to the shared folder
     users, songs = _index(feedback, "user_id"), _index(feedback, "song_id")
-    ratings = feedback.join(users, "user_id").join(songs, "song_id")
     als = ALS(
         userCol="user_id_idx",
         itemCol="song_id_idx",
@@ -85,98 +79,80 @@ def fit(feedback: DataFrame, settings: AlsSettings = AlsSettings()) -> FittedMod
         alpha=settings.alpha,
         maxIter=settings.max_iter,
         seed=settings.seed,
-        nonnegative=False,
-        coldStartStrategy="drop",
         checkpointInterval=5,
     )
-    return FittedModel(als.fit(ratings), users, songs, feedback)
-
+    model = als.fit(feedback.join(users, "user_id").join(songs, "song_id"))
+    factors = model.userFactors.select("id", array_to_vector("features").alias("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(factors).select("id", "features")
+    grouped = KMeans(k=settings.groups, seed=settings.seed, predictionCol="taste").fit(directions).transform(directions)
+    return grouped.join(users, grouped["id"] == users["user_id_idx"]).select("user_id", "taste").checkpoint()
 
-def _explode_recs(recs: DataFrame) -> DataFrame:
-    return recs.select(
-        "user_id_idx", F.explode("recommendations").alias("r")
-    ).select("user_id_idx", F.col("r.song_id_idx").alias("song_id_idx"), F.col("r.rating").alias("score"))
 
+def ranked_songs(feedback: DataFrame, tastes: DataFrame | None) -> DataFrame:
+    """(taste, place, song_id, score): the songs of each taste group, and of everyone, best first.
 
-def recommend_unplayed(fitted: FittedModel, top_n: int = TOP_N, quantile: float = 0.99) -> DataFrame:
-    """(user_id, rank, song_id, score): each user's best ``top_n`` songs not yet played."""
-    played = fitted.feedback.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_played"))
-    stats = played.agg(
-        F.percentile_approx("n_played", quantile).alias("q"), F.max("n_played").alias("top")
-    ).first()
-    if stats is None or stats.q is None:
-        return fitted.feedback.sparkSession.createDataFrame(
-            [], "user_id string, rank int, song_id string, score double"
+    The score is the number of plays in the group; plays by everyone add less
+    than one to it and so decide between equals.  Remaining ties go to the
+    lower song_id.
+    """
+    of_all = feedback.groupBy("song_id").agg(F.sum("plays").alias("_all"))
+    total = feedback.agg(F.sum("plays")).first()[0] or 0
+    part = F.col("_all") / F.lit(total + 1.0)
+    scored = of_all.select(F.lit(EVERYONE).alias("taste"), "song_id", part.alias("score"))
+    if tastes is not None:
+        of_group = (
+            feedback.join(tastes, "user_id").groupBy("taste", "song_id").agg(F.sum("plays").alias("_group"))
         )
-    n_songs = fitted.songs.count()
-    common = min(top_n + int(stats.q), n_songs)
-    candidates = _explode_recs(fitted.model.recommendForAllUsers(common))
-    if stats.top > stats.q:
-        heavy = played.where(F.col("n_played") > F.lit(int(stats.q))).join(fitted.users, "user_id")
-        extra = min(top_n + int(stats.top), n_songs)
-        more = _explode_recs(fitted.model.recommendForUserSubset(heavy.select("user_id_idx"), extra))
-        light = played.where(F.col("n_played") <= F.lit(int(stats.q))).join(fitted.users, "user_id")
-        light_ids = light.select("user_id_idx")
-        candidates = candidates.join(light_ids, "user_id_idx", "left_semi").unionByName(more)
-    named = candidates.join(fitted.users, "user_id_idx").join(fitted.songs, "song_id_idx")
-    unplayed = named.join(fitted.feedback.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id"))
-    ranked = unplayed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
-    return ranked.select("user_id", F.col("rank").cast("int"), "song_id", F.col("score").cast("double"))
+        scored = scored.unionByName(
+            of_group.join(of_all, "song_id").select("taste", "song_id", (F.col("_group") + part).alias("score"))
+        )
+    placed = with_rank(scored, [F.col("taste"), F.col("score").desc(), F.col("song_id")], "_at")
+    # One row for each group.
+    first = placed.groupBy("taste").agg(F.min("_at").alias("_first"))
+    return placed.join(F.broadcast(first), "taste").select(
+        "taste", (F.col("_at") - F.col("_first") + 1).alias("place"), "song_id", "score"
+    )
 
 
-def popularity_recommendations(feedback: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """(user_id, rank, song_id, score): the most played songs each user has not played.
+def recommend_unplayed(feedback: DataFrame, tastes: DataFrame | None = None, top_n: int = TOP_N) -> DataFrame:
+    """(user_id, rank, song_id, score): each user's best ``top_n`` songs not yet played.
 
-    Songs are ranked by total plays (ties to the lower song_id) with
-    ``with_rank``, which never puts all songs in one task.  Each user is paired
-    with ranks 1 .. ``top_n + songs played`` and joined to the ranked songs on
-    the rank; the join is left to Spark, with adaptive execution splitting the
-    low ranks that every user shares.
+    Without ``tastes`` these are the songs that everyone plays most.
     """
-    played = feedback.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_played"))
-    top = played.agg(F.max("n_played")).first()[0]
-    if top is None:
-        return feedback.sparkSession.createDataFrame(
-            [], "user_id string, rank int, song_id string, score double"
-        )
-    popularity = feedback.groupBy("song_id").agg(F.sum("plays").alias("pop"))
-    ranked = with_rank(popularity, [F.col("pop").desc(), F.col("song_id")], "pop_rank").where(
-        F.col("pop_rank") <= F.lit(top_n + int(top))
-    )
-    slots = played.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(1), F.col("n_played").cast("int") + F.lit(top_n))).alias("pop_rank"),
-    )
-    paired = slots.join(ranked, "pop_rank").join(
-        feedback.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"
-    )
-    order = Window.partitionBy("user_id").orderBy("pop_rank")
-    best = paired.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
-    return best.select(
-        "user_id", F.col("rank").cast("int"), "song_id", F.col("pop").cast("double").alias("score")
-    )
-
+    ranked = ranked_songs(feedback, tastes)
+    readers = feedback.groupBy("user_id").agg((F.count(F.lit(1)) + F.lit(top_n)).alias("_places"))
+    common = F.lit(EVERYONE)
+    if tastes is None:
+        readers = readers.withColumn("taste", common)
+    else:
+        readers = readers.join(tastes, "user_id").withColumn("taste", F.explode(F.array("taste", common)))
+    slots = readers.select("user_id", "taste", F.explode(F.sequence(F.lit(1).cast("bigint"), "_places")).alias("place"))
+    # A song in both rankings counts with its score in the group, the higher one.
+    offered = slots.join(ranked, ["taste", "place"]).groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
+    unplayed = offered.join(feedback.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id"))
+    best = unplayed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+    return best.select("user_id", "rank", "song_id", "score")
 
-def recommend_with(model: str, feedback: DataFrame, top_n: int, settings: AlsSettings) -> DataFrame:
-    """Recommendations of ``model`` ('als' or 'popularity') fitted on ``feedback``."""
-    if model == "als":
-        return recommend_unplayed(fit(feedback, settings), top_n, settings.candidate_quantile)
-    return popularity_recommendations(feedback, top_n)
 
+def choose_tastes(
+    songplays: DataFrame, feedback: DataFrame, settings: TasteSettings = TasteSettings()
+) -> DataFrame | None:
+    """Taste groups for ``feedback`` if they find clearly more withheld plays of ``songplays``, else None.
 
-def choose_model(songplays: DataFrame, settings: AlsSettings = AlsSettings()) -> tuple[str, dict]:
-    """The recommender with the higher held-out hit rate (popularity on a tie)."""
-    scores = evaluate(songplays, settings)
-    return ("als" if scores["als"] > scores["popularity"] else "popularity"), scores
+    Clearly means by more than two standard deviations of the difference.
+    """
+    hits = evaluate(songplays, settings)
+    gain, spread = hits["tastes"] - hits["popularity"], (hits["tastes"] + hits["popularity"]) ** 0.5
+    return taste_groups(feedback, settings) if gain > 2 * spread else None
 
 
 def recommend_tracks(
-    songplays: DataFrame, top_n: int = TOP_N, settings: AlsSettings = AlsSettings()
+    songplays: DataFrame, top_n: int = TOP_N, settings: TasteSettings = TasteSettings()
 ) -> DataFrame:
-    """Ten unplayed songs per user from the recommender that wins on held-out plays."""
-    model, _ = choose_model(songplays, settings)
-    return recommend_with(model, play_feedback(songplays), top_n, settings)
+    """Ten unplayed songs per user, by taste groups or popularity, whichever wins on withheld plays."""
+    feedback = play_feedback(songplays)
+    return recommend_unplayed(feedback, choose_tastes(songplays, feedback, settings), top_n)
 
 
 # -- held-out quality -------------------------------------------------------------
@@ -210,12 +186,16 @@ def _new_to_user(held: DataFrame, train_feedback: DataFrame) -> DataFrame:
     return new.join(known, "user_id", "left_semi")
 
 
+def count_hits(recs: DataFrame, held: DataFrame, train_feedback: DataFrame) -> int:
+    """Users whose withheld song is new to them and in their ten."""
+    judged = _new_to_user(held, train_feedback)
+    return judged.join(recs.select("user_id", "song_id"), ["user_id", "song_id"], "left_semi").count()
+
+
 def hit_rate(recs: DataFrame, held: DataFrame, train_feedback: DataFrame) -> float:
     """Share of users, among those whose withheld song is new to them, who got it in their ten."""
-    judged = _new_to_user(held, train_feedback)
-    hits = judged.join(recs.select("user_id", "song_id"), ["user_id", "song_id"], "left_semi")
-    total = judged.count()
-    return hits.count() / total if total else 0.0
+    total = _new_to_user(held, train_feedback).count()
+    return count_hits(recs, held, train_feedback) / total if total else 0.0
 
 
 def popularity_hit_rate(held: DataFrame, train_feedback: DataFrame, top_n: int = TOP_N) -> float:
@@ -246,11 +226,11 @@ def popularity_hit_rate(held: DataFrame, train_feedback: DataFrame, top_n: int =
     return hits / total
 
 
-def evaluate(songplays: DataFrame, settings: AlsSettings = AlsSettings()) -> dict[str, float]:
-    """Held-out hit rates of both recommenders, each user's latest play withheld."""
+def evaluate(songplays: DataFrame, settings: TasteSettings = TasteSettings()) -> dict[str, int]:
+    """Withheld songs found with and without taste groups, each user's latest play withheld."""
     train, held = split_latest_play(songplays)
     feedback = play_feedback(train)
-    return {
-        name: hit_rate(recommend_with(name, feedback, TOP_N, settings), held, feedback)
-        for name in ("als", "popularity")
-    }
+    if feedback.isEmpty():
+        return {"tastes": 0, "popularity": 0}
+    ways = {"tastes": taste_groups(feedback, settings), "popularity": None}
+    return {name: count_hits(recommend_unplayed(feedback, t), held, feedback) for name, t in ways.items()}

@@ -32,8 +32,7 @@ def test_held_out_hit_rate_at_least_popularity(spark):
     sp = jobs.loaded_warehouse(spark, data_dir("sf0.01"))["songplays"]
     train, held = rec.split_latest_play(sp)
     feedback = rec.play_feedback(train)
-    model, _ = rec.choose_model(train)
-    ours = rec.hit_rate(rec.recommend_with(model, feedback, 10, rec.AlsSettings()), held, feedback)
+    ours = rec.hit_rate(rec.recommend_unplayed(feedback, rec.choose_tastes(train, feedback)), held, feedback)
     baseline = rec.popularity_hit_rate(held, feedback)
     assert ours >= baseline
 
@@ -42,11 +41,11 @@ def test_popularity_hit_rate_formula_matches_recommendations(spark):
     sp = jobs.loaded_warehouse(spark, data_dir("sf0.001"))["songplays"]
     train, held = rec.split_latest_play(sp)
     feedback = rec.play_feedback(train)
-    direct = rec.hit_rate(rec.popularity_recommendations(feedback), held, feedback)
+    direct = rec.hit_rate(rec.recommend_unplayed(feedback), held, feedback)
     assert direct == rec.popularity_hit_rate(held, feedback)
 
 
-def test_als_learns_user_tastes_when_they_exist(spark):
+def test_groups_follow_user_tastes_when_they_exist(spark):
     # Made-up listening: two groups of users who each play only their own group's songs.
     rnd = random.Random(5)
     rows, i = [], 0
@@ -58,8 +57,14 @@ def test_als_learns_user_tastes_when_they_exist(spark):
                          None, None, song, "R", i))
             i += 1
     sp = spark.createDataFrame(rows, schemas.SONGPLAYS)
-    recs = rec.recommend_with("als", rec.play_feedback(sp), 5, rec.AlsSettings(rank=4, max_iter=8))
+    feedback = rec.play_feedback(sp)
+    tastes = rec.taste_groups(feedback, rec.TasteSettings(groups=2, rank=4, max_iter=8))
+    recs = rec.recommend_unplayed(feedback, tastes, 5)
     wrong = recs.where(
         F.substring("song_id", 2, 1).cast("int") != F.substring("user_id", 2, 3).cast("int") % 2
     ).count()
     assert wrong < 0.2 * recs.count()
+
+
+def test_no_plays_give_no_recommendations(spark):
+    assert rec.recommend_tracks(spark.createDataFrame([], schemas.SONGPLAYS)).count() == 0
