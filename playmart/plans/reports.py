@@ -6,11 +6,9 @@ repeating the row).  *Raw* reports count play events of the activity log
 directly, with no catalog join.
 
 Warehouse counts are computed without materialising the wide table.  The
-fact is joined to the time dimension (the only join on a near-unique key) and
-collapsed to (user, song, artist, labels) with a weight, the number of wide
-rows each group stands for; after each further dimension join the weights
-are summed again over the remaining keys.  Every shuffle after the first
-therefore carries pre-aggregated rows, and a hit song or a very active user
+fact is joined to the time and user dimensions and then collapsed once, to
+(song, artist, labels) with the number of wide rows that each group stands for.
+The remaining joins carry these groups, so a hit song or a very active user
 is reduced to a handful of rows by map-side partial aggregation.
 """
 
@@ -81,18 +79,10 @@ def wide_play_counts(
     t = _dim_rows(time_table, "start_time", ())
     x = (
         f.join(t, "start_time")
-        .groupBy("user_id", "song_id", "artist_id", *fl)
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    x = (
-        x.join(_dim_rows(users, "user_id", user_labels), "user_id")
+        .join(_dim_rows(users, "user_id", user_labels), "user_id")
         .groupBy("song_id", "artist_id", *fl, *user_labels)
-        .agg(F.sum("_w").alias("_w"))
-    )
-    x = (
-        x.join(_dim_rows(songs, "song_id", song_labels), "song_id")
-        .groupBy("artist_id", *fl, *user_labels, *song_labels)
-        .agg(F.sum("_w").alias("_w"))
+        .agg(F.count(F.lit(1)).alias("_w"))
+        .join(_dim_rows(songs, "song_id", song_labels), "song_id")
     )
     return (
         x.join(_dim_rows(artists, "artist_id", artist_labels), "artist_id")
