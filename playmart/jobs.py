@@ -18,17 +18,21 @@ from playmart import schemas
 from playmart.plans import (
     build,
     dashboards,
+    database,
+    erasure,
+    history,
     incremental,
     leaderboards,
     quality,
     recommend,
+    recovery,
     reports,
     star,
     wide,
 )
 from playmart.sources import feeds
 from playmart.sources.storage import fresh_dir, read_if_exists
-from playmart.sources.warehouse import Warehouse, schema_mismatches
+from playmart.sources.warehouse import Warehouse, publish_views, schema_mismatches
 from playmart.sources.warehouse import create_warehouse_tables as declare_tables
 from playmart.streaming import plays as streams
 
@@ -108,6 +112,11 @@ def dim_users(spark: SparkSession, data_dir) -> DataFrame:
     return star.dim_users(activity_log(spark, data_dir))
 
 
+def dim_users_history(spark: SparkSession, data_dir) -> DataFrame:
+    """Periods of unchanged attributes per user, built from the activity log."""
+    return history.dim_users_history(activity_log(spark, data_dir))
+
+
 def dim_time(spark: SparkSession, data_dir) -> DataFrame:
     """Time dimension built from the activity log."""
     return star.dim_time(activity_log(spark, data_dir))
@@ -356,6 +365,11 @@ def unmatched_plays(spark: SparkSession, data_dir) -> DataFrame:
     return quality.unmatched_plays(activity_log(spark, data_dir), song_catalog(spark, data_dir))
 
 
+def recover_unmatched_plays(spark: SparkSession, data_dir) -> DataFrame:
+    """Play facts for plays that miss the catalog only through the writing of the names."""
+    return recovery.recover_unmatched_plays(activity_log(spark, data_dir), song_catalog(spark, data_dir))
+
+
 def artist_location_conflicts(spark: SparkSession, data_dir) -> DataFrame:
     """Catalog artists whose records disagree on location or coordinates."""
     return quality.artist_location_conflicts(song_catalog(spark, data_dir))
@@ -465,6 +479,54 @@ def upsert_artists(spark: SparkSession, data_dir) -> DataFrame:
     return wh.table("artists")
 
 
+def daily_warehouse_load(spark: SparkSession, data_dir) -> DataFrame:
+    """Merge both feeds into all five loaded tables at once; rows before and after."""
+    wh = attached_warehouse(spark, data_dir)
+    batch_id = build.input_fingerprint(
+        spark, table_path(data_dir, "song_catalog"), table_path(data_dir, "activity_log")
+    )
+    counts = incremental.load_daily_batch(wh, song_catalog(spark, data_dir), activity_log(spark, data_dir), batch_id)
+    return spark.createDataFrame(
+        [(name, *rows) for name, rows in counts.items()], "table_name string, rows_before bigint, rows_after bigint"
+    )
+
+
+def erase_users(spark: SparkSession, data_dir) -> DataFrame:
+    """Write the log, users and play facts without users who cancelled; rows removed and kept."""
+    log, loaded = activity_log(spark, data_dir), loaded_warehouse(spark, data_dir)
+    tables = {
+        "activity_log": (log, "userId"),
+        "users": (loaded["users"], "user_id"),
+        "songplays": (loaded["songplays"], "user_id"),
+    }
+    return erasure.erase_users(tables, erasure.cancelled_users(log), fresh_dir(spark, "erased"))
+
+
+def prepare_database_load(spark: SparkSession, data_dir) -> DataFrame:
+    """Split the loaded tables into rows that a database accepts and rows that it rejects."""
+    split = database.split_for_database(loaded_warehouse(spark, data_dir), fresh_dir(spark, "database"))
+    return database.split_counts(split)
+
+
+def publish_warehouse(spark: SparkSession, data_dir) -> DataFrame:
+    """Publish the loaded tables, then a new build in their place; rows found and rows stored."""
+    wh = Warehouse(spark, fresh_dir(spark, "published"))
+    catalog_name = "playmart_" + wh.root.rsplit("-", 1)[-1][:12]
+    for name, df in loaded_warehouse(spark, data_dir).items():
+        wh.replace_table(name, df)
+    publish_views(wh, catalog_name)
+    build.build_warehouse(
+        spark, table_path(data_dir, "song_catalog"), table_path(data_dir, "activity_log"), wh.root
+    )
+    publish_views(wh, catalog_name)
+    wh.remove_replaced()
+    counts = [
+        (name, spark.table(f"{catalog_name}.{name}").count(), spark.read.parquet(*wh.stored(name)).count())
+        for name in schemas.TABLE_NAMES
+    ]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, stored_rows bigint")
+
+
 # -- streams --------------------------------------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.operators.keys import with_stable_ids
 from playmart.plans.star import (
     dim_artists,
@@ -28,7 +29,7 @@ from playmart.plans.star import (
     play_instants,
     time_rows,
 )
-from playmart.sources.warehouse import TableChanged, Warehouse
+from playmart.sources.warehouse import HIGH_WATER_COLUMNS, TableChanged, Warehouse, write_table_stats
 
 
 def _replace_keys(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -156,3 +157,49 @@ def apply_songs_feed(wh: Warehouse, catalog: DataFrame) -> int:
 def apply_artists_feed(wh: Warehouse, catalog: DataFrame) -> int:
     """Write the upserted artists table and switch to it; returns its row count."""
     return _replace(wh, "artists", lambda artists: upsert_artists(artists, catalog))
+
+
+def load_daily_batch(wh: Warehouse, catalog: DataFrame, log: DataFrame, batch_id: str) -> dict[str, tuple[int, int]]:
+    """Bring all five tables up to date with one batch of both feeds; rows before and after.
+
+    The new data is written first and made live in one commit, so readers see
+    either no table changed or all five.  A stopped load leaves nothing live and
+    can be started again; a batch that is recorded already changes nothing.  If
+    another writer changes a table meanwhile, the batch is merged anew.
+    """
+    batch = wh.batch_key("warehouse", batch_id)
+    while True:
+        current = wh.manifest()
+        before = {name: current["rows"][name] for name in schemas.TABLE_NAMES}
+        if wh.already_loaded(batch, None, current):
+            return {name: (rows, rows) for name, rows in before.items()}
+        old = {name: wh.table(name, current) for name in schemas.TABLE_NAMES}
+        highest = wh.high_water("songplays", current)
+        if highest is None:
+            highest = max_songplay_id(old["songplays"])
+        replaced = {
+            "artists": upsert_artists(old["artists"], catalog),
+            "songs": upsert_songs(old["songs"], catalog),
+            "users": upsert_users(old["users"], log),
+        }
+        added = {
+            "time_table": new_time_rows(old["time_table"], log),
+            "songplays": fact_songplays(log, catalog, first_id=highest),
+        }
+        folders, rows, high = {}, {}, {}
+        for name, df in {**replaced, **added}.items():
+            path = wh.new_table_path(name)
+            stats = write_table_stats(
+                df.select(*schemas.WAREHOUSE[name].names), path, max_of=HIGH_WATER_COLUMNS.get(name)
+            )
+            keeps = name in added
+            folders[name] = [*current["tables"][name], path] if keeps else [path]
+            rows[name] = stats["rows"] + (before[name] if keeps else 0)
+            high[name] = stats["max"]
+        high["songplays"] = max(highest, high["songplays"] or 0)
+        based_on = {name: current["tables"][name] for name in folders}
+        try:
+            if wh.commit(folders, rows, high_water=high, replaces=based_on, batch=batch):
+                return {name: (before[name], rows[name]) for name in schemas.TABLE_NAMES}
+        except TableChanged:
+            continue

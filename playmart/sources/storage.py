@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,17 +50,24 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(status.getPath()) for status in found] if found else []
 
 
-def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every file under ``path``, recursively."""
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the paths, lengths and modification times of all files under ``path``.
+
+    Spark lists the files and adds them up; their content is not read.
+    """
+    if not path_exists(spark, path):
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    halves = [
+        F.bit_xor(F.xxhash64(F.lit(seed), "path", "length", F.unix_micros("modificationTime"))) for seed in (1, 2)
+    ]
+    return "-".join(str(value) for value in files.agg(F.count(F.lit(1)), *halves).first())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, with all that is in it."""
     fs, hadoop_path = _filesystem(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    files = fs.listFiles(hadoop_path, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
-    return sorted(out)
+    fs.delete(hadoop_path, True)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -36,7 +37,13 @@ from pyspark.sql.types import (
 )
 
 from playmart import schemas
-from playmart.sources.storage import glob_paths, publish_text_file, read_text_file, write_text_file
+from playmart.sources.storage import (
+    glob_paths,
+    publish_text_file,
+    read_text_file,
+    remove_folder,
+    write_text_file,
+)
 
 # Columns whose highest value a manifest keeps per table, so that new ids can
 # continue without scanning the table.
@@ -104,6 +111,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root) -> None:
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
+        # Data folders that this object has made, with the time of each.
+        self._made: dict[str, float] = {}
 
     # -- reading -----------------------------------------------------------
     def manifest(self) -> dict | None:
@@ -150,7 +159,28 @@ class Warehouse:
 
     # -- writing -----------------------------------------------------------
     def new_table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        self._made[path] = time.time()
+        return path
+
+    def remove_replaced(self, keep_seconds: float = 0) -> list[str]:
+        """Delete data folders that this object made and the live state no longer uses.
+
+        Folders younger than ``keep_seconds`` stay, for readers of the state
+        before.  Folders that others made are never touched.
+        """
+        live = {path for paths in ((self.manifest() or {}).get("tables") or {}).values() for path in paths}
+        oldest = time.time() - keep_seconds
+        gone = [path for path, made in self._made.items() if path not in live and made <= oldest]
+        for path in gone:
+            remove_folder(self.spark, path)
+            del self._made[path]
+        return gone
+
+    def stored(self, name: str) -> list[str]:
+        """All data folders kept for a table, in use or not."""
+        patterns = (f"{self.root}/tables/{name}/*", f"{self.root}/builds/*/{name}/*")
+        return [path for pattern in patterns for path in glob_paths(self.spark, pattern)]
 
     def commit(
         self,
@@ -368,6 +398,21 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def publish_views(wh: Warehouse, database: str) -> None:
+    """Let SQL find the live tables as ``database``.<name>; call it again after a new build.
+
+    Each name is a view over the table's data folders with the declared columns.
+    Replacing a view is one step in the catalog, so a query finds the old table
+    or the new one.
+    """
+    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    current = wh.manifest()
+    for name in schemas.TABLE_NAMES:
+        columns = ", ".join(f"`{c}`" for c in schemas.WAREHOUSE[name].names)
+        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in current["tables"][name]]
+        wh.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {' UNION ALL '.join(parts)}")
+
+
 # -- declared tables -------------------------------------------------------
 
 COLUMN_DEFINITIONS = StructType(
