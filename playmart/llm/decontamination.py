@@ -124,7 +124,7 @@ def find_benchmark_words(
     )
     for n in range(passes):
         rows = benchmark.where(part == n).select(F.col("item_id").cast("string"), text).collect()
-        tables = search_tables((str(r[0] or "null"), (r[1] or "").encode()) for r in rows)
+        tables = search_tables(("null" if r[0] is None else r[0], (r[1] or "").encode()) for r in rows)
 
         def make(tables=tables):
             def search(data: bytes, spans: list | None, items: list | None) -> tuple:
