@@ -2,15 +2,19 @@
 
 The patterns are all windows of ten consecutive words of the benchmark items.
 The search follows Wu and Manber with words as letters: a shift table over
-blocks of two words says how far the search may jump, a bucket for the last
-block and then the first block of a window selects the patterns worth testing,
-and a direct comparison confirms each occurrence.
+blocks of two words says how far the search may jump, the hashes of the last and
+the first block of a window select the patterns worth testing, and a direct
+comparison confirms each occurrence.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable
+from dataclasses import dataclass
+from zlib import crc32
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,9 @@ from playmart.llm.texts import with_text_values
 
 WINDOW = 10
 # Bytes of benchmark text searched for in one pass over the documents.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 16 << 20
+# Slots of a shift table at most, as a power of two.
+MOST_SLOT_BITS = 24
 
 _KEPT = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
 # Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space.
@@ -32,53 +38,92 @@ def words_of(data: bytes) -> list[bytes]:
     return data.translate(_WORD_BYTES).split()
 
 
-def search_tables(items: Iterable[tuple[str, bytes]], window: int = WINDOW) -> list[tuple]:
-    """(length, block size, shift table, buckets) for each pattern length in use.
+def block_hash(words: list[bytes]) -> int:
+    return crc32(b" ".join(words))
 
-    An item of fewer words than ``window`` is one pattern as it stands; an item
+
+@dataclass
+class Patterns:
+    """All windows of one length, as flat arrays: a few dozen bytes for each.
+
+    ``shift`` says for each slot of a block's hash how far the search may jump.
+    ``keys`` joins the hashes of a window's last and first block, in order;
+    ``first``, ``past`` and ``item`` say where the window stands in ``text`` and
+    which item it is from.
+    """
+
+    length: int
+    block: int
+    shift: bytes
+    text: bytes
+    keys: np.ndarray
+    first: np.ndarray
+    past: np.ndarray
+    item: np.ndarray
+    names: list[str]
+
+
+def search_tables(items: Iterable[tuple[str, bytes]], window: int = WINDOW) -> list[Patterns]:
+    """The tables for each window length in use.
+
+    An item of fewer words than ``window`` is one window as it stands; an item
     without words has none.
     """
-    patterns: dict[int, dict[tuple, set]] = {}
-    for item, data in items:
+    by_length: dict[int, list[tuple[str, list[bytes]]]] = {}
+    for name, data in dict.fromkeys(items):
         words = words_of(data)
-        length = min(window, len(words))
-        if length:
-            found = patterns.setdefault(length, {})
-            for start in range(len(words) - length + 1):
-                found.setdefault(tuple(words[start : start + length]), set()).add(item)
-    tables = []
-    for length, found in sorted(patterns.items()):
-        block = min(2, length)
-        shift: dict[tuple, int] = {}
-        buckets: dict[tuple, dict[tuple, list]] = {}
-        for pattern, names in found.items():
-            for end in range(block, length + 1):
-                key = pattern[end - block : end]
-                shift[key] = min(shift.get(key, length), length - end)
-            bucket = buckets.setdefault(pattern[-block:], {})
-            bucket.setdefault(pattern[:block], []).append((pattern, sorted(names)))
-        tables.append((length, block, shift, buckets))
-    return tables
-
-
-def occurrences(words: list[bytes], table: tuple) -> Iterable[tuple[int, list[str]]]:
-    """(first word, item ids) of every window found in ``words``, in order."""
-    length, block, shift, buckets = table
+        if words:
+            by_length.setdefault(min(window, len(words)), []).append((name, words))
+    return [_patterns(length, found) for length, found in sorted(by_length.items())]
+
+
+def _patterns(length: int, items: list[tuple[str, list[bytes]]]) -> Patterns:
+    block = min(2, length)
+    blocks, sizes, counts = array("Q"), array("q"), []
+    for _, words in items:
+        counts.append(len(words))
+        sizes.extend(len(w) + 1 for w in words)
+        # An item has fewer blocks than words; the last places stay unused.
+        blocks.extend(block_hash(words[i : i + block]) for i in range(len(words)))
+    hashes = np.frombuffer(blocks, np.uint64)
+    ends = np.cumsum(np.frombuffer(sizes, np.int64))
+    item = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+    start = np.flatnonzero(np.append(item, np.full(length, -1))[length - 1 : len(item) + length - 1] == item)
+    slots = 1 << min(MOST_SLOT_BITS, max(8, (8 * len(start)).bit_length()))
     farthest = length - block + 1
+    shift = np.full(slots, farthest, np.uint8)
+    # The last write stays: blocks nearest to the end of a window come last.
+    for at in range(farthest):
+        shift[hashes[start + at] & np.uint64(slots - 1)] = farthest - 1 - at
+    keys = hashes[start + length - block] << np.uint64(32) | hashes[start]
+    order = np.argsort(keys, kind="stable")
+    begins = np.append(0, ends[:-1])
+    return Patterns(
+        length, block, shift.tobytes(), b" ".join(b" ".join(words) for _, words in items), keys[order],
+        begins[start][order], ends[start + length - 1][order] - 1, item[start][order], [n for n, _ in items],
+    )
+
+
+def occurrences(words: list[bytes], table: Patterns) -> Iterable[tuple[int, set[str]]]:
+    """(first word, item ids) of every window found in ``words``, in order."""
+    length, block, shift, text = table.length, table.block, table.shift, table.text
+    mask = len(shift) - 1
     end = length
     while end <= len(words):
-        last = tuple(words[end - block : end])
-        step = shift.get(last, farthest)
+        last = block_hash(words[end - block : end])
+        step = shift[last & mask]
         if step:
             end += step
             continue
         start = end - length
-        tests = buckets[last].get(tuple(words[start : start + block]))
-        if tests:
-            here = tuple(words[start:end])
-            for pattern, names in tests:
-                if pattern == here:
-                    yield start, names
+        key = np.uint64(last << 32 | block_hash(words[start : start + block]))
+        at = int(np.searchsorted(table.keys, key))
+        if at < len(table.keys) and table.keys[at] == key:
+            here = b" ".join(words[start:end])
+            tests = range(at, int(np.searchsorted(table.keys, key, "right")))
+            names = {table.names[table.item[i]] for i in tests if text[table.first[i] : table.past[i]] == here}
+            if names:
+                yield start, names
         end += 1
 
 
@@ -133,7 +178,7 @@ def find_benchmark_words(
                 names = set(items or ())
                 for table in tables:
                     for start, found_items in occurrences(words, table):
-                        ranges.append((start, start + table[0]))
+                        ranges.append((start, start + table.length))
                         names.update(found_items)
                 whole = [{"first": a, "past": b} for a, b in merged(ranges)]
                 return len(words), whole, sorted(names)
