@@ -11,6 +11,7 @@ nearest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +90,13 @@ def nearest(
     Queries go to the tasks ``query_rows`` at a time.  Each task codes its
     vectors, compares them with those queries and returns its ``k`` nearest, so
     vectors are never shuffled.  The codes are relative to the mean of the
-    queries of the pass.
+    queries of the pass.  With several passes each is checkpointed and its queries
+    are released before the next, so their number does not add up anywhere.
     """
     spark = vectors.sparkSession
     passes = 1 + queries.count() // query_rows
     part = F.pmod(F.xxhash64("id"), F.lit(passes))
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     results = []
     for n in range(passes):
         rows = queries.where(part == n).collect()
@@ -147,13 +150,14 @@ def nearest(
                     names=["query_id", "vec_id", "score"],
                 )
 
-        results.append(vectors.mapInArrow(search, "query_id bigint, vec_id bigint, score double"))
-    found = results[0]
-    for more in results[1:]:
-        found = found.union(more)
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+        found = (
+            vectors.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+        if passes > 1:
+            found = found.checkpoint()
+            shared.destroy()
+        results.append(found)
+    return reduce(DataFrame.union, results)
