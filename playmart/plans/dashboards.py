@@ -158,33 +158,15 @@ def leaderboard_report(
     artist_name, plays).  Printing streams every row of the stored table through
     the driver, one partition at a time, and the returned frame reads it.
     """
-    sp, songs, artists, time_table = (
+    boards = leaderboards.all_boards(
         tables["songplays"], tables["songs"], tables["artists"], tables["time_table"]
     )
-    boards = {
-        "top_track_per_day": leaderboards.top_track_per_day(sp, songs, artists).select(
-            F.col("play_day").cast("string").alias("period"), "title", "artist_name",
-            F.col("play_count").alias("plays"),
-        ),
-        "track_totals": leaderboards.track_totals(sp, songs, artists).select(
-            F.lit(None).cast("string").alias("period"), "title", "artist_name",
-            F.col("total_plays").alias("plays"),
-        ),
-        "top_track_per_week": leaderboards.top_track_per_week(sp, songs, artists, time_table).select(
-            F.format_string("%d-W%02d", "year", "week").alias("period"), "title", "artist_name",
-            F.col("weekly_plays").alias("plays"),
-        ),
-        "top_track_per_month": leaderboards.top_track_per_month(sp, songs, artists, time_table).select(
-            F.format_string("%d-%02d", "year", "month").alias("period"), "title", "artist_name",
-            F.col("monthly_plays").alias("plays"),
-        ),
-    }
     ranked = [
         df.select(F.lit(name).alias("board"), "*", F.monotonically_increasing_id().alias("position"))
         for name, df in boards.items()
     ]
     write_table(reduce(DataFrame.unionByName, ranked), out_dir)
-    stored = sp.sparkSession.read.parquet(out_dir)
+    stored = tables["songplays"].sparkSession.read.parquet(out_dir)
     for name in boards:
         print(f"=== {name} ===")
         for r in stored.where(F.col("board") == name).orderBy("position").toLocalIterator():

@@ -78,6 +78,41 @@ def track_totals(songplays, songs, artists) -> DataFrame:
     return totals.orderBy(*_winner_order("total_plays"))
 
 
+def all_boards(songplays, songs, artists, time_table) -> dict[str, DataFrame]:
+    """The most played track per day, week and month, and all totals, as (period, title, artist_name, plays).
+
+    Rows are those of the functions below.  The boards roll up two common
+    aggregates, one by day and one by the time dimension's weeks and months, so
+    the plays are read twice and not once for each board.
+    """
+    daily = daily_track_plays(songplays, songs, artists)
+    calendar = ["year", "month", "week"]
+    dated = track_counts(
+        _with_time(songplays, time_table, calendar), songs, artists, {c: F.col(c) for c in calendar}
+    )
+
+    def rolled_up(counts: DataFrame, *periods: str) -> DataFrame:
+        return counts.groupBy(*periods, "title", "artist_name").agg(F.sum("play_count").alias("play_count"))
+
+    def best(counts: DataFrame, period: Column, *periods: str) -> DataFrame:
+        first = top_per_group(counts, periods, _winner_order("play_count")).orderBy(*periods)
+        return first.select(period.alias("period"), "title", "artist_name", F.col("play_count").alias("plays"))
+
+    totals = rolled_up(daily).orderBy(*_winner_order("play_count"))
+    return {
+        "top_track_per_day": best(daily, F.col("play_day").cast("string"), "play_day"),
+        "track_totals": totals.select(
+            F.lit(None).cast("string").alias("period"), "title", "artist_name", F.col("play_count").alias("plays")
+        ),
+        "top_track_per_week": best(
+            rolled_up(dated, "year", "week"), F.format_string("%d-W%02d", "year", "week"), "year", "week"
+        ),
+        "top_track_per_month": best(
+            rolled_up(dated, "year", "month"), F.format_string("%d-%02d", "year", "month"), "year", "month"
+        ),
+    }
+
+
 def top_track_per_day(songplays, songs, artists) -> DataFrame:
     """The most played track of each UTC day; ties to the lowest title, then artist."""
     daily = daily_track_plays(songplays, songs, artists)
