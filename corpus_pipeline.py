@@ -58,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Shuffle the documents and give each a shard and a slot in it."""
+    shared_dir(spark)
     return sharding.assign_shards(docs, ["doc_id"])
 
 

@@ -86,13 +86,10 @@ def assign_shards(
         .withColumn("_slice", slice_of(F.col("_key")))
     )
     one = F.lit(1).cast("bigint")
-    slices = slice_totals(keyed, "_all", "_slice", one)
     # At most 2 ** SLICE_BITS rows: one for each slice.
-    found = slices.select("_slice", "total", "before").collect()
-    n = sum(r["total"] for r in found)
-    offsets = rows.sparkSession.createDataFrame(
-        [(r["_slice"], r["before"]) for r in found], "_slice bigint, _before bigint"
-    )
+    slices = slice_totals(keyed, "_all", "_slice", one).checkpoint()
+    n = slices.agg(F.sum("total")).first()[0] or 0
+    offsets = slices.select("_slice", F.col("before").alias("_before"))
     number = F.col("_before") + total_before("_all", "_slice", ["_key", *identity], one)
     return (
         keyed.join(F.broadcast(offsets), "_slice")
