@@ -23,7 +23,9 @@ CONFIDENCE = 4.0
 # Queries sent to all tasks at a time; with the vectors' length this bounds the broadcast.
 QUERY_ROWS = 8192
 # Vectors compared with all queries of a pass at a time.
-ROWS = 1024
+ROWS = 512
+# Exact distances computed at a time.
+PAIRS = 1 << 16
 
 
 def usable(vectors: DataFrame, identity: str, vector: str) -> DataFrame:
@@ -69,6 +71,15 @@ def distance_bounds(
     return middle - slack, middle + slack
 
 
+def exact_distances(x: np.ndarray, queries: np.ndarray, r: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Euclidean distances between ``x[r]`` and ``queries[q]``."""
+    distance = np.empty(len(r))
+    for at in range(0, len(r), PAIRS):
+        some = slice(at, at + PAIRS)
+        distance[some] = np.sqrt(np.square(x[r[some]] - queries[q[some]]).sum(axis=1))
+    return distance
+
+
 def closest(query: np.ndarray, distance: np.ndarray, found: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` nearest of each query, ties to the smaller id, in order."""
     order = np.lexsort((found, distance, query))
@@ -133,7 +144,7 @@ def nearest(
                         r, q = np.nonzero(low <= limit[size][None, :])
                         other = ids[some][r] != query_ids[q]
                         r, q = r[other], q[other]
-                        distance = np.sqrt(np.square(x[r] - exact[q]).sum(axis=1))
+                        distance = exact_distances(x, exact, r, q)
                         old = best[size]
                         merged = [np.concatenate(p) for p in zip(old, (q, distance, ids[some][r]), strict=True)]
                         keep = closest(*merged, k)
