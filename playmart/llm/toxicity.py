@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.texts import LOWER, with_text_values
+from playmart.llm.texts import with_text_values
 
-# The shortest and the longest n-gram.
-SIZES = (3, 5)
-TABLE_BITS = 20
+# The shortest and the longest n-gram.  Languages that build long words need the
+# longer ones: the first letters of an insult are often a common stem.
+SIZES = (3, 7)
+TABLE_BITS = 22
 BLOCK = 1 << 14
 PIECE = 1 << 20
 
@@ -27,17 +28,17 @@ PIECE = 1 << 20
 def ngram_slots(data: bytes) -> Iterator[np.ndarray]:
     """Hash slots of the character n-grams of a lower-cased text, with repeats.
 
-    Characters are UTF-8 bytes; runs of white space count as one space.  A long
-    text comes in overlapping pieces, so memory does not grow with its length.
+    Runs of white space count as one space.  A long text comes in overlapping
+    pieces, so the slots' memory does not grow with its length.
     """
-    line = b" " + b" ".join(data.translate(LOWER).split()) + b" "
+    line = f" {' '.join(data.decode('utf-8', 'replace').lower().split())} "
     for start in range(0, len(line), PIECE):
-        raw = np.frombuffer(line[start : start + PIECE + SIZES[-1] - 1], np.uint8).astype(np.uint64)
-        packed = raw
+        piece = line[start : start + PIECE + SIZES[-1] - 1].encode("utf-32-le")
+        letters = np.frombuffer(piece, np.uint32) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = letters
         for size in range(2, SIZES[-1] + 1):
-            packed = packed[:-1] << np.uint64(8) | raw[size - 1 :]
+            mixed = mixed[:-1] * np.uint64(0xD6E8FEB86659FD93) + letters[size - 1 :]
             if size >= SIZES[0]:
-                mixed = (packed + np.uint64(size << 56)) * np.uint64(0x9E3779B97F4A7C15)
                 yield (mixed >> np.uint64(64 - TABLE_BITS)).view(np.int64)
 
 
@@ -62,11 +63,23 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
 
-def occurrence_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How many toxic and how many other texts contain each n-gram slot.
+def log_ratio(counts: np.ndarray, texts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Log-count ratio of n-grams, and how well each tells the classes apart.
 
-    Tasks count for themselves and return their counts in blocks of slots,
-    which are added up on Spark.
+    ``counts`` has a row for other texts and one for toxic ones, ``texts`` the
+    number of texts of each.  The gain is the ratio times how often it applies.
+    """
+    rate = [(c + 1) / (n + 2) for c, n in zip(counts, texts, strict=True)]
+    ratio = np.log(rate[1] / rate[0])
+    return ratio, np.abs(ratio) * np.abs(rate[1] - rate[0])
+
+
+def occurrence_counts(sample: DataFrame, texts: list[int], features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of n-grams, and how many other and how many toxic texts contain each.
+
+    Tasks count for themselves and return their counts in blocks of slots, which
+    are added up on Spark.  Of each block the ``features`` slots with the largest
+    gain come back, and the most frequent one of each class.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,16 +101,18 @@ def occurrence_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         )
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int32).astype(np.int64) for c in table["counts"])
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(c.as_py(), np.int32).astype(np.int64) for c in table["counts"]).reshape(2, BLOCK)
+        _, gain = log_ratio(total, texts)
+        best = np.union1d(np.argsort(-gain, kind="stable")[:features], total.argmax(axis=1))
+        found = np.vstack([best + key[0].as_py() * BLOCK, total[:, best]])
+        return pa.table({"found": pa.array([found.tobytes()], pa.binary())})
 
-    schema = "block int, counts binary"
-    rows = sample.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
-    total = np.zeros((2, 1 << TABLE_BITS), np.int64)
-    for r in rows:
-        at = r["block"] * BLOCK
-        total[:, at : at + BLOCK] = np.frombuffer(r["counts"], np.int64).reshape(2, BLOCK)
-    return total[1], total[0]
+    counted = sample.mapInArrow(count, "block int, counts binary")
+    rows = counted.groupBy("block").applyInArrow(add, "found binary").collect()
+    found = [np.frombuffer(r["found"], np.int64).reshape(3, -1) for r in rows]
+    slots, *counts = np.hstack([np.zeros((3, 0), np.int64), *found])
+    order = np.argsort(slots)
+    return slots[order], np.array(counts)[:, order]
 
 
 def fit_weights(
@@ -145,18 +160,15 @@ def train(
     ]
     # Two columns of 2 * rows_per_class rows at most.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    toxic, other = occurrence_counts(sample)
     have = [min(count.get(c, 0), rows_per_class) for c in (0, 1)]
+    slots, counts = occurrence_counts(sample, have, features)
     column = np.full(1 << TABLE_BITS, -1, np.int16)
-    if not (toxic.any() and other.any()):
+    if not counts.any(axis=1).all():
         share = (count.get(1, 0) + 0.5) / (sum(count.values()) + 2)
         return Model(column, np.zeros(0, np.float32), float(np.log(share / (1 - share))))
-    rate = [(c + 1) / (n + 2) for c, n in ((other, have[0]), (toxic, have[1]))]
-    ratio = np.log(rate[1] / rate[0])
-    # Features that tell the classes apart best: the ratio times how often it applies.
-    gain = np.abs(ratio) * np.abs(rate[1] - rate[0])
+    ratio, gain = log_ratio(counts, have)
     best = np.argsort(-gain, kind="stable")[:features]
-    column[best] = np.arange(len(best))
+    column[slots[best]] = np.arange(len(best))
     scale = ratio[best].astype(np.float32)
     finder = Model(column, np.zeros(len(best), np.float32), 0.0)
     packed = with_text_values(

@@ -194,6 +194,20 @@ def test_toxic_words_are_learned(spark):
     assert 0 <= model.score(b"") < 0.5
 
 
+def test_long_accented_words_are_told_from_their_parts(spark):
+    # Made-up words: all texts have the parts, only toxic ones the whole word.
+    rng = random.Random(3)
+    plain = ["table", "rivière", "pierre", "nuage", "papier", "vert"]
+    rows = []
+    for i in range(400):
+        chosen = [*rng.choices(plain, k=20), "réêuxe", "éêuxel"] + ["réêuxel"] * (i % 5 == 0)
+        rows.append((i, " ".join(rng.sample(chosen, len(chosen))), int(i % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.where("doc_id < 300").select("doc_id", "toxic"))
+    assert toxicity.with_score(frame, model).where("(score >= 0.5) <> (toxic = 1)").count() == 0
+    assert model.score("RÉÊUXEL".encode()) == model.score("réêuxel".encode())
+
+
 def test_page_language_uses_other_evidence_without_text(spark):
     rows = [("uno dos tres cuatro cinco", "es"), ("one two three four five", "en"), (None, "en"), ("x", None)]
     languages, slots = language.train(spark.createDataFrame(rows, "text string, lang string"))
