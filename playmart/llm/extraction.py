@@ -25,6 +25,8 @@ from playmart.llm.texts import with_text_values
 
 # Elements that never hold text for readers.
 HIDDEN = frozenset("head script style template noscript svg math iframe object select textarea button".split())
+# Elements that can stand in a head; any other ends it, also without an end tag.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset(
@@ -66,10 +68,13 @@ class Page(HTMLParser):
         self.pieces: list[tuple[int, str]] = []  # (element, text); "" ends a block
         self.open = [0]
         self.hidden = 0
+        self.headed = False  # a head has begun, the body has not
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._begin_body(tag)
         if tag not in INLINE:
             self._end_implied({"p"} if tag not in CLOSES else CLOSES[tag])
             self.pieces.append((self.open[-1], ""))
@@ -92,6 +97,7 @@ class Page(HTMLParser):
         self.labels.append(label)
         self.open.append(len(self.tags) - 1)
         self.hidden += tag in HIDDEN
+        self.headed |= tag == "head"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,9 +115,24 @@ class Page(HTMLParser):
             self.pieces.append((self.open[-1], ""))
 
     def handle_data(self, data: str) -> None:
+        if self.headed and data.strip():
+            self._begin_body()
         if not self.hidden:
             self.pieces.append((self.open[-1], data))
 
+    def _begin_body(self, tag: str = "") -> None:
+        """End an open head and open the body, as both tags can be left out."""
+        if not self.headed:
+            return
+        outer = self.tags[self.open[-1]] in ("html", "head")
+        if outer or tag == "body":
+            self.headed = False
+            head = next((at for at, i in enumerate(self.open) if self.tags[i] == "head"), None)
+            if head is not None:
+                self._pop(head)
+            if tag != "body":
+                self.handle_starttag("body", [])
+
     def _end_implied(self, tags: set[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             open_tag = self.tags[self.open[at]]

@@ -34,6 +34,18 @@ def test_article_is_found_without_semantic_tags(spark, trees):
     assert got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("left_out", ["</head>", "<body>", "</head><body>"])
+def test_article_is_found_when_tags_around_the_head_are_left_out(trees, left_out):
+    whole, page = extraction.Page(PAGE), extraction.Page(PAGE.replace(left_out, ""))
+    text = page.text(trees.likely(page.features()))
+    assert text and text == whole.text(trees.likely(whole.features()))
+
+
+def test_text_ends_an_open_head():
+    page = extraction.Page("<head><title>t</title><noscript><img src=x></noscript><meta name=a>\nSome text")
+    assert "".join(text for _, text in page.pieces).split() == ["Some", "text"]
+
+
 def test_elements_of_unseen_pages_are_told_apart(trees):
     right = total = 0
     for seed in range(10_000, 10_060):
