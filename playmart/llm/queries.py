@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.llm import (
     decontamination,
     extraction,
+    jaccard,
     language,
     mixing,
     neighbours,
@@ -137,3 +138,8 @@ def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each web page from its text, its markup and its host."""
     languages, slots = language.train(_table(spark, data_dir, "documents"))
     return language.identify(_table(spark, data_dir, "pages"), languages, slots)
+
+
+def group_by_shared_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word runs."""
+    return jaccard.similar_groups(_table(spark, data_dir, "documents"), size=4, percent=85)
