@@ -27,7 +27,7 @@ from playmart.llm.components import connected_components
 from playmart.llm.texts import LOWER, with_text_values
 
 # Estimated cost of a segment that many documents have alike, in rows.
-COMMON = 500
+COMMON = 5000
 # Rounds against one partner each, before documents are compared within segments.
 MOST_ROUNDS = 4
 
@@ -69,19 +69,27 @@ def segments(low: int, high: int, percent: int) -> tuple[int, int]:
     """How many segments of a band match with one member left out, and how many only whole.
 
     The first kind counts twice, as both of its sides may differ in a member.
+    Costs are rows, plus ``COMMON`` for each segment expected to say too little:
+    an empty one beyond those that can be left out, or a loose one with a single
+    member at most.
     """
-    differences = most_differences(high, high * 100 // percent, percent)
-    weight = differences + 1 + differences // 8
-    members = low / weight
-
-    def cost(loose: int) -> float:
-        whole = weight - 2 * loose
-        rows = whole + loose * (1 + 2 * members)
-        alike = whole * exp(-members) + loose * exp(-2 * members) * (1 + 2 * members)
-        return rows + COMMON * alike
-
-    loose = min(range(weight // 2 + 1), key=cost)
-    return loose, weight - 2 * loose
+    needed = most_differences(high, high * 100 // percent, percent) + 1
+
+    def cost(choice: tuple[int, int]) -> float:
+        loose, whole = choice
+        members = low / (2 * loose + whole)
+        spare = 2 * loose + whole - needed
+        empty = whole * exp(-members)
+        chance, beyond = exp(-empty), 0.0
+        for count in range(1, spare + 20):
+            chance *= empty / count
+            beyond += max(0, count - spare) * chance
+        alike = beyond + loose * exp(-2 * members) * (1 + 2 * members)
+        return whole + loose * (1 + 2 * members) + COMMON * alike
+
+    spares = {*range(4), *(needed // part for part in (16, 8, 4))}
+    weights = {needed + spare for spare in spares if spare >= needed // 8}
+    return min(((n, w - 2 * n) for w in weights for n in range(min(w // 2, 20) + 1)), key=cost)
 
 
 def mixed(x: np.ndarray, salt: int) -> np.ndarray:
