@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import (
     decontamination,
+    divergence,
     extraction,
     jaccard,
     language,
@@ -143,3 +144,8 @@ def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_by_shared_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word runs."""
     return jaccard.similar_groups(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language and the terms that mark each source."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
