@@ -92,7 +92,7 @@ def priced_products(rows: pa.Table) -> pa.Table:
     for start, (_, level) in zip(first, levels, strict=False):
         columns[np.arange(terms), start + level] = 1
     q = np.concatenate([values for values, _ in levels])
-    low, high = home.min(), home.max()
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     found = []
     for a in np.flatnonzero(home == low):
         joint = columns[:, first[a] : first[a + 1]].T @ columns

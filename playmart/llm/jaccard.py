@@ -59,14 +59,15 @@ def size_bands(percent: int, past: int) -> list[tuple[int, int]]:
     low = -(-percent // (100 - percent)) if percent < 100 else past + 1
     bands = []
     while not bands or bands[-1][1] < past:
-        bands.append((low, max(low, low * 100 // percent)))
+        # Two steps of similarity wide, so only half of all sets are near the band below.
+        bands.append((low, max(low, low * 10000 // percent**2)))
         low = bands[-1][1] + 1
     return bands
 
 
 @cache
-def segments(low: int, high: int, percent: int) -> tuple[int, int]:
-    """How many segments of a band match with one member left out, and how many only whole.
+def segments(low: int, high: int, percent: int) -> tuple[int, int, int]:
+    """How many segments of a band match with one member left out, how many only whole, how many to spare.
 
     The first kind counts twice, as both of its sides may differ in a member.
     Costs are rows, plus ``COMMON`` for each segment expected to say too little:
@@ -88,8 +89,9 @@ def segments(low: int, high: int, percent: int) -> tuple[int, int]:
         return whole + loose * (1 + 2 * members) + COMMON * alike
 
     spares = {*range(4), *(needed // part for part in (16, 8, 4))}
-    weights = {needed + spare for spare in spares if spare >= needed // 8}
-    return min(((n, w - 2 * n) for w in weights for n in range(min(w // 2, 20) + 1)), key=cost)
+    weights = {needed + spare for spare in spares if needed // 16 <= spare < 256}
+    loose, whole = min(((n, w - 2 * n) for w in weights for n in range(min(w // 2, 20) + 1)), key=cost)
+    return loose, whole, 2 * loose + whole - needed
 
 
 def mixed(x: np.ndarray, salt: int) -> np.ndarray:
@@ -101,9 +103,13 @@ def mixed(x: np.ndarray, salt: int) -> np.ndarray:
 
 
 def signatures(hashes: np.ndarray, band: int, percent: int) -> np.ndarray:
-    """Hashes of the segments of a set as dealt for ``band``; odd ones stand for whole segments only."""
+    """Hashes of the segments of a set as dealt for ``band``.
+
+    The lowest byte of a hash says how many such segments a set can leave out in
+    this band; it is 0 for those with one member left out, which always count.
+    """
     low, high = size_bands(percent, len(hashes))[band]
-    loose, whole = segments(low, high, percent)
+    loose, whole, spare = segments(low, high, percent)
     slots = mixed(hashes, 2 * band) >> np.uint64(32)
     slots = (slots * np.uint64(2 * loose + whole) >> np.uint64(32)).astype(np.int64)
     place = np.where(slots < 2 * loose, slots // 2, slots - loose)
@@ -117,7 +123,7 @@ def signatures(hashes: np.ndarray, band: int, percent: int) -> np.ndarray:
     names = np.concatenate((np.arange(loose + whole), place[less])).astype(np.uint64)
     contents = np.concatenate((sums, sums[place[less]] - values[less]))
     marks = mixed(contents ^ mixed(names, band), band)
-    return (marks & ~np.uint64(1)) | (names >= np.uint64(loose)).astype(np.uint64)
+    return (marks & ~np.uint64(255)) | np.where(names >= np.uint64(loose), np.uint64(spare), np.uint64(0))
 
 
 def described(data: bytes, size: int, percent: int) -> tuple:
@@ -125,51 +131,35 @@ def described(data: bytes, size: int, percent: int) -> tuple:
     hashes = np.sort(np.fromiter(ngram_hashes(data, size), np.uint64))
     n = len(hashes)
     if not n:
-        return 0, None, None, [], []
+        return 0, None, None, []
     node = xxhash.xxh64_intdigest(hashes.tobytes()) - (1 << 63)
     packed = pa.compress(data, codec="zstd", asbytes=True)
-    spare, marks = [], []
-    bands = size_bands(percent, n)
-    for band, (low, high) in list(enumerate(bands))[-2:]:
-        if n < low or n > high * 100 // percent:
-            continue
-        loose, whole = segments(low, high, percent)
-        # Partners in the band below are no larger than that band.
-        partner = n * 100 // percent if n <= high else high
-        spare.append(2 * loose + whole - 1 - most_differences(n, partner, percent))
-        marks.append(signatures(hashes, band, percent).view(np.int64))
-    return n, node, (len(data), packed), spare, marks
+    bands = list(enumerate(size_bands(percent, n)))[-2:]
+    near = [band for band, (low, high) in bands if low <= n <= high * 100 // percent]
+    marks = [signatures(hashes, band, percent).view(np.int64) for band in near]
+    return n, node, (len(data), packed), np.concatenate(marks) if marks else []
 
 
 def with_segments(docs: DataFrame, size: int, percent: int, keep: list[str]) -> DataFrame:
     """For each text its set's size and hash, the packed text, and segment hashes for up to two bands."""
     fields = (
-        "n_shingles bigint, node bigint, packed struct<size: bigint, data: binary>, "
-        "spare array<int>, marks array<array<bigint>>"
+        "n_shingles bigint, node bigint, packed struct<size: bigint, data: binary>, marks array<bigint>"
     )
     return with_text_values(docs, "text", fields, lambda: lambda data: described(data, size, percent), keep)
 
 
 def meeting_places(described_docs: DataFrame) -> DataFrame:
-    """(mark, node): segment hashes that several different sets have, without those left out."""
-    marks = (
-        described_docs.select("node", F.explode(F.arrays_zip("spare", "marks")).alias("band"))
-        .select("node", F.col("band.spare").alias("spare"), F.explode("band.marks").alias("mark"))
-    )
-    shared = (
-        marks.groupBy("mark")
-        .agg(F.count(F.lit(1)).alias("uses"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low <> high")
-        .select("mark", "uses")
-    )
-    whole = F.col("mark").bitwiseAND(F.lit(1)) == 1
-    most_used = Window.partitionBy("node", "spare", "whole").orderBy(F.desc("uses"), "mark")
+    """(mark, node): segment hashes that several sets have, without those left out."""
+    marks = described_docs.select("node", F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    spare = F.col("mark").bitwiseAND(F.lit(255))
+    most_used = Window.partitionBy("node", "spare").orderBy(F.desc("uses"), "mark")
     return (
         marks.join(shared, "mark")
         .distinct()
-        .withColumn("whole", whole)
+        .withColumn("spare", spare)
         .withColumn("place", F.row_number().over(most_used))
-        .where("not whole or place > spare")
+        .where("place > spare")
         .select("mark", "node")
     )
 
@@ -263,7 +253,7 @@ def similar_groups(
     known = with_segments(docs, size, percent, [identity]).checkpoint()
     members = meeting_places(known.where("size(marks) > 0")).checkpoint()
     nodes = members.select("node").distinct()
-    texts = known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("packed").alias("packed")).checkpoint()
+    texts = known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("packed").alias("packed"))
     roots = linked_sets(members, texts, size, percent)
     first = known.where("node is not null").groupBy("node").agg(F.min(identity).alias("first"))
     rooted = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()

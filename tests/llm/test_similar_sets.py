@@ -83,7 +83,6 @@ def test_similar_sets_share_more_segments_than_either_may_leave_out():
         for band, (low, high) in enumerate(jaccard.size_bands(percent, max(len(a), len(b)))):
             if all(low <= len(s) <= high * 100 // percent for s in (a, b)) and min(len(a), len(b)) <= high:
                 alike = np.intersect1d(*(jaccard.signatures(s, band, percent) for s in (a, b)))
-                loose, whole = jaccard.segments(low, high, percent)
-                spare = 2 * loose + whole - 1 - jaccard.most_differences(len(a), len(b), percent)
-                kept += (alike % 2 == 0).any() or len(alike) > spare
+                spare = jaccard.segments(low, high, percent)[2]
+                kept += (alike % 256 == 0).any() or len(alike) > spare
         assert kept
