@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,8 @@ def priced_products(rows: pa.Table) -> pa.Table:
     """Distances of the sources of two blocks over one slice of terms.
 
     ``rows`` has a source's share ``p`` of each ``term`` that it uses, and one row
-    without a term that gives its share of terms that it does not use.
+    without a term that gives its share of terms that it does not use and the number
+    of terms in the slice.
     """
     lang = rows["lang"][0].as_py()
     names, source = np.unique(rows["source"].to_numpy(zero_copy_only=False), return_inverse=True)
@@ -77,10 +79,11 @@ def priced_products(rows: pa.Table) -> pa.Table:
     term = rows["term"].combine_chunks().dictionary_encode()
     unused = term.indices.is_null().to_numpy(zero_copy_only=False)
     terms = len(term.dictionary)
-    if not terms:
-        return pa.table(dict.fromkeys(("lang", "source", "item"), pa.array([], pa.string())) | {"value": pa.array([], pa.int64())})
-    shares = np.empty((len(names), terms), np.int64)
+    # The last column stands for all terms of the slice that neither block uses.
+    shares = np.empty((len(names), terms + 1), np.int64)
     shares[source[unused]] = p[unused, None]
+    weight = np.ones((terms + 1, 1), np.float32)
+    weight[-1] = pc.max(rows["slice_terms"]).as_py() - terms
     at = term.indices.fill_null(0).to_numpy(zero_copy_only=False)
     shares[source[~unused], at[~unused]] = p[~unused]
     home = np.empty(len(names), np.int64)
@@ -88,14 +91,14 @@ def priced_products(rows: pa.Table) -> pa.Table:
     # An indicator column for each source and level.
     levels = [np.unique(row, return_inverse=True) for row in shares]
     first = np.concatenate(([0], np.cumsum([len(values) for values, _ in levels])))
-    columns = np.zeros((terms, first[-1]), np.float32)
+    columns = np.zeros((terms + 1, first[-1]), np.float32)
     for start, (_, level) in zip(first, levels, strict=False):
-        columns[np.arange(terms), start + level] = 1
+        columns[np.arange(terms + 1), start + level] = 1
     q = np.concatenate([values for values, _ in levels])
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     found = []
     for a in np.flatnonzero(home == low):
-        joint = columns[:, first[a] : first[a + 1]].T @ columns
+        joint = (weight * columns[:, first[a] : first[a + 1]]).T @ columns
         own = levels[a][0][:, None]
         price = (own - q) ** 2 // (own + q)
         sums = np.add.reduceat((joint.astype(np.int64) * price).sum(axis=0), first[:-1])
@@ -114,19 +117,17 @@ def pair_distances(used: DataFrame, groups: DataFrame) -> DataFrame:
     term's count ``n_lang`` in its language; ``groups`` the share ``p`` of terms
     that a source does not use.
     """
-    similar = F.floor(2 * F.log2("n_lang")).cast("int")
-    sliced = used.withColumn("size", similar)
-    parts = (
-        sliced.select("lang", "size", "term").distinct().groupBy("lang", "size")
-        .agg((1 + F.floor(F.count("term") / SLICE_TERMS)).cast("int").alias("parts"))
-    )
-    sliced = sliced.join(parts, ["lang", "size"]).withColumn("part", F.pmod(F.hash("term"), "parts"))
+    terms = used.select("lang", "term", F.floor(2 * F.log2("n_lang")).cast("int").alias("size")).distinct()
+    parts = terms.groupBy("lang", "size").agg((1 + F.floor(F.count("term") / SLICE_TERMS)).cast("int").alias("parts"))
+    place = F.pmod(F.hash("term"), F.col("parts")).alias("part")
+    terms = terms.join(parts, ["lang", "size"]).select("lang", "term", "size", place)
+    slices = terms.groupBy("lang", "size", "part").agg(F.count("term").alias("slice_terms"))
     blocks = groups.groupBy("lang").agg((1 + F.floor((F.count("source") - 1) / BLOCK_SOURCES)).cast("int").alias("blocks"))
     # Every source takes part in every slice, also with terms that it never uses.
-    unused = parts.select("lang", "size", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
-        groups.select("lang", "source", F.lit(None).cast("string").alias("term"), "p"), "lang"
-    )
-    rows = sliced.select("lang", "source", "term", "p", "size", "part").unionByName(unused).join(blocks, "lang")
+    unused = slices.join(groups.withColumn("term", F.lit(None).cast("string")), "lang")
+    columns = ["lang", "source", "term", "p", "size", "part", "slice_terms"]
+    rows = used.join(terms, ["lang", "term"]).withColumn("slice_terms", F.lit(0).cast("bigint")).select(columns)
+    rows = rows.union(unused.select(columns)).join(blocks, "lang")
     rows = (
         rows.withColumn("block", F.pmod(F.hash("source"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

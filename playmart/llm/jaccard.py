@@ -88,8 +88,8 @@ def segments(low: int, high: int, percent: int) -> tuple[int, int, int]:
         alike = beyond + loose * exp(-2 * members) * (1 + 2 * members)
         return whole + loose * (1 + 2 * members) + COMMON * alike
 
-    spares = {*range(4), *(needed // part for part in (16, 8, 4))}
-    weights = {needed + spare for spare in spares if needed // 16 <= spare < 256}
+    least = min(needed // 16, 255)
+    weights = {needed + spare for spare in (*range(4), least, needed // 8, needed // 4) if least <= spare < 256}
     loose, whole = min(((n, w - 2 * n) for w in weights for n in range(min(w // 2, 20) + 1)), key=cost)
     return loose, whole, 2 * loose + whole - needed
 

@@ -19,6 +19,7 @@ def made_up_texts() -> list[str | None]:
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 6))) for _ in range(400)]
     passage = rng.choices(words, k=50)
     texts: list[str | None] = [None, "", " \n\t", "one", "ONE", "two words", "x " * 5000, "x " * 4000]
+    texts += [" ".join(map(str, range(start, 60_000))) for start in (0, 3000, 30_000)]
     for length in (3, 5, 9, 10, 11, 13, 16, 20, 33, 60, 61, 150, 700):
         for _ in range(4):
             base = rng.choices(words, k=length)
