@@ -431,10 +431,9 @@ def create_warehouse_tables(spark: SparkSession, data_dir) -> DataFrame:
 
 
 def attached_warehouse(spark: SparkSession, data_dir) -> Warehouse:
-    """A fresh warehouse root whose live tables are the loaded tables of ``data_dir``."""
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    wh.attach({name: table_path(data_dir, stored) for name, stored in LOADED_TABLES.items()})
-    return wh
+    """A fresh warehouse root that builds on the loaded tables of ``data_dir``."""
+    base = {name: table_path(data_dir, stored) for name, stored in LOADED_TABLES.items()}
+    return Warehouse(spark, fresh_dir(spark, "warehouse"), base)
 
 
 def incremental_load_songplays(spark: SparkSession, data_dir) -> DataFrame:
@@ -452,7 +451,7 @@ def incremental_load_songplays(spark: SparkSession, data_dir) -> DataFrame:
 def upsert_users(spark: SparkSession, data_dir) -> DataFrame:
     """Merge the activity log's users into the loaded users table."""
     wh = attached_warehouse(spark, data_dir)
-    incremental.apply_users_batch(wh, activity_log(spark, data_dir))
+    incremental.load_users(wh, activity_log(spark, data_dir))
     return wh.table("users")
 
 
@@ -460,22 +459,22 @@ def merge_time_dimension(spark: SparkSession, data_dir) -> DataFrame:
     """Add the activity log's new play instants to the loaded time table (once per batch)."""
     wh = attached_warehouse(spark, data_dir)
     batch_id = build.input_fingerprint(spark, table_path(data_dir, "activity_log"))
-    incremental.apply_time_batch(wh, activity_log(spark, data_dir), batch_id)
-    incremental.apply_time_batch(wh, activity_log(spark, data_dir), batch_id)
+    incremental.load_time_batch(wh, activity_log(spark, data_dir), batch_id)
+    incremental.load_time_batch(wh, activity_log(spark, data_dir), batch_id)
     return wh.table("time_table")
 
 
 def upsert_songs(spark: SparkSession, data_dir) -> DataFrame:
     """Merge the song catalog feed into the loaded songs table."""
     wh = attached_warehouse(spark, data_dir)
-    incremental.apply_songs_feed(wh, song_catalog(spark, data_dir))
+    incremental.load_songs(wh, song_catalog(spark, data_dir))
     return wh.table("songs")
 
 
 def upsert_artists(spark: SparkSession, data_dir) -> DataFrame:
     """Merge the song catalog feed's artists into the loaded artists table."""
     wh = attached_warehouse(spark, data_dir)
-    incremental.apply_artists_feed(wh, song_catalog(spark, data_dir))
+    incremental.load_artists(wh, song_catalog(spark, data_dir))
     return wh.table("artists")
 
 
@@ -512,12 +511,9 @@ def publish_warehouse(spark: SparkSession, data_dir) -> DataFrame:
     """Publish the loaded tables, then a new build in their place; rows found and rows stored."""
     wh = Warehouse(spark, fresh_dir(spark, "published"))
     catalog_name = "playmart_" + wh.root.rsplit("-", 1)[-1][:12]
-    for name, df in loaded_warehouse(spark, data_dir).items():
-        wh.replace_table(name, df)
+    wh.load("loaded tables", whole=loaded_warehouse(spark, data_dir))
     publish_views(wh, catalog_name)
-    build.build_warehouse(
-        spark, table_path(data_dir, "song_catalog"), table_path(data_dir, "activity_log"), wh.root
-    )
+    wh.load("new build", whole=star.star_tables(song_catalog(spark, data_dir), activity_log(spark, data_dir)))
     publish_views(wh, catalog_name)
     wh.remove_replaced()
     counts = [

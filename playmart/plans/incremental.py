@@ -1,11 +1,9 @@
 """Incremental loads: merge a new feed batch into an existing warehouse.
 
-The merge functions are pure DataFrame transforms.  The ``load_*`` / ``apply_*``
-functions write the result into a ``Warehouse`` and switch to it: dimensions
-whose rows can change are rewritten copy-on-write (a new folder, then a
-manifest commit), while new play facts and new time rows, which never change
-existing rows, are appended as a new folder next to the old ones, once per
-batch.
+The merge functions are pure DataFrame transforms.  The ``load_*`` functions
+write the result into a ``Warehouse``: dimensions whose rows can change are
+written anew, while new play facts and new time rows, which never change
+existing rows, are added beside the old ones, once for each batch.
 
 Key matching is null-safe (a null key equals a null key), which Spark plans as
 an ordinary equi-join on the key plus its null flag.
@@ -13,12 +11,11 @@ an ordinary equi-join on the key plus its null flag.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart import schemas
 from playmart.operators.keys import with_stable_ids
 from playmart.plans.star import (
     dim_artists,
@@ -29,7 +26,7 @@ from playmart.plans.star import (
     play_instants,
     time_rows,
 )
-from playmart.sources.warehouse import HIGH_WATER_COLUMNS, TableChanged, Warehouse, write_table_stats
+from playmart.sources.warehouse import Warehouse
 
 
 def _replace_keys(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -83,123 +80,64 @@ def append_songplays(existing: DataFrame, log: DataFrame, catalog: DataFrame) ->
     return existing.unionByName(new_songplays(existing, log, catalog))
 
 
-# -- write and switch -----------------------------------------------------------
+# -- loads ----------------------------------------------------------------------
+
+
+def load_facts(wh: Warehouse, rows: DataFrame, batch: str) -> int:
+    """Add fact rows once for each batch, with ids above all that the table has; rows added."""
+    if wh.has(batch):
+        return 0
+    numbered = with_stable_ids(rows, "songplay_id", start=wh.highest("songplays", "songplay_id"))
+    return wh.load(batch, more={"songplays": numbered})["songplays"]
 
 
 def load_songplays_batch(wh: Warehouse, log: DataFrame, catalog: DataFrame, batch_id: str) -> int:
-    """Append the batch's play facts to the warehouse once; returns rows added.
+    """Add the batch's play facts to the warehouse once; returns rows added."""
+    return load_facts(wh, fact_rows(log, catalog), f"songplays/{batch_id}")
 
-    Loading a batch that the live manifest already records adds nothing.  New
-    ids continue from the highest id the manifest records, so the existing
-    fact is not scanned.
-    """
-    rows = fact_rows(log, catalog)
-    return append_with_ids(wh, rows, batch_id)
 
+def load_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
+    """Add the batch's new play instants to the time table once; returns rows added."""
+    fresh = new_time_rows(wh.table("time_table"), log)
+    return (wh.load(f"time_table/{batch_id}", more={"time_table": fresh}) or {"time_table": 0})["time_table"]
 
-def append_with_ids(
-    wh: Warehouse, rows: DataFrame, batch_id: str, *, stream: tuple[str, int] | None = None
-) -> int:
-    """Append fact rows once, with ids above all that the fact table has.
 
-    If another writer takes ids meanwhile, the rows are written again above those.
-    """
-    batch = None if stream else wh.batch_key("songplays", batch_id)
-    while True:
-        current = wh.manifest()
-        if wh.already_loaded(batch, stream, current):
-            return 0
-        first_id = wh.high_water("songplays", current)
-        if first_id is None:
-            known = current and "songplays" in current["tables"]
-            first_id = max_songplay_id(wh.table("songplays", current)) if known else 0
-        numbered = with_stable_ids(rows, "songplay_id", start=first_id)
-        try:
-            return wh.append_batch("songplays", numbered, batch_id, stream=stream, ids_after=first_id)
-        except TableChanged:
-            continue
-
-
-def _replace(wh: Warehouse, name: str, change: Callable[[DataFrame], DataFrame]) -> int:
-    """Replace a table by a changed version, made anew if another writer changes it first."""
-    while True:
-        current = wh.manifest()
-        try:
-            return wh.replace_table(name, change(wh.table(name, current)), current["tables"][name])
-        except TableChanged:
-            continue
-
-
-def apply_users_batch(wh: Warehouse, log: DataFrame) -> int:
-    """Write the upserted users table and switch to it; returns its row count."""
-    return _replace(wh, "users", lambda users: upsert_users(users, log))
-
-
-def apply_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
-    """Add the batch's new play instants to the time table; returns rows added.
-
-    Existing time rows never change, so only the new ones are written, as a
-    new data folder of the table, and the manifest switch makes the merged
-    table live.  A batch already recorded adds nothing.
-    """
-    current = wh.manifest()
-    if wh.already_loaded(wh.batch_key("time_table", batch_id), None, current):
-        return 0
-    fresh = new_time_rows(wh.table("time_table", current), log)
-    return wh.append_batch("time_table", fresh, batch_id)
+def load_users(wh: Warehouse, log: DataFrame) -> int:
+    """Write the merged users table in place of the old one; returns its row count."""
+    return wh.load(f"users/{uuid.uuid4()}", whole={"users": upsert_users(wh.table("users"), log)})["users"]
 
 
-def apply_songs_feed(wh: Warehouse, catalog: DataFrame) -> int:
-    """Write the upserted songs table and switch to it; returns its row count."""
-    return _replace(wh, "songs", lambda songs: upsert_songs(songs, catalog))
+def load_songs(wh: Warehouse, catalog: DataFrame) -> int:
+    """Write the merged songs table in place of the old one; returns its row count."""
+    return wh.load(f"songs/{uuid.uuid4()}", whole={"songs": upsert_songs(wh.table("songs"), catalog)})["songs"]
 
 
-def apply_artists_feed(wh: Warehouse, catalog: DataFrame) -> int:
-    """Write the upserted artists table and switch to it; returns its row count."""
-    return _replace(wh, "artists", lambda artists: upsert_artists(artists, catalog))
+def load_artists(wh: Warehouse, catalog: DataFrame) -> int:
+    """Write the merged artists table in place of the old one; returns its row count."""
+    return wh.load(f"artists/{uuid.uuid4()}", whole={"artists": upsert_artists(wh.table("artists"), catalog)})["artists"]
 
 
 def load_daily_batch(wh: Warehouse, catalog: DataFrame, log: DataFrame, batch_id: str) -> dict[str, tuple[int, int]]:
     """Bring all five tables up to date with one batch of both feeds; rows before and after.
 
-    The new data is written first and made live in one commit, so readers see
-    either no table changed or all five.  A stopped load leaves nothing live and
-    can be started again; a batch that is recorded already changes nothing.  If
-    another writer changes a table meanwhile, the batch is merged anew.
+    Readers see no table changed or all five.  A stopped load can be started
+    again, and a batch that is loaded already changes nothing.
     """
-    batch = wh.batch_key("warehouse", batch_id)
-    while True:
-        current = wh.manifest()
-        before = {name: current["rows"][name] for name in schemas.TABLE_NAMES}
-        if wh.already_loaded(batch, None, current):
-            return {name: (rows, rows) for name, rows in before.items()}
-        old = {name: wh.table(name, current) for name in schemas.TABLE_NAMES}
-        highest = wh.high_water("songplays", current)
-        if highest is None:
-            highest = max_songplay_id(old["songplays"])
-        replaced = {
+    old, before = wh.tables(), wh.row_counts()
+    highest = wh.highest("songplays", "songplay_id")
+    rows = wh.load(
+        f"warehouse/{batch_id}",
+        whole={
             "artists": upsert_artists(old["artists"], catalog),
             "songs": upsert_songs(old["songs"], catalog),
             "users": upsert_users(old["users"], log),
-        }
-        added = {
+        },
+        more={
             "time_table": new_time_rows(old["time_table"], log),
             "songplays": fact_songplays(log, catalog, first_id=highest),
-        }
-        folders, rows, high = {}, {}, {}
-        for name, df in {**replaced, **added}.items():
-            path = wh.new_table_path(name)
-            stats = write_table_stats(
-                df.select(*schemas.WAREHOUSE[name].names), path, max_of=HIGH_WATER_COLUMNS.get(name)
-            )
-            keeps = name in added
-            folders[name] = [*current["tables"][name], path] if keeps else [path]
-            rows[name] = stats["rows"] + (before[name] if keeps else 0)
-            high[name] = stats["max"]
-        high["songplays"] = max(highest, high["songplays"] or 0)
-        based_on = {name: current["tables"][name] for name in folders}
-        try:
-            if wh.commit(folders, rows, high_water=high, replaces=based_on, batch=batch):
-                return {name: (before[name], rows[name]) for name in schemas.TABLE_NAMES}
-        except TableChanged:
-            continue
+        },
+    )
+    if rows is None:
+        return {name: (count, count) for name, count in before.items()}
+    added = ("time_table", "songplays")
+    return {name: (count, rows[name] + (count if name in added else 0)) for name, count in before.items()}

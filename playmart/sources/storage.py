@@ -91,34 +91,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Make a file appear at ``path`` whole or not at all; fail if it already exists.
-
-    The text is written under a temporary name beside ``path`` and renamed,
-    which is atomic on HDFS and local disks (object stores show the object
-    only once it is complete).
-    """
-    fs, target = _filesystem(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(path)
-    temporary = f"{path}.{uuid.uuid4().hex}.tmp"
-    write_text_file(spark, temporary, text)
-    if not fs.rename(_filesystem(spark, temporary)[1], target):
-        raise FileExistsError(path)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """The UTF-8 text of the file at ``path``, or None if there is no such file."""
-    fs, hadoop_path = _filesystem(spark, path)
-    if not fs.exists(hadoop_path):
-        return None
-    stream = fs.open(hadoop_path)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def read_if_exists(
     spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 ) -> DataFrame | None:

@@ -1,29 +1,26 @@
-"""The warehouse store: five Parquet tables published together.
+"""The warehouse on disk: plain Parquet tables in one folder for each load.
 
 Layout under a warehouse root (any Hadoop-compatible URI)::
 
-    <root>/tables/<name>/<version>/part-*.parquet    table data, never rewritten
-    <root>/_manifests/<sequence>.json                manifests, one JSON object each
-    <root>/builds/<build>/done/<name>.json           per-table completion marks
-
-A manifest names the data folders of every table, their row counts, the
-batches already loaded and the highest ids.  The live state of the warehouse
-is the manifest with the highest sequence number.  A manifest is written under
-a temporary name and renamed into place, so it appears whole or not at all; a
-reader therefore sees either the old five tables or the new five, never a
-mix.  Data folders are written once and only referenced afterwards, so a
-stopped write leaves nothing that any manifest points at.  Manifests and
-marks are small files handled through the Hadoop FileSystem API, so switching
-tables costs no Spark job.
+    <root>/<number>-<batch>/whole/<table>/    the table as this load leaves it
+    <root>/<number>-<batch>/more/<table>/     rows that this load adds to the table
+    <root>/<number>-<batch>/_SUCCESS          written last; the load counts from then on
+
+Each table folder is an ordinary Parquet table that any job can open by its path.
+A table consists of its last whole folder and all later additions.  Readers
+ignore a load without its success file, so all tables of a load change together
+and a stopped load leaves nothing to be read.  Data is never changed in place.
+Loads come one after another: run one job at a time that writes to a root.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import os
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,60 +34,26 @@ from pyspark.sql.types import (
 )
 
 from playmart import schemas
-from playmart.sources.storage import (
-    glob_paths,
-    publish_text_file,
-    read_text_file,
-    remove_folder,
-    write_text_file,
-)
-
-# Columns whose highest value a manifest keeps per table, so that new ids can
-# continue without scanning the table.
-HIGH_WATER_COLUMNS = {"songplays": "songplay_id"}
-
-# Other writers that may come first before a commit gives up.
-MOST_ATTEMPTS = 100
-
-
-class TableChanged(RuntimeError):
-    """Another writer changed a table while a change based on its old state was made."""
-
+from playmart.sources.storage import glob_paths, remove_folder, write_text_file
 
 COUNTS = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )
 
 
-def write_table_stats(
-    df: DataFrame, path: str, mode: str = "errorifexists", max_of: str | None = None, **options
-) -> dict[str, int | None]:
-    """Write ``df`` as Parquet to ``path``; return its row count and the max of ``max_of``.
+def write_table(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
+) -> int:
+    """Write ``df`` as Parquet to ``path`` and return its row count.
 
-    Both figures are observed metrics of the write itself, so the data is not
-    scanned a second time.
+    The count is an observed metric of the write, so the data is not scanned again.
     """
-    obs = Observation(f"stats_{uuid.uuid4().hex}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if max_of:
-        metrics.append(F.max(max_of).cast("bigint").alias("max"))
-    writer = df.observe(obs, *metrics).write.mode(mode)
-    partition_by = options.pop("partition_by", None)
+    rows = Observation(f"rows_{uuid.uuid4().hex}")
+    writer = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.options(**options).parquet(path)
-    got = obs.get
-    return {"rows": int(got.get("rows", 0)), "max": got.get("max")}
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> int:
-    """Write ``df`` as Parquet to ``path`` and return its row count."""
-    return write_table_stats(df, path, mode, **options)["rows"]
-
-
-def _combine_high(a: int | None, b: int | None) -> int | None:
-    values = [v for v in (a, b) if v is not None]
-    return max(values) if values else None
+    writer.parquet(path)
+    return int(rows.get.get("rows", 0))
 
 
 def counts_frame(spark: SparkSession, rows: Mapping[str, int]) -> DataFrame:
@@ -105,286 +68,160 @@ def _in_table_order(name: str, df: DataFrame) -> DataFrame:
     return df.select(*schema.names) if schema is not None else df
 
 
+def _tail(path: str, parts: int, drop: int = 0) -> str:
+    """The last ``parts`` names of a path, without the ``drop`` last of them."""
+    names = path.split("/")
+    return "/".join(names[len(names) - parts : len(names) - drop])
+
+
 class Warehouse:
-    """A warehouse root whose tables are switched together by manifests."""
+    """The tables under a root, and new loads into them.
+
+    ``base`` names Parquet tables of an earlier warehouse by their paths.  Loads
+    build on them; they are read, never written.
+    """
 
-    def __init__(self, spark: SparkSession, root) -> None:
+    def __init__(self, spark: SparkSession, root, base: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
-        # Data folders that this object has made, with the time of each.
+        self.base = dict(base or {})
+        # Table folders that this object has written, with the time of each.
         self._made: dict[str, float] = {}
 
     # -- reading -----------------------------------------------------------
-    def manifest(self) -> dict | None:
-        """The live manifest, or None for an empty root.
-
-        Only the newest manifest is read, so a lookup does not read the
-        history of commits.
-        """
-        found = glob_paths(self.spark, f"{self.root}/_manifests/*.json")
-        if not found:
-            return None
-        newest = max(found, key=lambda p: int(p.rsplit("/", 1)[-1].split(".")[0]))
-        text = read_text_file(self.spark, newest)
-        return json.loads(text) if text else None
+    def folders(self) -> dict[str, list[str]]:
+        """The data folders of every table, oldest first."""
+        complete = {_tail(path, 2, 1) for path in glob_paths(self.spark, f"{self.root}/*/_SUCCESS")}
+        found = {name: [path] for name, path in self.base.items()}
+        for path in sorted(glob_paths(self.spark, f"{self.root}/*/{{whole,more}}/*")):
+            load, kind, name = _tail(path, 3).split("/")
+            if load in complete:
+                found[name] = [*(found.get(name, []) if kind == "more" else []), path]
+        return found
 
     def exists(self) -> bool:
-        return self.manifest() is not None
+        """Whether the root holds all five tables."""
+        return set(schemas.TABLE_NAMES) <= set(self.folders())
 
-    def table(self, name: str, manifest: dict | None = None) -> DataFrame:
-        """One table of the live build, read with its declared schema."""
-        manifest = manifest or self.manifest()
-        if manifest is None or name not in manifest["tables"]:
-            raise FileNotFoundError(f"warehouse {self.root} has no table {name}")
-        paths = manifest["tables"][name]
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = schemas.WAREHOUSE.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
+    def table(self, name: str) -> DataFrame:
+        """One table, read with its declared schema."""
+        paths = self.folders().get(name)
+        if not paths:
+            raise FileNotFoundError(f"warehouse {self.root} has no table {name}")
+        return self._read(name, paths)
+
     def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Table ``name``, or an empty frame of ``schema`` if nothing was written yet."""
-        manifest = self.manifest()
-        if manifest is None or name not in manifest["tables"]:
-            return self.spark.createDataFrame([], schema)
-        return self.table(name, manifest)
+        paths = self.folders().get(name)
+        return self._read(name, paths) if paths else self.spark.createDataFrame([], schema)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All five tables of one manifest, so they always come from the same build."""
-        manifest = self.manifest()
-        return {name: self.table(name, manifest) for name in schemas.TABLE_NAMES}
+        """All five tables as the same load left them."""
+        found = self.folders()
+        missing = [name for name in schemas.TABLE_NAMES if name not in found]
+        if missing:
+            raise FileNotFoundError(f"warehouse {self.root} has no {', '.join(missing)}")
+        return {name: self._read(name, found[name]) for name in schemas.TABLE_NAMES}
 
     def row_counts(self) -> dict[str, int]:
-        manifest = self.manifest()
-        return dict(manifest["rows"]) if manifest else {}
-
-    # -- writing -----------------------------------------------------------
-    def new_table_path(self, name: str) -> str:
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        self._made[path] = time.time()
-        return path
-
-    def remove_replaced(self, keep_seconds: float = 0) -> list[str]:
-        """Delete data folders that this object made and the live state no longer uses.
-
-        Folders younger than ``keep_seconds`` stay, for readers of the state
-        before.  Folders that others made are never touched.
-        """
-        live = {path for paths in ((self.manifest() or {}).get("tables") or {}).values() for path in paths}
-        oldest = time.time() - keep_seconds
-        gone = [path for path, made in self._made.items() if path not in live and made <= oldest]
-        for path in gone:
-            remove_folder(self.spark, path)
-            del self._made[path]
-        return gone
+        """Rows of each of the five tables, counted from the files' footers."""
+        return {name: df.count() for name, df in self.tables().items()}
+
+    def highest(self, name: str, column: str) -> int:
+        """The highest value of a column whose values grow from load to load; 0 without any."""
+        for path in reversed(self.folders().get(name, [])):
+            value = self._read(name, [path]).agg(F.max(column)).first()[0]
+            if value is not None:
+                return int(value)
+        return 0
+
+    # -- loading -----------------------------------------------------------
+    @staticmethod
+    def _key(batch: str) -> str:
+        return hashlib.sha256(batch.encode()).hexdigest()[:24]
 
-    def stored(self, name: str) -> list[str]:
-        """All data folders kept for a table, in use or not."""
-        patterns = (f"{self.root}/tables/{name}/*", f"{self.root}/builds/*/{name}/*")
-        return [path for pattern in patterns for path in glob_paths(self.spark, pattern)]
+    def has(self, batch: str) -> bool:
+        """Whether a batch is loaded and some of its data still in use.
 
-    def commit(
-        self,
-        tables: Mapping[str, list[str]],
-        rows: Mapping[str, int],
-        *,
-        build_id: str | None = None,
-        high_water: Mapping[str, int | None] | None = None,
-        replaces: Mapping[str, list[str] | None] | None = None,
-        ids_after: int | None = None,
-        batch: str | None = None,
-        stream: tuple[str, int] | None = None,
-    ) -> dict | None:
-        """Publish a new manifest made from the live one and this change.
-
-        The given data folders are added to their tables.  Tables named in
-        ``replaces`` consist of the given folders alone; if the value there is a
-        list, the table must still have exactly those folders, otherwise
-        ``TableChanged`` is raised.  ``ids_after`` says above which highest id new
-        ids were given; if another writer has taken ids since, the same error
-        is raised.  Other tables keep their folders.
-
-        A manifest file is never replaced.  When another writer takes the next
-        number first, the change is applied to that writer's state instead, so
-        neither is lost.  Returns None, and changes nothing, if the batch or
-        stream progress is recorded already.
+        A full refresh replaces all data, so earlier batches can be loaded again.
         """
-        replaces = replaces or {}
-        for _ in range(MOST_ATTEMPTS):
-            current = self.manifest() or {}
-            if self.already_loaded(batch, stream, current):
-                return None
-            merged_tables = dict(current.get("tables") or {})
-            merged_rows = dict(current.get("rows") or {})
-            merged_high = dict(current.get("high_water") or {})
-            merged_progress = dict(current.get("progress") or {})
-            batches = list(current.get("batches") or [])
-            for name, paths in tables.items():
-                old = merged_tables.get(name, [])
-                high = (high_water or {}).get(name)
-                if name in replaces:
-                    if replaces[name] is not None and replaces[name] != old:
-                        raise TableChanged(f"{name} was changed by another writer")
-                    merged_tables[name], merged_rows[name] = list(paths), int(rows[name])
-                    merged_high.pop(name, None)
-                else:
-                    if ids_after is not None and (merged_high.get(name) or 0) > ids_after:
-                        raise TableChanged(f"{name} was given new ids by another writer")
-                    merged_tables[name] = [*old, *paths]
-                    merged_rows[name] = int(merged_rows.get(name, 0)) + int(rows[name])
-                    high = _combine_high(merged_high.get(name), high)
-                if high is not None:
-                    merged_high[name] = int(high)
-            if build_id:
-                # A full refresh starts its tables' batches anew.
-                batches = [b for b in batches if b.split("/", 1)[0] not in tables]
-            if stream:
-                merged_progress[stream[0]] = int(stream[1])
-            elif batch:
-                batches.append(batch)
-            sequence = current.get("sequence", 0) + 1
-            record = {
-                "sequence": sequence,
-                "build_id": build_id or current.get("build_id"),
-                "tables": merged_tables,
-                "rows": merged_rows,
-                "batches": batches,
-                "high_water": merged_high,
-                "progress": merged_progress,
-            }
-            try:
-                publish_text_file(
-                    self.spark, f"{self.root}/_manifests/{sequence:012d}.json", json.dumps(record)
-                )
-                return record
-            except FileExistsError:
-                continue
-        raise RuntimeError(f"no manifest could be published under {self.root}")
-
-    def attach(self, paths: Mapping[str, str]) -> dict:
-        """Register existing Parquet tables (no copy) as the live state.
-
-        Counts rows (from Parquet footers) and, for tables with an id column,
-        reads its highest value once, so later loads need not.
-        """
-        rows, high = {}, {}
-        for name, path in paths.items():
-            df = self.spark.read.parquet(os.fspath(path))
-            col = HIGH_WATER_COLUMNS.get(name)
-            if col:
-                got = df.agg(F.count(F.lit(1)), F.max(col)).first()
-                rows[name], high[name] = got[0], got[1]
-            else:
-                rows[name] = df.count()
-        return self.commit(
-            {k: [os.fspath(v)] for k, v in paths.items()}, rows,
-            high_water=high, replaces=dict.fromkeys(paths),
-        )
+        used = (_tail(path, 3, 2) for paths in self.folders().values() for path in paths)
+        return any(load.endswith(f"-{self._key(batch)}") for load in used)
 
-    def high_water(self, name: str, manifest: dict | None = None) -> int | None:
-        """The highest id of table ``name`` recorded in the manifest, if known."""
-        manifest = manifest or self.manifest()
-        return ((manifest or {}).get("high_water") or {}).get(name)
+    def _place(self, batch: str) -> str:
+        """Where to load a batch: the folder of its stopped load, or a new one.
 
-    def replace_table(self, name: str, df: DataFrame, based_on: list[str] | None = None) -> int:
-        """Write ``df`` as a new version of ``name`` and switch to it.
-
-        ``based_on`` names the data folders from which ``df`` was made (by
-        default the live ones); ``TableChanged`` is raised if the table has
-        others by the time of the switch.
+        Tables that the stopped load finished are kept.  If it left part of a
+        table, or if another load came after it, all is written anew.
         """
-        if based_on is None:
-            based_on = self.folders(name)
-        path = self.new_table_path(name)
-        stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
-        self.commit(
-            {name: [path]}, {name: stats["rows"]},
-            high_water={name: stats["max"]}, replaces={name: based_on},
-        )
-        return stats["rows"]
-
-    def folders(self, name: str) -> list[str]:
-        """The data folders of a table in the live state; none if it does not exist."""
-        return list(((self.manifest() or {}).get("tables") or {}).get(name, []))
-
-    def append_batch(
+        loads = sorted(_tail(path, 1) for path in glob_paths(self.spark, f"{self.root}/*-*"))
+        last = loads[-1] if loads else "0-"
+        folder = f"{self.root}/{last}"
+        if last.endswith(f"-{self._key(batch)}") and not glob_paths(self.spark, f"{folder}/_SUCCESS"):
+            begun = {_tail(path, 3, 1) for path in glob_paths(self.spark, f"{folder}/*/*/[^_.]*")}
+            if begun <= self._finished(folder):
+                return folder
+        return f"{self.root}/{int(last.split('-')[0]) + 1:012d}-{self._key(batch)}"
+
+    def _finished(self, folder: str) -> set[str]:
+        """The tables of a load, as whole/<table> or more/<table>, that are written to the end."""
+        return {_tail(path, 3, 1) for path in glob_paths(self.spark, f"{folder}/*/*/_SUCCESS")}
+
+    def load(
         self,
-        name: str,
-        df: DataFrame,
-        batch_id: str,
-        *,
-        stream: tuple[str, int] | None = None,
-        ids_after: int | None = None,
-    ) -> int:
-        """Add ``df`` to table ``name`` as a new data folder, once per batch.
-
-        The old data is not rewritten.  A batch is identified either by its
-        table and ``batch_id``, kept in the manifest's list of loaded batches,
-        or, for a stream, by ``stream = (stream_name, micro_batch_id)``:
-        micro-batch ids only grow, so the manifest keeps just the last one per
-        stream and its size does not grow with the stream's age.  A batch the
-        live manifest already records adds nothing; a batch whose write was
-        stopped before its manifest was committed is simply written again to a
-        new folder.  See ``commit`` for ``ids_after``.
+        batch: str,
+        whole: Mapping[str, DataFrame] | None = None,
+        more: Mapping[str, DataFrame] | None = None,
+    ) -> dict[str, int] | None:
+        """Replace the tables in ``whole`` and add to those in ``more``, all at once.
+
+        Returns the rows written for each table, or None, without any change, if
+        ``batch`` is loaded already.  The tables are written at the same time, so
+        small ones do not wait for large ones.
         """
-        batch = None if stream else self.batch_key(name, batch_id)
-        if self.already_loaded(batch, stream, self.manifest()):
-            return 0
-        path = self.new_table_path(name)
-        stats = write_table_stats(_in_table_order(name, df), path, max_of=HIGH_WATER_COLUMNS.get(name))
-        record = self.commit(
-            {name: [path]}, {name: stats["rows"]},
-            high_water={name: stats["max"]}, ids_after=ids_after, batch=batch, stream=stream,
-        )
-        return stats["rows"] if record else 0
+        if self.has(batch):
+            return None
+        folder = self._place(batch)
+        finished = self._finished(folder)
+        parts = {f"whole/{name}": df for name, df in (whole or {}).items()}
+        parts |= {f"more/{name}": df for name, df in (more or {}).items()}
+
+        def write(part: str) -> int:
+            path = f"{folder}/{part}"
+            if part in finished:
+                return self.spark.read.parquet(path).count()
+            self._made[path] = time.time()
+            schema = schemas.WAREHOUSE.get(_tail(part, 1))
+            df = parts[part]
+            return write_table(df.select(*schema.names) if schema is not None else df, path, "append")
+
+        with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+            rows = dict(zip((_tail(part, 1) for part in parts), pool.map(write, parts), strict=True))
+        write_text_file(self.spark, f"{folder}/_SUCCESS", "")
+        return rows
 
-    @staticmethod
-    def batch_key(name: str, batch_id: str) -> str:
-        """How the manifest records a batch of a table."""
-        return f"{name}/{batch_id}"
+    def stored(self, name: str) -> list[str]:
+        """All data folders kept for a table, in use or not."""
+        return glob_paths(self.spark, f"{self.root}/*/*/{name}")
 
-    def compact(self, name: str) -> int:
-        """Rewrite table ``name`` from its many data folders into one; same rows.
+    def remove_replaced(self, keep_seconds: float = 0) -> list[str]:
+        """Delete table folders that this object wrote and no table uses any more.
 
-        Appended batches and stream micro-batches each add a folder; an
-        occasional compaction keeps reads from listing thousands of them.
+        Folders younger than ``keep_seconds`` stay, for readers that opened the
+        tables before.  Folders that others wrote are never touched.
         """
-        current = self.manifest()
-        return self.replace_table(name, self.table(name, current), current["tables"][name])
-
-    @staticmethod
-    def already_loaded(batch: str | None, stream: tuple[str, int] | None, manifest: dict | None) -> bool:
-        """Whether the manifest records this batch (by id, or by stream progress)."""
-        if not manifest:
-            return False
-        if stream is not None:
-            done = (manifest.get("progress") or {}).get(stream[0])
-            return done is not None and stream[1] <= done
-        return batch is not None and batch in (manifest.get("batches") or [])
-
-    # -- builds --------------------------------------------------------------
-    def build_dir(self, build_id: str) -> str:
-        return f"{self.root}/builds/{build_id}"
-
-    def finished_tables(self, build_id: str) -> dict[str, dict]:
-        """Tables of ``build_id`` whose write completed, with their folder and count.
-
-        A mark cut short by a stop does not parse and counts as absent, so its
-        table is written again.
-        """
-        marks = {}
-        for path in glob_paths(self.spark, f"{self.build_dir(build_id)}/done/*.json"):
-            try:
-                mark = json.loads(read_text_file(self.spark, path) or "")
-            except json.JSONDecodeError:
-                continue
-            marks[mark["table_name"]] = mark
-        return marks
-
-    def mark_finished(
-        self, build_id: str, name: str, path: str, rows: int, high_water: int | None = None
-    ) -> None:
-        mark = {"table_name": name, "path": path, "row_count": int(rows), "high_water": high_water}
-        write_text_file(self.spark, f"{self.build_dir(build_id)}/done/{name}.json", json.dumps(mark))
+        used = {_tail(path, 3) for paths in self.folders().values() for path in paths}
+        oldest = time.time() - keep_seconds
+        gone = [path for path, made in self._made.items() if _tail(path, 3) not in used and made <= oldest]
+        for path in gone:
+            remove_folder(self.spark, path)
+            del self._made[path]
+        return gone
 
 
 def load_warehouse(spark: SparkSession, root) -> dict[str, DataFrame]:
@@ -406,10 +243,10 @@ def publish_views(wh: Warehouse, database: str) -> None:
     or the new one.
     """
     wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    current = wh.manifest()
+    found = wh.folders()
     for name in schemas.TABLE_NAMES:
         columns = ", ".join(f"`{c}`" for c in schemas.WAREHOUSE[name].names)
-        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in current["tables"][name]]
+        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in found[name]]
         wh.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {' UNION ALL '.join(parts)}")
 
 

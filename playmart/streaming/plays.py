@@ -5,10 +5,9 @@ in arrival order when files are named by arrival).  Each query keeps its
 progress in a checkpoint folder; restarted with the same checkpoint it resumes
 after the last committed micro-batch.
 
-Sinks are tables in a ``Warehouse`` store.  Every micro-batch is written to a
-new data folder and then recorded, as the stream's last committed batch id,
-in a manifest commit; a batch that is replayed after a stop finds its id
-already covered and writes nothing, so no row is lost or counted twice, and
+Sinks are tables in a ``Warehouse``.  Every micro-batch is a load of its own,
+named after the checkpoint and the batch; a batch that is replayed after a stop
+finds itself loaded and writes nothing, so no row is lost or counted twice, and
 readers never see a half-written batch.
 """
 
@@ -23,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from playmart import schemas
 from playmart.functions.columns import MICROS_PER_DAY, millis_to_timestamp, utc_date
 from playmart.operators.keys import shuffle_partitions
-from playmart.plans.incremental import append_with_ids
+from playmart.plans.incremental import load_facts
 from playmart.plans.star import fact_rows, filter_plays
 from playmart.sources.storage import is_folder
 from playmart.sources.warehouse import Warehouse
@@ -35,18 +34,13 @@ DAILY_UPDATES = StructType(
         StructField("song", StringType()),
         StructField("artist", StringType()),
         StructField("play_count", LongType()),
-        StructField("_batch", LongType()),
     ]
 )
-USER_UPDATES = StructType(
-    [*schemas.USERS.fields, StructField("_batch", LongType())]
-)
 HOURLY_UPDATES = StructType(
     [
         StructField("hour_start", TimestampType()),
         StructField("hour_end", TimestampType()),
         StructField("play_count", LongType()),
-        StructField("_batch", LongType()),
     ]
 )
 
@@ -119,7 +113,7 @@ def start_songplays_stream(
     facts = fact_rows(log_stream, partitioned_catalog(catalog) if cache_catalog else catalog)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_with_ids(wh, batch, f"stream-{batch_id}", stream=(f"songplays:{checkpoint}", batch_id))
+        load_facts(wh, batch, f"songplays:{checkpoint}:{batch_id}")
 
     query = _writer(facts, checkpoint, "songplays_stream", available_now).foreachBatch(write_batch).start()
     return _run(query) if available_now else query
@@ -128,45 +122,38 @@ def start_songplays_stream(
 # -- latest value per key -----------------------------------------------------------
 
 
-def latest_rows(updates: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Resolve an update log: for each key, the values from the latest micro-batch."""
-    latest = F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def latest_rows(wh: Warehouse, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The rows of an update log that no later load has replaced, one for each key.
 
+    The load's number is in the path of the file, so a stream that begins anew
+    with another checkpoint still comes after the updates of the earlier one.
+    """
+    updates = wh.table_or_empty(table, schema)
+    load = F.lit(0).cast("bigint")
+    if table in wh.folders():
+        load = F.regexp_extract("_metadata.file_path", r"/(\d{12})-[0-9a-f]{24}/", 1).cast("bigint")
+    return _latest(updates.withColumn("_load", load), schema, keys)
 
-def compact_updates(wh: Warehouse, table: str, keys: list[str], value_cols: list[str]) -> int:
-    """Rewrite an update log as one folder holding only the latest row per key.
 
-    Reads of the log then touch one folder instead of one per micro-batch.
-    Recorded batch ids stay in the manifest, so replayed batches are still
-    skipped.  Returns the number of rows kept.
-    """
-    current = wh.manifest()
-    updates = wh.table(table, current)
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols, "_batch"), F.col("_batch")).alias("_v")
-    )
-    return wh.replace_table(
-        table,
-        latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*value_cols, "_batch"]]),
-        current["tables"][table],
-    )
+def _latest(updates: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+    values = [name for name in schema.names if name not in keys]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_load").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{name}").alias(name) for name in values])
 
 
 def _append_updates(
-    wh: Warehouse,
-    table: str,
-    prefix: str,
-    keys: list[str],
-    value_cols: list[str],
-    compact_every: int | None,
-    checkpoint: str,
+    wh: Warehouse, table: str, schema: StructType, keys: list[str], compact_every: int | None, checkpoint: str
 ):
+    """Write each micro-batch to an update log; every so often as one table with the latest rows."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        wh.append_batch(table, rows, f"{prefix}-{batch_id}", stream=(f"{table}:{checkpoint}", batch_id))
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_updates(wh, table, keys, value_cols)
+        name = f"{table}:{checkpoint}:{batch_id}"
+        if not compact_every or batch_id == 0 or batch_id % compact_every:
+            wh.load(name, more={table: batch})
+            return
+        known = latest_rows(wh, table, schema, keys).withColumn("_load", F.lit(0))
+        both = known.unionByName(batch.withColumn("_load", F.lit(1)))
+        wh.load(name, whole={table: _latest(both, schema, keys)})
 
     return write_batch
 
@@ -207,8 +194,7 @@ def start_daily_play_counts_stream(
     )
     writer = _writer(counts, checkpoint, "daily_play_counts", available_now).outputMode("update")
     sink = _append_updates(
-        wh, "daily_play_count_updates", "daily", ["day_start", "song", "artist"], ["play_count"],
-        compact_every, checkpoint,
+        wh, "daily_play_count_updates", DAILY_UPDATES, ["day_start", "song", "artist"], compact_every, checkpoint
     )
     query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
@@ -216,8 +202,7 @@ def start_daily_play_counts_stream(
 
 def daily_play_counts(wh: Warehouse) -> DataFrame:
     """The current per-day, per-track play counts kept by the stream."""
-    updates = wh.table_or_empty("daily_play_count_updates", DAILY_UPDATES)
-    latest = latest_rows(updates, ["day_start", "song", "artist"], ["play_count"])
+    latest = latest_rows(wh, "daily_play_count_updates", DAILY_UPDATES, ["day_start", "song", "artist"])
     return latest.select(utc_date("day_start").alias("play_day"), "song", "artist", "play_count")
 
 
@@ -248,22 +233,14 @@ def start_user_levels_stream(
     latest = plays.groupBy(F.col("userId").alias("user_id")).agg(F.max_by(attrs, order).alias("u"))
     updates = latest.select("user_id", "u.*")
     writer = _writer(updates, checkpoint, "user_levels", available_now).outputMode("update")
-    sink = _append_updates(
-        wh, "user_level_updates", "users", ["user_id"], ["first_name", "last_name", "gender", "level"],
-        compact_every, checkpoint,
-    )
+    sink = _append_updates(wh, "user_level_updates", schemas.USERS, ["user_id"], compact_every, checkpoint)
     query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
 
 
 def user_levels(wh: Warehouse) -> DataFrame:
     """The users dimension as kept by the stream."""
-    latest = latest_rows(
-        wh.table_or_empty("user_level_updates", USER_UPDATES),
-        ["user_id"],
-        ["first_name", "last_name", "gender", "level"],
-    )
-    return latest.select(*schemas.USERS.names)
+    return latest_rows(wh, "user_level_updates", schemas.USERS, ["user_id"])
 
 
 def start_hourly_plays_stream(
@@ -296,8 +273,7 @@ def start_hourly_plays_stream(
     )
     writer = _writer(hourly, checkpoint, "hourly_plays", available_now).outputMode("update")
     sink = _append_updates(
-        wh, "hourly_play_updates", "hourly", ["hour_start", "hour_end"], ["play_count"],
-        compact_every, checkpoint,
+        wh, "hourly_play_updates", HOURLY_UPDATES, ["hour_start", "hour_end"], compact_every, checkpoint
     )
     query = writer.foreachBatch(sink).start()
     return _run(query) if available_now else query
@@ -305,5 +281,4 @@ def start_hourly_plays_stream(
 
 def hourly_plays(wh: Warehouse) -> DataFrame:
     """The current plays per hour kept by the stream."""
-    updates = wh.table_or_empty("hourly_play_updates", HOURLY_UPDATES)
-    return latest_rows(updates, ["hour_start", "hour_end"], ["play_count"])
+    return latest_rows(wh, "hourly_play_updates", HOURLY_UPDATES, ["hour_start", "hour_end"])

@@ -1,10 +1,11 @@
-"""Warehouse publishing: atomic switch, restart after a stop, once-only batches.
+"""Warehouse loads: all tables at once, restart after a stop, once-only batches.
 
 Users and events built here are made up for the tests.
 """
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -14,12 +15,7 @@ from playmart import schemas
 from playmart.plans import build, incremental
 from playmart.plans.star import star_tables
 from playmart.sources.feeds import read_activity_log, read_song_catalog
-from playmart.sources.warehouse import (
-    TableChanged,
-    Warehouse,
-    create_warehouse_tables,
-    schema_mismatches,
-)
+from playmart.sources.warehouse import Warehouse, create_warehouse_tables, schema_mismatches
 from tests import sample
 
 
@@ -35,47 +31,66 @@ def _content(tables):
     return {name: sorted(map(tuple, df.collect()), key=repr) for name, df in tables.items()}
 
 
-def test_resume_after_a_stop_matches_an_uninterrupted_build(spark, feeds):
+def _stopped_load(spark, root, batch, frames):
+    """A load that wrote some tables and stopped before its success file."""
+    wh = Warehouse(spark, root)
+    wh.load(batch, whole=frames)
+    (success,) = glob.glob(f"{root}/*/_SUCCESS")
+    os.rename(success, f"{success}.not-written")
+    assert not wh.folders()  # readers see nothing of the stopped run
+    return os.path.dirname(success)
+
+
+@pytest.mark.parametrize("part_of_a_table", [False, True])
+def test_resume_after_a_stop_matches_an_uninterrupted_build(spark, feeds, part_of_a_table):
     songs, logs = feeds
-    clean_root, stopped_root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    clean_root, root = tempfile.mkdtemp(), tempfile.mkdtemp()
     build.resume_build_warehouse(spark, songs, logs, clean_root, fmt="json")
-
-    # A run stopped after two tables, with half-written junk left in a third
-    # (the junk file is made up for the test).
-    catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
-    build_id = build.input_fingerprint(spark, songs, logs)
-    wh = Warehouse(spark, stopped_root)
-    build.write_build_tables(wh, build_id, star_tables(catalog, log), ["artists", "songs"])
-    junk = f"{wh.build_dir(build_id)}/songplays/stopped-write"
-    os.makedirs(junk)
-    with open(f"{junk}/part-00000.parquet", "wb") as fh:
-        fh.write(b"truncated")
-    assert wh.manifest() is None  # readers see nothing of the stopped run
-    finished_before = wh.finished_tables(build_id)
-
-    counts = build.resume_build_warehouse(spark, songs, logs, stopped_root, fmt="json")
-    assert dict(counts.collect()) == Warehouse(spark, clean_root).row_counts()
+    frames = star_tables(read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json"))
+    batch = build.input_fingerprint(spark, songs, logs)
+    stopped = _stopped_load(spark, root, batch, {name: frames[name] for name in ("artists", "songs")})
+    os.makedirs(f"{stopped}/whole/songplays/_temporary/0")
+    if part_of_a_table:
+        # Made up for the test: a file that was being moved into place.
+        with open(f"{stopped}/whole/songplays/part-00000.parquet", "wb") as fh:
+            fh.write(b"truncated")
+
+    counts = build.resume_build_warehouse(spark, songs, logs, root, fmt="json")
+    wh = Warehouse(spark, root)
+    assert dict(counts.collect()) == Warehouse(spark, clean_root).row_counts() == wh.row_counts()
     assert _content(wh.tables()) == _content(Warehouse(spark, clean_root).tables())
-    manifest = wh.manifest()
-    for name in ("artists", "songs"):
-        assert manifest["tables"][name] == [finished_before[name]["path"]]
+    # Finished tables are kept unless the stopped load has to be left aside.
+    assert (stopped in wh.folders()["artists"][0]) is not part_of_a_table
 
     # Rerunning after success changes nothing.
-    build.resume_build_warehouse(spark, songs, logs, stopped_root, fmt="json")
-    assert wh.manifest()["sequence"] == manifest["sequence"]
+    before = wh.folders()
+    build.resume_build_warehouse(spark, songs, logs, root, fmt="json")
+    assert wh.folders() == before
 
 
 def test_full_refresh_switches_all_tables_together(spark, feeds):
     songs, logs = feeds
     root = tempfile.mkdtemp()
-    build.build_warehouse(spark, songs, logs, root, fmt="json")
-    first = Warehouse(spark, root).manifest()
-    build.build_warehouse(spark, songs, logs, root, fmt="json")
-    second = Warehouse(spark, root).manifest()
-    assert second["sequence"] == first["sequence"] + 1
-    assert set(second["tables"]) == set(schemas.TABLE_NAMES)
-    assert all(second["tables"][t] != first["tables"][t] for t in schemas.TABLE_NAMES)
-    assert second["rows"] == first["rows"]
+    first = dict(build.build_warehouse(spark, songs, logs, root, fmt="json").collect())
+    before = Warehouse(spark, root).folders()
+    second = dict(build.build_warehouse(spark, songs, logs, root, fmt="json").collect())
+    after = Warehouse(spark, root).folders()
+    assert first == second and set(after) == set(schemas.TABLE_NAMES)
+    assert len({path.split("/")[-3] for paths in after.values() for path in paths}) == 1
+    assert all(after[name] != before[name] for name in after)
+    # Each table is an ordinary Parquet table at its path.
+    assert spark.read.parquet(*after["songplays"]).count() == second["songplays"]
+
+
+def test_a_batch_can_be_loaded_again_after_a_full_refresh(spark, feeds):
+    songs, logs = feeds
+    root = tempfile.mkdtemp()
+    catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
+    wh = Warehouse(spark, root)
+    for _ in range(2):
+        build.build_warehouse(spark, songs, logs, root, fmt="json")
+        counts = incremental.load_daily_batch(wh, catalog, log, "monday")
+        assert counts["songplays"] == (6, 12) and wh.table("songplays").count() == 12
 
 
 def test_loading_a_batch_twice_adds_nothing(spark, feeds):
@@ -83,45 +98,25 @@ def test_loading_a_batch_twice_adds_nothing(spark, feeds):
     root = tempfile.mkdtemp()
     build.build_warehouse(spark, songs, logs, root, fmt="json")
     wh = Warehouse(spark, root)
-    first = wh.high_water("songplays")
+    first = wh.highest("songplays", "songplay_id")
     catalog, log = read_song_catalog(spark, songs, "json"), read_activity_log(spark, logs, "json")
     assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 6
     assert incremental.load_songplays_batch(wh, log, catalog, "batch-1") == 0
     ids = [r.songplay_id for r in wh.table("songplays").collect()]
     assert len(ids) == len(set(ids)) == 12 and sum(i > first for i in ids) == 6
     # The same batch name means another batch for another table.
-    assert incremental.apply_time_batch(wh, log.withColumn("ts", log["ts"] + 1), "batch-1") == 5
-
-
-def test_a_writer_that_comes_in_between_loses_nothing(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp())
-    row = spark.createDataFrame([("1", "A", "B", "F", "free")], schemas.USERS)
-    wh.append_batch("users", row, "start")
-
-    class Slow(Warehouse):
-        """Another writer finishes while this one writes its data."""
-
-        def new_table_path(self, name):
-            wh.append_batch("users", row, "other")
-            return super().new_table_path(name)
-
-    slow = Slow(spark, wh.root)
-    assert slow.append_batch("users", row, "slow") == 1
-    assert wh.table("users").count() == 3 and wh.row_counts()["users"] == 3
-    wh.append_batch("users", row, "later")
-    with pytest.raises(TableChanged):
-        wh.replace_table("users", row, based_on=["an older state"])
-    assert wh.table("users").count() == 4
+    assert incremental.load_time_batch(wh, log.withColumn("ts", log["ts"] + 1), "batch-1") == 5
 
 
 def test_refresh_keeps_tables_it_does_not_build(spark, feeds):
     songs, logs = feeds
     wh = Warehouse(spark, tempfile.mkdtemp())
-    wh.append_batch("extra", spark.range(3), "b", stream=("extra:one", 4))
+    assert wh.load("one:4", more={"extra": spark.range(3)}) == {"extra": 3}
     build.build_warehouse(spark, songs, logs, wh.root, fmt="json")
     assert wh.table("extra").count() == 3
-    assert wh.append_batch("extra", spark.range(3), "b", stream=("extra:one", 4)) == 0
-    assert wh.append_batch("extra", spark.range(3), "b", stream=("extra:two", 0)) == 3
+    assert wh.load("one:4", more={"extra": spark.range(3)}) is None
+    assert wh.load("two:0", more={"extra": spark.range(3)}) == {"extra": 3}
+    assert wh.table("extra").count() == 6
 
 
 def test_upserts_replace_keys_null_safely(spark):
@@ -170,15 +165,6 @@ def test_fingerprint_follows_file_contents(spark):
     assert build.input_fingerprint(spark, songs) != before
 
 
-def test_a_cut_short_mark_counts_as_unfinished(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp())
-    wh.mark_finished("b1", "users", "/somewhere", 3)
-    os.makedirs(f"{wh.build_dir('b1')}/done", exist_ok=True)
-    with open(f"{wh.build_dir('b1')}/done/songs.json", "w") as fh:
-        fh.write('{"table_name": "songs", "pa')  # a mark cut short, made up for the test
-    assert set(wh.finished_tables("b1")) == {"users"}
-
-
 def test_time_batch_appends_only_new_instants_once(spark, feeds):
     songs, logs = feeds
     root = tempfile.mkdtemp()
@@ -191,8 +177,8 @@ def test_time_batch_appends_only_new_instants_once(spark, feeds):
     shifted = log.withColumn("ts", log["ts"] + 86_400_000)
     expected = incremental.merge_time_dimension(before, shifted)
     want = sorted(map(tuple, expected.collect()), key=repr)
-    added = incremental.apply_time_batch(wh, shifted, "day-2")
-    assert incremental.apply_time_batch(wh, shifted, "day-2") == 0
-    assert len(wh.manifest()["tables"]["time_table"]) == 2
+    added = incremental.load_time_batch(wh, shifted, "day-2")
+    assert incremental.load_time_batch(wh, shifted, "day-2") == 0
+    assert len(wh.folders()["time_table"]) == 2
     assert added == len(want) - rows_before
     assert sorted(map(tuple, wh.table("time_table").collect()), key=repr) == want

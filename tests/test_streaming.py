@@ -65,7 +65,7 @@ def test_daily_counts_survive_a_restart_and_count_late_rows(spark, folder):
     _run_in_two_parts(spark, folder, lambda ck: streams.start_daily_play_counts_stream(
         streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), wh, ck,
         compact_every=2))
-    assert len(wh.manifest()["tables"]["daily_play_count_updates"]) == 1  # compacted at batch 2
+    assert len(wh.folders()["daily_play_count_updates"]) == 1  # compacted at batch 2
     got = sorted(map(tuple, streams.daily_play_counts(wh).collect()), key=repr)
     plays = star.raw_plays(_all(spark))
     want = plays.groupBy("play_day", "song", "artist").count()
@@ -83,11 +83,7 @@ def test_stream_facts_equal_batch_facts_with_unique_ids(spark, folder):
           "artist_id": "R", "artist_name": "X"} for s in ("A", "B")], schemas.SONG_CATALOG)
     _run_in_two_parts(spark, folder, lambda ck: streams.start_songplays_stream(
         streams.read_log_stream(spark, folder, "log-*.parquet", files_per_batch=1), catalog, wh, ck))
-    manifest = wh.manifest()
-    assert list(manifest["progress"].values()) == [2] and not manifest["batches"]
-    assert len(manifest["tables"]["songplays"]) == 3
-    wh.compact("songplays")
-    assert len(wh.manifest()["tables"]["songplays"]) == 1
+    assert len(wh.folders()["songplays"]) == 3
     facts = wh.table("songplays")
     ids = [r.songplay_id for r in facts.collect()]
     assert len(ids) == len(set(ids)) and None not in ids
@@ -114,6 +110,16 @@ def test_user_levels_ignore_older_late_rows(spark, folder):
     assert dict((r.user_id, r.level) for r in streams.user_levels(wh).collect())["1"] == "paid"
 
 
+def test_a_new_checkpoint_replaces_earlier_counts(spark, folder):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    for i in range(3):
+        _drop(spark, folder, i)
+        stream = streams.read_log_stream(spark, folder, "log-*.parquet")
+        streams.start_daily_play_counts_stream(stream, wh, tempfile.mkdtemp(prefix="ckpt-"))
+    counts = {(str(r.play_day), r.song): r.play_count for r in streams.daily_play_counts(wh).collect()}
+    assert counts["1970-04-11", "A"] == 3
+
+
 def test_hourly_counts_drop_events_behind_the_watermark(spark, folder):
     wh = Warehouse(spark, tempfile.mkdtemp())
     _run_in_two_parts(spark, folder, lambda ck: streams.start_hourly_plays_stream(

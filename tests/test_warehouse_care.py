@@ -68,10 +68,9 @@ def test_rejected_rows_take_those_that_refer_to_them_along(spark):
 def test_a_daily_load_changes_all_tables_once(spark):
     folder = data_dir("odd")
     wh = jobs.attached_warehouse(spark, folder)
-    start = wh.manifest()["sequence"]
     log, catalog = jobs.activity_log(spark, folder), jobs.song_catalog(spark, folder)
     first = incremental.load_daily_batch(wh, catalog, log, "monday")
-    assert wh.manifest()["sequence"] == start + 1
+    assert len({path.split("/")[-3] for paths in wh.folders().values() for path in paths if wh.root in path}) == 1
     assert {name: df.count() for name, df in wh.tables().items()} == {name: after for name, (_, after) in first.items()}
     again = incremental.load_daily_batch(wh, catalog, log, "monday")
     assert again == {name: (after, after) for name, (_, after) in first.items()}
@@ -97,9 +96,9 @@ def test_published_names_show_the_new_build_and_nothing_else_is_kept(spark):
 def test_only_folders_of_this_run_are_removed(spark):
     root = tempfile.mkdtemp(prefix="removal-")
     other, mine = Warehouse(spark, root), Warehouse(spark, root)
-    other.replace_table("users", spark.createDataFrame([("1",)], "user_id string").selectExpr("user_id", "'' first_name", "'' last_name", "'' gender", "'' level"))
-    theirs = other.folders("users")
-    mine.replace_table("users", mine.table("users"))
-    assert mine.remove_replaced() == [] and set(theirs) < {p.removeprefix("file:") for p in mine.stored("users")}
+    other.load("first", whole={"users": spark.createDataFrame([("1", "", "", "", "")], schemas.USERS)})
+    theirs = other.folders()["users"]
+    mine.load("second", whole={"users": mine.table("users")})
+    assert mine.remove_replaced() == [] and set(theirs) < set(mine.stored("users"))
     assert other.remove_replaced(keep_seconds=3600) == []
-    assert other.remove_replaced() == theirs and mine.table("users").count() == 1
+    assert [f"file:{path}" for path in other.remove_replaced()] == theirs and mine.table("users").count() == 1
