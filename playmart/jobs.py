@@ -257,6 +257,11 @@ def recommend_tracks(spark: SparkSession, data_dir) -> DataFrame:
     return recommend.recommend_tracks(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def similar_artists(spark: SparkSession, data_dir) -> DataFrame:
+    """Ten artists with the most similar listeners for each artist of the loaded fact."""
+    return recommend.similar_artists(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 def genre_trends(spark: SparkSession, data_dir) -> DataFrame:
     """Plays per ISO week and genre of the loaded fact."""
     genres = spark.read.parquet(table_path(data_dir, "song_genres"))

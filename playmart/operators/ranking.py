@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int = 1
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int = 1, rank: str | None = None
 ) -> DataFrame:
-    """The first ``n`` rows of each group under ``order``.
+    """The first ``n`` rows of each group under ``order``, with their ``rank`` if it is named.
 
     The rank filter is a literal, so Spark plans a ``WindowGroupLimit`` on both
     sides of the shuffle: each map task forwards only its own top ``n`` rows per
     group, and a group with many candidate rows never reaches one task whole.
     """
     w = Window.partitionBy(*groups).orderBy(*order)
-    return (
-        df.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= F.lit(n))
-        .drop("_rank")
-    )
+    ranked = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(n))
+    return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")
 
 
 def count_by_label(

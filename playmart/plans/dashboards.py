@@ -150,13 +150,13 @@ def chart_data_report(
 
 
 def leaderboard_report(
-    tables: Mapping[str, DataFrame], out_dir: str
+    tables: Mapping[str, DataFrame], out_dir: str, printed: int = 20
 ) -> DataFrame:
-    """Compute the four leaderboards once, store them, print them, and return them.
+    """Compute the four leaderboards once, store them, print their first rows, and return them.
 
     The boards are written together to ``out_dir`` as (board, period, title,
-    artist_name, plays).  Printing streams every row of the stored table through
-    the driver, one partition at a time, and the returned frame reads it.
+    artist_name, plays), and the returned frame reads all of them.  Only the
+    first ``printed`` rows of each board come to the driver.
     """
     boards = leaderboards.all_boards(
         tables["songplays"], tables["songs"], tables["artists"], tables["time_table"]
@@ -169,7 +169,7 @@ def leaderboard_report(
     stored = tables["songplays"].sparkSession.read.parquet(out_dir)
     for name in boards:
         print(f"=== {name} ===")
-        for r in stored.where(F.col("board") == name).orderBy("position").toLocalIterator():
+        for r in stored.where(F.col("board") == name).orderBy("position").take(printed):
             print(r.period or "all time", r.title, r.artist_name, r.plays, sep=" | ")
     return stored.orderBy("board", "position").drop("position")
 

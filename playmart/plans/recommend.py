@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import with_rank, with_stable_ids
+from playmart.operators.similarity import most_similar_sets
 from playmart.sources.storage import shared_dir
 
 TOP_N = 10
@@ -234,3 +235,19 @@ def evaluate(songplays: DataFrame, settings: TasteSettings = TasteSettings()) ->
         return {"tastes": 0, "popularity": 0}
     ways = {"tastes": taste_groups(feedback, settings), "popularity": None}
     return {name: count_hits(recommend_unplayed(feedback, t), held, feedback) for name, t in ways.items()}
+
+
+def similar_artists(songplays: DataFrame, top: int = 10, min_shared: int = 2) -> DataFrame:
+    """For each artist, the artists whose listeners overlap most with theirs.
+
+    The similarity is the share of listeners of either artist who listen to both;
+    pairs with fewer than ``min_shared`` common listeners are left out.
+    """
+    found = most_similar_sets(songplays, "artist_id", "user_id", top=top, min_shared=min_shared)
+    return found.select(
+        F.col("item").alias("artist_id"),
+        "rank",
+        F.col("other").alias("similar_artist_id"),
+        "similarity",
+        F.col("shared").alias("listeners_shared"),
+    )

@@ -193,12 +193,14 @@ def approx_top_tracks(log: DataFrame, top_n: int = 10, tracked: int = 10_000) ->
     A summary keeps ``tracked`` labels; its counts are off by at most 3.5 /
     ``tracked`` of all labelled plays.  Plays are summarised in groups of input
     partitions first, so the last step combines a fixed number of summaries.
+    A log without labelled plays gives no rows.
     """
     labelled = raw_plays(log).select("track").where(F.col("track").isNotNull())
     groups = labelled.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SUMMARIES))).agg(
         F.expr(f"approx_top_k_accumulate(track, {tracked})").alias("summary")
     )
-    combined = groups.agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
+    # Grouped by a constant, so that no summaries give no row instead of a null one.
+    combined = groups.groupBy(F.lit("all").alias("all")).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
     found = combined.select(F.explode(F.expr(f"approx_top_k_estimate(summary, {top_n})")).alias("f"))
     return found.select(F.col("f.item").alias("track"), F.col("f.count").alias("play_count")).orderBy(
         *most_first("play_count", "track")

@@ -56,6 +56,13 @@ def test_triage_splits_the_log_without_loss(spark):
     assert reasons <= set(quality.REASONS) and reasons
 
 
+def test_leaderboard_report_prints_the_first_rows(spark, capsys):
+    tables = jobs.loaded_warehouse(spark, data_dir("sf0.001"))
+    dashboards.leaderboard_report(tables, tempfile.mkdtemp() + "/boards", printed=3)
+    boards = capsys.readouterr().out.split("===\n")[1:]
+    assert [board.count(" | ") // 3 for board in boards] == [3, 3, 3, 3]
+
+
 def test_leaderboard_report_holds_each_board(spark):
     d = data_dir("sf0.001")
     tables = jobs.loaded_warehouse(spark, d)

@@ -7,6 +7,7 @@ import collections
 from pyspark.sql import functions as F
 
 from playmart import jobs
+from playmart.plans import reports
 from tests.compare import duck
 from tests.conftest import data_dir
 
@@ -55,6 +56,12 @@ def test_approx_top_tracks_equals_exact_on_the_log(spark):
     ]
 
 
+def test_approx_top_tracks_of_logs_without_labelled_plays(spark):
+    log = jobs.activity_log(spark, data_dir("odd"))
+    assert reports.approx_top_tracks(log.limit(0)).count() == 0
+    assert reports.approx_top_tracks(log.where("song is null")).count() == 0
+
+
 def test_hourly_stream_counts_every_final_hour(spark):
     d = data_dir("sf0.001")
     hourly = {r.hour_start: r.play_count for r in jobs.stream_hourly_plays_watermarked(spark, d).collect()}
