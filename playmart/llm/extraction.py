@@ -4,7 +4,8 @@ Gradient-boosted trees judge every element of a page by its text and link
 density, its place among its siblings, its depth and the words in its class and
 id.  A page is then decoded from the root down: on the way to a leaf the text
 may begin once and end once, so no element inside a discarded part of the
-article comes back and no menu becomes text because of one odd element.
+article comes back and no menu becomes text because of one odd element.  Links and
+other inline elements are part of the line they stand in and are not judged alone.
 
 The trees are learned from pages that ``example_page`` makes up, in which the
 role of each element is known.
@@ -197,7 +198,7 @@ class Page(HTMLParser):
         n = len(self.tags)
         p = np.clip(likely, 1e-4, 1 - 1e-4)
         inside, outside = np.log(p).tolist(), np.log(1 - p).tolist()
-        gain = [[outside[i], inside[i], outside[i]] for i in range(n)]
+        gain = [[outside[i], inside[i], outside[i]] if self.tags[i] not in INLINE else [0.0] * 3 for i in range(n)]
         for i in range(n - 1, 0, -1):
             a, b, c = gain[i]
             up = gain[self.parents[i]]
@@ -242,40 +243,64 @@ def example_page(seed: int) -> str:
         return f'<{tag}{name} data-example="{label}">{inner}</{tag}>'
 
     def links(low: int, high: int) -> str:
-        items = [f'<a href="#">{words(1, 3)}</a>' for _ in range(rng.randint(low, high))]
+        items = [f'<a href="#">{words(1, 3)[:-1]}</a>' for _ in range(rng.randint(low, high))]
         return "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>" if rng.random() < 0.7 else " | ".join(items)
 
+    def line(low: int, high: int) -> str:
+        """Words of an article, some with links among them, a few that are links alone."""
+        kind = rng.random()
+        if kind < 0.06:
+            return f'<a href="#">{words(low, 12)[:-1]}</a>'
+        if kind < 0.3:
+            return f'{words(low, high)[:-1]} <a href="#">{words(1, 6)[:-1]}</a> {words(1, 12)}'
+        return ("<b>" if kind < 0.45 else "") + words(low, high)
+
     def paragraphs(low: int, high: int) -> str:
         return "".join(
-            f"<p>{'<b>' if rng.random() < 0.2 else ''}{words(3, 90)}" + ("</p>" if rng.random() < 0.9 else "")
-            for _ in range(rng.randint(low, high))
+            f"<p>{line(3, 90)}" + ("</p>" if rng.random() < 0.9 else "") for _ in range(rng.randint(low, high))
         )
 
+    def named_paragraph() -> str:
+        """A paragraph of an article whose class also has a word of another role."""
+        other = pick(ROLE_WORDS[pick(ROLES)].split())
+        return f'<p class="{pick(ROLE_WORDS["text"].split())}{pick("-_ ")}{other}">{line(5, 60)}</p>'
+
     def extra() -> str:
         return pick((
             lambda: named("advert", "div aside section p", words(3, 40), plain=0),
-            lambda: named("share", "div ul", links(2, 5)),
+            lambda: named("share", "div ul", links(2, 5), plain=0),
             lambda: named("notice", "div section p", words(5, 40) + pick(("", "<button>ok</button>")), plain=0),
             lambda: named("side", "aside div section", "<h3>" + words(1, 3) + "</h3>" + pick((links(2, 8), paragraphs(1, 3))), plain=0),
             lambda: named("form", "form form div", "<label>" + words(1, 4) + '</label><input name="q">' + words(1, 12), plain=0),
             lambda: named("comment", "div section ol", "<h3>" + words(1, 3) + "</h3>" + "".join(named("comment", "div li article", paragraphs(1, 2), plain=0.3) for _ in range(rng.randint(1, 5))), plain=0),
         ))()
 
-    parts = [f"<h1>{words(2, 12)}</h1>" if rng.random() < 0.8 else f"<header><h1>{words(2, 9)}</h1><p>{words(2, 6)}</p></header>"]
+    parts = [f"<h1>{words(2, 12)[:-1]}</h1>" if rng.random() < 0.8 else f"<header><h1>{words(2, 9)[:-1]}</h1><p>{words(2, 6)}</p></header>"]
     for _ in range(rng.randint(1, 5)):
         parts.append(paragraphs(1, 4))
         kind = rng.random()
-        if kind < 0.15:
+        if kind < 0.08:
             parts.append("<ul>" + "".join(f"<li>{words(3, 25)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>")
-        elif kind < 0.25:
+        elif kind < 0.2:
+            parts.append("<ul>" + "".join(f'<li><a href="#">{words(2, 15)[:-1]}</a></li>' for _ in range(rng.randint(1, 5))) + "</ul>")
+        elif kind < 0.3:
             parts.append(f"<h2>{words(1, 7)}</h2><blockquote>{words(8, 50)}</blockquote>")
-        elif kind < 0.32:
+        elif kind < 0.36:
             parts.append("<table>" + "".join(f"<tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr>" for _ in range(3)) + "</table>")
-        elif kind < 0.5:
+        elif kind < 0.41:
+            parts.append(f'<figure><img src="x"><figcaption>{words(3, 20)[:-1]}</figcaption></figure>')
+        elif kind < 0.46:
+            parts.append(named_paragraph())
+        elif kind < 0.62:
             parts.append(extra())
-    if rng.random() < 0.3:
-        parts = [f"<div>{''.join(parts)}</div>"]
-    article = named("text", "article article main div section", "".join(parts), "text", plain=0.15)
+    if rng.random() < 0.25:
+        # An article without an element of its own: its parts stand beside the rest of the page.
+        own = re.compile("<(?=(?:h1|h2|header|p|ul|blockquote|table|figure)[ >])([a-z0-9]+)")
+        article = "".join(p if "data-example" in p else own.sub(r'<\1 data-example="text"', p) for p in parts)
+    else:
+        if rng.random() < 0.3:
+            parts = [f"<div>{''.join(parts)}</div>"]
+        article = named("text", "article article main div section", "".join(parts), "text", plain=0.15)
     top = [named("menu", "nav nav div ul", links(3, 12))]
     if rng.random() < 0.5:
         top.insert(rng.randint(0, 1), named("frame", "header div", words(1, 6) + pick(("", links(2, 5)))))
@@ -297,9 +322,10 @@ def example_rows(pages: int) -> tuple[np.ndarray, np.ndarray]:
         for i in range(1, len(label)):
             own = page.labels[i]
             label[i] = label[page.parents[i]] if own is None else int(own == "text")
-        rows.append(page.features())
-        labels += label
-    return np.vstack(rows), np.array(labels)
+        judged = np.array([tag not in INLINE for tag in page.tags])
+        rows.append(page.features()[judged])
+        labels.append(np.array(label)[judged])
+    return np.vstack(rows), np.concatenate(labels)
 
 
 class Trees:
@@ -335,7 +361,7 @@ class Trees:
         return 1 / (1 + np.exp(-2 * total))
 
 
-def train(spark: SparkSession, pages: int = 400, rounds: int = 20) -> Trees:
+def train(spark: SparkSession, pages: int = 1500, rounds: int = 30) -> Trees:
     """Learn to tell text from the rest on ``pages`` made-up pages."""
     x, y = example_rows(pages)
     rows = spark.createDataFrame(
@@ -358,6 +384,9 @@ def with_main_text(
 
     def extract(data: bytes) -> tuple[str]:
         page = Page(data.decode("utf-8", "replace"))
-        return (page.text(trees.likely(page.features())),)
+        judged = [i for i, tag in enumerate(page.tags) if tag not in INLINE]
+        likely = np.full(len(page.tags), 0.5)
+        likely[judged] = trees.likely(page.features()[judged])
+        return (page.text(likely),)
 
     return with_text_values(pages, html, "text string", lambda: extract, keep)

@@ -23,7 +23,30 @@ from playmart.llm.texts import LOWER, with_text_values
 SLOT_BITS = 14
 # Pages whose evidence a parent group adds to a host or suffix.
 BORROWED = 5.0
-_HIDDEN = re.compile(rb"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+_HIDDEN = re.compile(rb"<(?:(script|style|head)\b|!--)")
+_ENDS = {name: re.compile(rb"</" + name + rb"\s*>") for name in (b"script", b"style", b"head")} | {None: re.compile(b"-->")}
+
+
+def visible(html: bytes) -> bytes:
+    """A page without tags, comments and what only programs read; each becomes a space.
+
+    One pass over the page: the end of a kind of element that was not found once
+    is not looked for again.
+    """
+    html = html.translate(LOWER)
+    parts, at, endless = [], 0, set()
+    while (start := html.find(b"<", at)) >= 0:
+        parts.append(html[at:start])
+        hidden, end = _HIDDEN.match(html, start), None
+        if hidden and hidden[1] not in endless:
+            end = _ENDS[hidden[1]].search(html, hidden.end())
+            if not end:
+                endless.add(hidden[1])
+        at = end.end() if end else html.find(b">", start) + 1
+        if not at:
+            at = start
+            break
+    return b" ".join([*parts, html[at:]])
 
 
 def trigram_counts(data: bytes) -> np.ndarray:
@@ -91,10 +114,10 @@ def identify(pages: DataFrame, languages: list[str], slots: np.ndarray) -> DataF
         )
     every = range(len(languages))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1))
-    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)
+    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)
 
     def likelihood(data: bytes) -> tuple[list[float]]:
-        counts = trigram_counts(_HIDDEN.sub(b" ", data))
+        counts = trigram_counts(visible(data))
         used = np.flatnonzero(counts)
         # Each character is part of three trigrams.
         total = slots[:, used] @ counts[used] / 3

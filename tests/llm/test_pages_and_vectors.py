@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
 
-from playmart.llm import extraction, neighbours
+from playmart.llm import extraction, language, neighbours
 
 PAGE = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></head><body>
 <div class="site-header">My site</div><ul class="menu"><li><a href="/">Home</a></li><li><a href="/b">More</a></li></ul>
@@ -41,6 +42,50 @@ def test_article_is_found_when_tags_around_the_head_are_left_out(trees, left_out
     assert text and text == whole.text(trees.likely(whole.features()))
 
 
+SENTENCES = [
+    "The river rose again on Monday, and the lower road was closed until noon.",
+    "Two families left their houses, but both could return in the evening.",
+    "Nobody was hurt, the fire brigade said, and the water is falling now.",
+]
+FRAME = '<html><body><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>{}<footer>Copyright</footer></body></html>'
+
+
+@pytest.mark.parametrize(("part", "text"), [
+    ('<p>It was <a href="/r">the third flood</a> this year.</p>', "It was the third flood this year."),
+    ('<p><a href="/a">How the town prepares for high water</a></p>', "How the town prepares for high water"),
+    ('<ul><li><a href="/a">A map of the closed roads</a></li><li><a href="/b">Water levels since May</a></li></ul>',
+     "A map of the closed roads\nWater levels since May"),
+    ('<p class="story-contact">Who saw the flood can write to the editors of this page.</p>',
+     "Who saw the flood can write to the editors of this page."),
+    ('<figure><img src="r.jpg"><figcaption>The bridge on Monday</figcaption></figure>', "The bridge on Monday"),
+])
+def test_links_captions_and_odd_names_stay_in_the_article(trees, part, text):
+    first, second, third = SENTENCES
+    page = extraction.Page(FRAME.format(f"<article><h1>High water</h1><p>{first}</p><p>{second}</p>{part}<p>{third}</p></article>"))
+    assert page.text(trees.likely(page.features())) == "\n".join(["High water", first, second, text, third])
+
+
+def test_paragraphs_directly_in_the_body_are_text(trees):
+    page = extraction.Page(FRAME.format("".join(f"<p>{s}</p>" for s in SENTENCES)))
+    assert page.text(trees.likely(page.features())) == "\n".join(SENTENCES)
+
+
+def test_very_long_pages_and_an_empty_table(spark, trees):
+    page = FRAME.format("<article>" + "".join(f"<p>{s}</p>" for s in SENTENCES) * 3000 + "</article>")
+    frame = spark.createDataFrame([(page,)], "html string")
+    assert extraction.with_main_text(frame, trees).first().text == "\n".join(SENTENCES * 3000)
+    assert extraction.with_main_text(frame.limit(0), trees).count() == 0
+
+
+def test_visible_text_of_a_page_in_one_pass():
+    html = b"<HEAD><title>t</title></HEAD>a<b>b</b><!-- <p> -->c<script>x<y</SCRIPT >d<style>e<header>f < g"
+    assert language.visible(html).split() == b"a b c d e f < g".split()
+    start = time.perf_counter()
+    for unclosed in (b"<script ", b"<!-- ", b"<", b"<style>"):
+        language.visible(unclosed * (1_000_000 // len(unclosed)))
+    assert time.perf_counter() - start < 20
+
+
 def test_text_ends_an_open_head():
     page = extraction.Page("<head><title>t</title><noscript><img src=x></noscript><meta name=a>\nSome text")
     assert "".join(text for _, text in page.pieces).split() == ["Some", "text"]
@@ -54,8 +99,9 @@ def test_elements_of_unseen_pages_are_told_apart(trees):
         for i in range(1, len(label)):
             label[i] = label[page.parents[i]] if page.labels[i] is None else int(page.labels[i] == "text")
         guess = trees.likely(page.features()) > 0.5
-        right += int((guess == np.array(label, bool)).sum())
-        total += len(label)
+        judged = np.array([tag not in extraction.INLINE for tag in page.tags])
+        right += int((guess == np.array(label, bool))[judged].sum())
+        total += judged.sum()
     assert right / total > 0.93
 
 
