@@ -220,11 +220,11 @@ def near_duplicates(fingerprints: DataFrame, identity: str = "doc_id", most: int
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest ``doc_id``.
 
-    Documents without an id are told apart by their text and count as smaller
-    than any id.  Of rows with the same id one stays.
+    Documents are told apart by ``doc_id`` and text, so different texts that share
+    an id do not stand for each other.  A null id counts as smaller than any
+    other.  Of rows with the same id and text one stays.
     """
-    nameless = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), nameless))
+    keyed = docs.withColumn("_id", F.struct("doc_id", F.xxhash64("text").alias("text")))
     marks = with_fingerprint(keyed, shingle, keep=["_id"]).checkpoint()
     extra = near_duplicates(marks, "_id", most).where("_id <> component_id").select("_id").distinct()
     kept = keyed.join(extra, "_id", "left_anti")

@@ -236,3 +236,12 @@ def test_empty_tables_stay_empty(spark, docs):
         language.identify(pages, languages, slots),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_different_texts_with_one_id_stay(spark, kind):
+    first, second = ("".join(f"{w}{i} " for i in range(80)) for w in ("a", "b"))
+    rows = [(1, first), (2, first), (2, second), (2, second), (3, second), (None, None), (None, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr(f"cast(doc_id as {kind}) doc_id", "text")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in kept) == [("1", first), ("2", second), ("None", ""), ("None", "other words")]
