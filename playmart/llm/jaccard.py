@@ -165,7 +165,14 @@ def meeting_places(described_docs: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of which ``percent`` of all distinct n-grams are common to both."""
+    """The pairs (a, b) of which ``percent`` of all distinct n-grams are common to both.
+
+    ``texts`` has ``node`` and ``packed``, repeated where several documents have the
+    same set; only those of the pairs are read.
+    """
+    pairs = pairs.checkpoint()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = texts.join(needed, "node", "left_semi").groupBy("node").agg(F.min("packed").alias("packed"))
     sides = (texts.select(F.col("node").alias(c), F.col("packed").alias(f"text_{c}")) for c in "ab")
     both = pairs
     for side, name in zip(sides, "ab", strict=True):
@@ -252,9 +259,7 @@ def similar_groups(
     """
     known = with_segments(docs, size, percent, [identity]).checkpoint()
     members = meeting_places(known.where("size(marks) > 0")).checkpoint()
-    nodes = members.select("node").distinct()
-    texts = known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("packed").alias("packed"))
-    roots = linked_sets(members, texts, size, percent)
+    roots = linked_sets(members, known.select("node", "packed"), size, percent)
     first = known.where("node is not null").groupBy("node").agg(F.min(identity).alias("first"))
     rooted = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
