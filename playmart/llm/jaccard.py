@@ -29,7 +29,7 @@ from playmart.llm.texts import LOWER, with_text_values
 # Estimated cost of a segment that many documents have alike, in rows.
 COMMON = 5000
 # Rounds against one partner each, before documents are compared within segments.
-MOST_ROUNDS = 4
+MOST_ROUNDS = 10
 
 
 def ngram_hashes(data: bytes, size: int = 4) -> set[int]:
@@ -226,7 +226,7 @@ def linked_sets(members: DataFrame, texts: DataFrame, size: int, percent: int) -
         if not found[0]:
             break
         open_places = named.join(places, "mark")
-        last = turn == MOST_ROUNDS or found[0] <= 4 * found[1] or (before and 2 * found[0] > before)
+        last = turn == MOST_ROUNDS or found[0] <= 4 * found[1] or (before and 10 * found[0] > 9 * before)
         if last:
             left, right = (open_places.select("mark", F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
             pairs = left.join(right, "mark").where("root_a < root_b").select("a", "b").distinct()
