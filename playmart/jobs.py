@@ -11,22 +11,31 @@ DataFrame over what they wrote.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.plans import (
+    archive,
+    autoplay,
     build,
+    churn,
+    comparison,
     dashboards,
     database,
     erasure,
     history,
     incremental,
     leaderboards,
+    payouts,
+    pseudonyms,
     quality,
     recommend,
     recovery,
+    repair,
     reports,
+    same_songs,
     star,
     wide,
 )
@@ -262,6 +271,21 @@ def similar_artists(spark: SparkSession, data_dir) -> DataFrame:
     return recommend.similar_artists(loaded_warehouse(spark, data_dir)["songplays"])
 
 
+def next_songs(spark: SparkSession, data_dir) -> DataFrame:
+    """Ten songs that most often follow each song in a session of the activity log."""
+    return autoplay.next_songs(activity_log(spark, data_dir))
+
+
+def artist_payouts(spark: SparkSession, data_dir) -> DataFrame:
+    """Each artist's share of paying listeners' monthly fees, from the loaded fact."""
+    return payouts.artist_payouts(loaded_warehouse(spark, data_dir)["songplays"])
+
+
+def predict_churn(spark: SparkSession, data_dir) -> DataFrame:
+    """How likely each listener of the loaded fact is to stop listening."""
+    return churn.predict_churn(loaded_warehouse(spark, data_dir)["songplays"])
+
+
 def genre_trends(spark: SparkSession, data_dir) -> DataFrame:
     """Plays per ISO week and genre of the loaded fact."""
     genres = spark.read.parquet(table_path(data_dir, "song_genres"))
@@ -397,6 +421,18 @@ def quarantine_log_rows(spark: SparkSession, data_dir) -> DataFrame:
     return quality.read_triaged(log, out, "rejected")
 
 
+def archive_activity_log(spark: SparkSession, data_dir) -> DataFrame:
+    """Take the activity log into a fresh archive split by day; events and repeats per day."""
+    return archive.archive_events(activity_log(spark, data_dir), fresh_dir(spark, "log-archive"))
+
+
+def merge_duplicate_songs(spark: SparkSession, data_dir) -> DataFrame:
+    """Write play facts with one id per song, however often the catalog lists it; ids and plays."""
+    return same_songs.merge_duplicate_songs(
+        activity_log(spark, data_dir), song_catalog(spark, data_dir), fresh_dir(spark, "merged-songplays")
+    )
+
+
 # -- builds and loads -------------------------------------------------------------------
 
 
@@ -506,6 +542,41 @@ def erase_users(spark: SparkSession, data_dir) -> DataFrame:
     return erasure.erase_users(tables, erasure.cancelled_users(log), fresh_dir(spark, "erased"))
 
 
+def pseudonymize_users(spark: SparkSession, data_dir, secret: bytes | None = None) -> DataFrame:
+    """Write the log, users and play facts with tokens instead of users; the new log.
+
+    Copies made with the same secret can be joined on the user.  Without one, this
+    copy gets a random secret that is then forgotten.
+    """
+    log, loaded = activity_log(spark, data_dir), loaded_warehouse(spark, data_dir)
+    tables = {
+        "activity_log": (log, "userId"),
+        "users": (loaded["users"], "user_id"),
+        "songplays": (loaded["songplays"], "user_id"),
+    }
+    out = fresh_dir(spark, "pseudonymized")
+    pseudonyms.write_pseudonymized(tables, secret or secrets.token_bytes(32), out)
+    return spark.read.schema(log.schema).parquet(f"{out}/activity_log")
+
+
+def compare_warehouse_builds(spark: SparkSession, data_dir) -> DataFrame:
+    """Rows that a new build from the feeds keeps, drops and adds against the loaded tables."""
+    log, catalog = activity_log(spark, data_dir), song_catalog(spark, data_dir)
+    # Play ids are not compared, so the facts need none.
+    new = star.star_tables(catalog, log) | {"songplays": star.fact_rows(log, catalog)}
+    return comparison.compare_builds(loaded_warehouse(spark, data_dir), new, fresh_dir(spark, "build-changes"))
+
+
+def repair_warehouse(spark: SparkSession, data_dir) -> DataFrame:
+    """Write the loaded tables with lost dimension rows restored and repeated ones dropped."""
+    return repair.repair_warehouse(
+        loaded_warehouse(spark, data_dir),
+        song_catalog(spark, data_dir),
+        activity_log(spark, data_dir),
+        Warehouse(spark, fresh_dir(spark, "repaired")),
+    )
+
+
 def prepare_database_load(spark: SparkSession, data_dir) -> DataFrame:
     """Split the loaded tables into rows that a database accepts and rows that it rejects."""
     split = database.split_for_database(loaded_warehouse(spark, data_dir), fresh_dir(spark, "database"))
