@@ -9,18 +9,24 @@ How many segments of either kind a size band gets is chosen by estimated cost.
 A band has some segments more than it needs, so each document can leave out as
 many of those that it shares with the most others.  Of the segments that two
 similar documents have in common, the rarest is never left out on either side,
-so no link is lost.  Every pair that meets is verified on its n-grams.
+so no link is lost.
+
+Each set also has a sketch: one bit for each of 512 places, flipped by every member
+that falls there.  Common members cancel out, so two sketches never differ in more
+bits than the sets in members.  Pairs whose sketches differ in more than that are
+dropped where they meet; all others are verified on their n-grams.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
 from math import exp
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.texts import LOWER, with_text_values
@@ -29,7 +35,9 @@ from playmart.operators.components import connected_components
 # Estimated cost of a segment that many documents have alike, in rows.
 COMMON = 5000
 # Rounds against one partner each, before documents are compared within segments.
-MOST_ROUNDS = 10
+MOST_ROUNDS = 3
+# 64-bit words of a sketch.
+WORDS = [f"w{n}" for n in range(8)]
 
 
 def ngram_hashes(data: bytes, size: int = 4) -> set[int]:
@@ -126,24 +134,39 @@ def signatures(hashes: np.ndarray, band: int, percent: int) -> np.ndarray:
     return (marks & ~np.uint64(255)) | np.where(names >= np.uint64(loose), np.uint64(spare), np.uint64(0))
 
 
+def sketch(hashes: np.ndarray) -> list[int]:
+    """Whether an odd number of members falls on each place, as signed 64-bit words."""
+    places = mixed(hashes, 0) % np.uint64(64 * len(WORDS))
+    odd = np.bincount(places.astype(np.int64), minlength=64 * len(WORDS)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_link(a: Column, b: Column, percent: int) -> Column:
+    """False if the sketches show that two sets differ in too many members."""
+    bits = reduce(add, [F.bit_count(a[w].bitwiseXOR(b[w])) for w in WORDS])
+    return bits * F.lit(100 + percent) <= (a["n"] + b["n"]) * F.lit(100 - percent)
+
+
 def described(data: bytes, size: int, percent: int) -> tuple:
     """Values of ``with_segments`` for one text."""
     hashes = np.sort(np.fromiter(ngram_hashes(data, size), np.uint64))
     n = len(hashes)
     if not n:
-        return 0, None, None, []
+        return 0, None, None, None, []
     node = xxhash.xxh64_intdigest(hashes.tobytes()) - (1 << 63)
     packed = pa.compress(data, codec="zstd", asbytes=True)
     bands = list(enumerate(size_bands(percent, n)))[-2:]
     near = [band for band, (low, high) in bands if low <= n <= high * 100 // percent]
     marks = [signatures(hashes, band, percent).view(np.int64) for band in near]
-    return n, node, (len(data), packed), np.concatenate(marks) if marks else []
+    return n, node, (n, *sketch(hashes)), (len(data), packed), np.concatenate(marks) if marks else []
 
 
 def with_segments(docs: DataFrame, size: int, percent: int, keep: list[str]) -> DataFrame:
-    """For each text its set's size and hash, the packed text, and segment hashes for up to two bands."""
+    """For each text its set's size, hash and sketch, the packed text, and segment hashes for up to two bands."""
+    words = ", ".join(f"{w}: bigint" for w in WORDS)
     fields = (
-        "n_shingles bigint, node bigint, packed struct<size: bigint, data: binary>, marks array<bigint>"
+        f"n_shingles bigint, node bigint, sketch struct<n: bigint, {words}>, "
+        "packed struct<size: bigint, data: binary>, marks array<bigint>"
     )
     return with_text_values(docs, "text", fields, lambda: lambda data: described(data, size, percent), keep)
 
@@ -197,15 +220,21 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return both.mapInArrow(check, "a bigint, b bigint")
 
 
-def linked_sets(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def linked_sets(members: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, root) of all sets that are linked, directly or through others, with a smaller one.
 
     First each set is compared with one partner, the one it meets most often
     among the first of each segment, so a large group of copies costs one
     comparison for each of them.  Sets that meet but are still in different
-    groups are then compared pair by pair, whatever their number.
+    groups are then compared pair by pair, whatever their number: by their
+    sketches where they meet, and by their texts if those leave it open.
+
+    ``sets`` has ``node``, ``sketch`` and ``packed``, repeated for equal sets.
     """
     spark = members.sparkSession
+    texts = sets.select("node", "packed")
+    sketches = sets.select("node", "sketch").join(members.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    near = may_link(F.col("sketch_a"), F.col("sketch_b"), percent)
     roots = spark.createDataFrame([], "node bigint, root bigint")
     before = None
     for turn in range(MOST_ROUNDS + 1):
@@ -228,8 +257,12 @@ def linked_sets(members: DataFrame, texts: DataFrame, size: int, percent: int) -
         open_places = named.join(places, "mark")
         last = turn == MOST_ROUNDS or found[0] <= 4 * found[1] or (before and 10 * found[0] > 9 * before)
         if last:
-            left, right = (open_places.select("mark", F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-            pairs = left.join(right, "mark").where("root_a < root_b").select("a", "b").distinct()
+            sketched = open_places.select("mark", "node", "root").join(sketches, "node")
+            left, right = (
+                sketched.select("mark", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "sketch")]) for side in "ab"
+            )
+            met = left.join(right, (left["mark"] == right["mark"]) & (F.col("root_a") < F.col("root_b")) & near)
+            pairs = met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
         else:
             pairs = (
                 open_places.where("root <> partner.root")
@@ -238,6 +271,9 @@ def linked_sets(members: DataFrame, texts: DataFrame, size: int, percent: int) -
                 .groupBy("a")
                 .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
             )
+            for side in "ab":
+                pairs = pairs.join(sketches.toDF(side, f"sketch_{side}"), side)
+            pairs = pairs.where(near).select("a", "b")
         links = verified(pairs, texts, size, percent).union(roots.toDF("a", "b"))
         roots = connected_components(links)
         if last:
@@ -259,7 +295,7 @@ def similar_groups(
     """
     known = with_segments(docs, size, percent, [identity]).checkpoint()
     members = meeting_places(known.where("size(marks) > 0")).checkpoint()
-    roots = linked_sets(members, known.select("node", "packed"), size, percent)
+    roots = linked_sets(members, known.where("node is not null"), size, percent)
     first = known.where("node is not null").groupBy("node").agg(F.min(identity).alias("first"))
     rooted = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -87,3 +87,14 @@ def test_similar_sets_share_more_segments_than_either_may_leave_out():
                 spare = jaccard.segments(low, high, percent)[2]
                 kept += (alike % 256 == 0).any() or len(alike) > spare
         assert kept
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_members():
+    rng = np.random.default_rng(7)
+    for _ in range(500):
+        members = np.unique(rng.integers(0, 2**63, int(rng.integers(2, 3000))).astype(np.uint64))
+        cuts = np.sort(rng.integers(0, len(members) + 1, 2))
+        a, b = members[: cuts[1]], members[cuts[0] :]
+        words = [np.array(jaccard.sketch(s), np.int64).view(np.uint8) for s in (a, b)]
+        bits = int(np.unpackbits(words[0] ^ words[1]).sum())
+        assert bits <= len(np.setxor1d(a, b)) and (bits - len(np.setxor1d(a, b))) % 2 == 0
