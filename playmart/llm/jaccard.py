@@ -25,10 +25,12 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.lookup import ASKED, answer, ask, asked, per_chunk, totals_of
 from playmart.llm.texts import LOWER, with_text_values
 from playmart.operators.components import connected_components
 
@@ -36,6 +38,10 @@ from playmart.operators.components import connected_components
 COMMON = 5000
 # Rounds against one partner each, before documents are compared within segments.
 MOST_ROUNDS = 3
+# Segment hashes that are counted together in a task, about.
+CHUNK_MARKS = 2 << 20
+# The part of a hash that is counted; more would travel without telling more apart.
+COUNTED = ~np.uint64(0xFFFF)
 # 64-bit words of a sketch.
 WORDS = [f"w{n}" for n in range(8)]
 
@@ -171,20 +177,60 @@ def with_segments(docs: DataFrame, size: int, percent: int, keep: list[str]) ->
     return with_text_values(docs, "text", fields, lambda: lambda data: described(data, size, percent), keep)
 
 
+def in_chunks(described_docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """(chunk, node, marks) of the sets with segments, cut as they lie in their partitions.
+
+    Also returns how many chunks each partition has and how many ranges of hashes
+    hold as many as a chunk.  The partitions must be fixed, as after a checkpoint.
+    """
+    marked = described_docs.where("size(marks) > 0").withColumn("chunk", F.spark_partition_id())
+    sizes = marked.groupBy("chunk").agg(F.sum(F.size("marks")).alias("n")).agg(F.max("n"), F.sum("n")).first()
+    largest, total = (1 + (n or 0) // CHUNK_MARKS for n in sizes)
+    chunk = (F.col("chunk") * largest + F.pmod("node", F.lit(largest))).cast("int")
+    return marked.select(chunk.alias("chunk"), "node", "marks"), largest, total
+
+
+def flat_marks(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all different sets of a chunk, the set that each belongs to, and the sets' nodes."""
+    nodes, first = np.unique(chunk["node"].to_numpy(), return_index=True)
+    marks = chunk["marks"].take(pa.array(first)).combine_chunks()
+    return marks.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(nodes)), marks.value_lengths()), nodes
+
+
 def meeting_places(described_docs: DataFrame) -> DataFrame:
-    """(mark, node): segment hashes that several sets have, without those left out."""
-    marks = described_docs.select("node", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    spare = F.col("mark").bitwiseAND(F.lit(255))
-    most_used = Window.partitionBy("node", "spare").orderBy(F.desc("uses"), "mark")
-    return (
-        marks.join(shared, "mark")
-        .distinct()
-        .withColumn("spare", spare)
-        .withColumn("place", F.row_number().over(most_used))
-        .where("place > spare")
-        .select("mark", "node")
-    )
+    """(mark, node): segment hashes that several sets have, without those left out.
+
+    Most hashes belong to one set only.  They are counted without their lowest
+    two bytes, in packed form, and never get a row of their own.
+    """
+    chunks, largest, parts = in_chunks(described_docs)
+
+    def count(batches):
+        found = [[] for _ in range(largest)]
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for chunk in np.unique(batch.column("chunk")):
+                found[chunk % largest].append(table.filter(pa.compute.equal(table["chunk"], chunk)))
+        for tables in filter(None, found):
+            table = pa.concat_tables(tables)
+            distinct, uses = np.unique(flat_marks(table)[0] & COUNTED, return_counts=True)
+            yield from asked(ask(0, table["chunk"][0].as_py(), parts, distinct, uses)).to_batches()
+
+    def choose(table: pa.Table, answers: pa.Table) -> pa.Table:
+        marks, owner, nodes = flat_marks(table)
+        _, place = np.unique(marks & COUNTED, return_inverse=True)
+        uses = totals_of(answers, 0, 1)[0][place].astype(np.int64)
+        marks, owner, uses = (x[uses > 1] for x in (marks, owner, uses))
+        spare = (marks & np.uint64(255)).astype(np.int64)
+        # The most used first among those of a set that it can leave out.
+        order = np.lexsort((marks, -uses, spare, owner))
+        marks, group, spare = marks[order], (owner * 256 + spare)[order], spare[order]
+        rank = np.arange(len(group)) - np.searchsorted(group, group)
+        kept = rank >= spare
+        return pa.table({"mark": marks[kept].view(np.int64), "node": nodes[group[kept] // 256]})
+
+    answers = answer(chunks.mapInArrow(count, ASKED))
+    return per_chunk(chunks, choose, "mark bigint, node bigint", answers).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -294,7 +340,7 @@ def similar_groups(
     Repeated rows stay, equal sets travel as one, an empty table stays empty.
     """
     known = with_segments(docs, size, percent, [identity]).checkpoint()
-    members = meeting_places(known.where("size(marks) > 0")).checkpoint()
+    members = meeting_places(known).checkpoint()
     roots = linked_sets(members, known.where("node is not null"), size, percent)
     first = known.where("node is not null").groupBy("node").agg(F.min(identity).alias("first"))
     rooted = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
