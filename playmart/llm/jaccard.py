@@ -42,6 +42,8 @@ MOST_ROUNDS = 3
 CHUNK_MARKS = 2 << 20
 # The part of a hash that is counted; more would travel without telling more apart.
 COUNTED = ~np.uint64(0xFFFF)
+# Sets whose 8-byte names are sent to every executor, at most.
+SENT_NODES = 1 << 20
 # 64-bit words of a sketch.
 WORDS = [f"w{n}" for n in range(8)]
 
@@ -240,7 +242,10 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     same set; only those of the pairs are read.
     """
     pairs = pairs.checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    if needed.count() <= SENT_NODES:
+        # The texts not needed then stay where they are; with more nodes all are shuffled.
+        needed = F.broadcast(needed)
     texts = texts.join(needed, "node", "left_semi").groupBy("node").agg(F.min("packed").alias("packed"))
     sides = (texts.select(F.col("node").alias(c), F.col("packed").alias(f"text_{c}")) for c in "ab")
     both = pairs
