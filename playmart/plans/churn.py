@@ -9,10 +9,10 @@ to what they have done by now.
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,5 +66,9 @@ def predict_churn(songplays: DataFrame, silence_days: int = 30, instants: int =
         return now.select("user_id", "last_play", F.lit((churned + 1) / (seen + 2)).alias("churn_probability"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(labelCol="churned", regParam=0.001).fit(vectors.transform(examples))
-    chance = vector_to_array("probability")[1]
-    return model.transform(vectors.transform(now)).select("user_id", "last_play", chance.alias("churn_probability"))
+    # The model is a weighted sum, so it is applied as columns.  Its own transform sends
+    # the training summary along with each task, which fails once a job of the session
+    # has observed a metric.
+    weighted = (F.col(name) * F.lit(float(weight)) for name, weight in zip(FEATURES, model.coefficients, strict=True))
+    odds = F.exp(reduce(add, weighted) + F.lit(float(model.intercept)))
+    return now.select("user_id", "last_play", (1 - 1 / (1 + odds)).alias("churn_probability"))

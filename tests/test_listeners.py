@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart import jobs, schemas
@@ -81,3 +82,11 @@ def test_few_plays_still_give_everyone_a_probability(spark, plays):
     got = predict_churn(facts(spark, plays)).collect()
     assert sorted(r.user_id for r in got) == sorted({user for user, _, _, day in plays if user and day is not None})
     assert all(0 <= r.churn_probability <= 1 for r in got)
+
+
+def test_churn_is_predicted_in_a_session_that_has_observed_a_metric(spark):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("rows")).collect()
+    assert rows.get == {"rows": 3}
+    plays = [("a", "free", "X", 3), ("a", "free", "X", 90), ("b", "free", "X", 50), ("b", "free", "X", 50)]
+    assert {r.user_id for r in predict_churn(facts(spark, plays)).collect()} == {"a", "b"}
