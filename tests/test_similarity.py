@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 
+import pyarrow as pa
 import pytest
 
 from playmart.operators import similarity
@@ -34,3 +35,10 @@ def test_similar_sets_match_a_comparison_of_all_pairs(spark, monkeypatch, block,
 def test_no_rows_give_no_pairs(spark):
     empty = spark.createDataFrame([], "name string, member string")
     assert similarity.most_similar_sets(empty, "name", "member").count() == 0
+
+
+def test_two_blocks_of_sets_return_the_nearest_and_not_all_pairs():
+    sets = pa.table({"item": [f"s{i:03}" for i in range(300)], "size": [40] * 300, "members": [list(range(40))] * 300})
+    found = similarity._most_similar(sets, sets, top=3, min_shared=2)
+    assert found.num_rows == 900 and set(found["other"].to_pylist()) == {"s000", "s001", "s002"}
+    assert similarity._most_similar(sets, sets.slice(0, 0), top=3, min_shared=2).num_rows == 0
