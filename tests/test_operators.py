@@ -40,6 +40,17 @@ def test_ids_depend_on_rows_only(spark):
     assert _numbered(first) == again
 
 
+def test_rows_with_few_copies_are_not_gathered_before_the_shuffle(spark):
+    # A partial aggregate would hold all rows of a task in memory.
+    df = spark.range(3000).select((F.col("id") % 1000).alias("a"), F.lit("x").alias("b"))
+    ids = with_stable_ids(df, "id")
+    assert ids.select("id").distinct().count() == 3000
+    ids.collect()
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    final = plan[plan.index("Final Plan"):plan.index("Initial Plan")]
+    assert "Exchange" in final and "HashAggregate" not in final
+
+
 def test_top_per_group_matches_sorting(spark):
     rows = [(g, v) for g in range(5) for v in random.Random(g).sample(range(100), 20)]
     df = spark.createDataFrame(rows, "g int, v int")
