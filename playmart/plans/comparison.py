@@ -9,11 +9,25 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.operators.keys import split_by_copies
 
 # Columns that every build assigns anew.
 ASSIGNED = {"songplay_id"}
 
 
+def count_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row of two tables with equal columns, and its copies in each (_old, _new).
+
+    Only rows with very many copies are collapsed before the shuffle: collapsing all
+    would keep all rows of a task in memory.
+    """
+    columns = old.columns
+    rows = old.withColumn("_side", F.lit(0)).unionAll(new.withColumn("_side", F.lit(1)))
+    few, many = split_by_copies(rows, columns)
+    copies = [F.count_if(F.col("_side") == n).alias(side) for n, side in enumerate(("_old", "_new"))]
+    return few.repartition(*columns).groupBy(*columns).agg(*copies).unionAll(many.groupBy(*columns).agg(*copies))
+
+
 def compare_builds(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Rows that both builds have, and rows that only one has, for each warehouse table.
 
@@ -22,16 +36,13 @@ def compare_builds(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], o
     same and two are extra.  The differing rows go to ``<out>/<table>`` with ``build``
     (``old`` or ``new``) and ``copies``, the number of extra copies.
 
-    Both builds are counted in one aggregate per table, whose totals are observed
-    while the differing rows are written, so no table is read twice.
+    Both builds are counted together, and the totals are observed while the differing
+    rows are written.
     """
 
     def compare(name: str) -> tuple[str, int, int, int]:
         columns = [c for c in schemas.WAREHOUSE[name].names if c not in ASSIGNED]
-        sides = [tables[name].select(*columns, F.lit(n).alias("_side")) for n, tables in enumerate((old, new))]
-        counted = sides[0].unionAll(sides[1]).groupBy(*columns).agg(
-            F.count_if(F.col("_side") == 0).alias("_old"), F.count_if(F.col("_side") == 1).alias("_new")
-        )
+        counted = count_rows(old[name].select(*columns), new[name].select(*columns))
         extra = F.col("_new") - F.col("_old")
         totals = Observation()
         (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs, schemas
 from playmart.plans.archive import archive_events, read_archive
-from playmart.plans.comparison import compare_builds
+from playmart.plans.comparison import compare_builds, count_rows
 from playmart.plans.pseudonyms import with_pseudonyms
 from playmart.plans.repair import repair_warehouse
 from playmart.plans.same_songs import main_song_ids, merge_duplicate_songs
@@ -165,3 +165,18 @@ def test_repair_restores_what_the_feeds_know(spark):
     assert bag(wh.table("songplays")) == bag(plays)
     again = repair_warehouse(wh.tables(), catalog, log, Warehouse(spark, folder("again")))
     assert all((r.rows_removed, r.rows_added) == (0, 0) for r in again.collect())
+
+
+def test_builds_are_compared_without_gathering_rows_before_the_shuffle(spark):
+    # A partial aggregate would hold all rows of a task in memory, but one of very many copies is collapsed.
+    old = spark.range(3000).select((F.col("id") % 1000).cast("string").alias("a"), F.lit(None).cast("int").alias("b"))
+    counted = count_rows(old, old.where("a <> '7'"))
+    assert {(r.a, r["_old"], r["_new"]) for r in counted.collect()} == {
+        (str(n), 3, 0 if n == 7 else 3) for n in range(1000)
+    }
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    final = plan[plan.index("Final Plan"):plan.index("Initial Plan")]
+    assert "HashAggregate" in final and "HashAggregate" not in final[final.rindex("Exchange"):]
+    hot = spark.range(20_000).select(F.lit("hot").alias("a"), F.lit(1).alias("b"))
+    found = count_rows(old.unionAll(hot), hot).where("a = 'hot' or a = '8'").collect()
+    assert sorted(tuple(r) for r in found) == [("8", None, 3, 0), ("hot", 1, 20_000, 20_000)]
