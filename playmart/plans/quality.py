@@ -241,15 +241,16 @@ def accepted_log_rows(log: DataFrame) -> DataFrame:
 
 
 def write_triaged_log(log: DataFrame, path: str) -> dict[str, int]:
-    """Write accepted and rejected rows in one pass over the log.
+    """Write accepted and rejected rows, each to a folder of its own.
 
-    The output is partitioned by outcome: ``<path>/outcome=accepted`` holds the
-    rows for the build and ``<path>/outcome=rejected`` the quarantine table,
-    each readable on its own.  Returns the number of rows written.
+    ``<path>/outcome=accepted`` holds the rows for the build and
+    ``<path>/outcome=rejected`` the quarantine table, each readable on its own.
+    The log is read once for each: one write into both folders would first sort
+    all rows by outcome.  Returns the number of rows written.
     """
-    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    rows = write_table(triage_log(log).withColumn("outcome", outcome), path, partition_by=["outcome"])
-    return {"rows": rows}
+    judged = triage_log(log)
+    parts = {"accepted": judged.where("reason is null"), "rejected": judged.where("reason is not null")}
+    return {"rows": sum(write_table(rows, f"{path}/outcome={outcome}") for outcome, rows in parts.items())}
 
 
 def read_triaged(log: DataFrame, path: str, outcome: str) -> DataFrame:

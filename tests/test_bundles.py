@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from playmart import jobs
+from playmart import jobs, schemas
 from playmart.plans import dashboards, quality
 from playmart.sources.warehouse import register_views
 from tests.conftest import data_dir
@@ -56,6 +56,13 @@ def test_triage_splits_the_log_without_loss(spark):
     assert reasons <= set(quality.REASONS) and reasons
 
 
+def test_both_parts_of_the_log_are_tables_even_if_no_row_is_rejected(spark):
+    log = spark.createDataFrame([{"page": "Home", "ts": 1}], schemas.ACTIVITY_LOG)
+    out = tempfile.mkdtemp() + "/triage"
+    assert quality.write_triaged_log(log, out) == {"rows": 1}
+    assert [spark.read.parquet(f"{out}/outcome={part}").count() for part in ("accepted", "rejected")] == [1, 0]
+
+
 def test_leaderboard_report_prints_the_first_rows(spark, capsys):
     tables = jobs.loaded_warehouse(spark, data_dir("sf0.001"))
     dashboards.leaderboard_report(tables, tempfile.mkdtemp() + "/boards", printed=3)
