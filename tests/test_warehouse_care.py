@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from playmart import jobs, schemas
 from playmart.plans import database, erasure, incremental, recovery
 from playmart.sources.storage import fresh_dir
@@ -102,3 +104,16 @@ def test_only_folders_of_this_run_are_removed(spark):
     assert mine.remove_replaced() == [] and set(theirs) < set(mine.stored("users"))
     assert other.remove_replaced(keep_seconds=3600) == []
     assert [f"file:{path}" for path in other.remove_replaced()] == theirs and mine.table("users").count() == 1
+
+
+def test_a_large_table_is_not_shuffled_to_erase_a_few_users(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("user_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Every table counts as large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = erasure.without_users(rows, "user_id", erasure._sent_if_few(rows.where("id < 3")))
+        assert left.count() == 97
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
