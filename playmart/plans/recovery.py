@@ -67,4 +67,4 @@ def recover_unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumns({"song": F.col("title"), "artist": F.col("artist_name")})
         .select(*log.columns)
     )
-    return with_stable_ids(fact_rows(renamed, catalog), "songplay_id")
+    return with_stable_ids(fact_rows(renamed, catalog), "songplay_id", about=plays.count())

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from playmart.operators import keys
 from playmart.operators.dedup import dedup_by_key
 from playmart.operators.keys import ID_BUCKETS, with_rank, with_stable_ids
 from playmart.operators.ranking import top_per_group
@@ -51,6 +52,14 @@ def test_rows_with_few_copies_are_not_gathered_before_the_shuffle(spark):
     assert "Exchange" in final and "HashAggregate" not in final
 
 
+def test_more_rows_are_numbered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_TASK_ROWS", 100)
+    df = spark.range(3000).select((F.col("id") % 1000).alias("a"), F.lit("x").alias("b"))
+    ids = with_stable_ids(df, "id", about=3000)
+    assert ids.rdd.getNumPartitions() == 30
+    assert _numbered(ids) == _numbered(with_stable_ids(df, "id"))
+
+
 def test_top_per_group_matches_sorting(spark):
     rows = [(g, v) for g in range(5) for v in random.Random(g).sample(range(100), 20)]
     df = spark.createDataFrame(rows, "g int, v int")

@@ -34,7 +34,8 @@ def settings(spark, values):
                 spark.conf.set(k, v)
 
 
-def test_catalog_match_splits_a_hot_song(spark):
+def _hot_song(spark):
+    """(plays, log, catalog) of which half of the plays are one song."""
     # Made-up plays: half of them are one song.
     n = 400_000
     ids = spark.range(n)
@@ -57,6 +58,11 @@ def test_catalog_match_splits_a_hot_song(spark):
             if f.name not in ("song_id", "title", "artist_id", "artist_name")
         ],
     ).select(*schemas.SONG_CATALOG.names)
+    return n, log, catalog
+
+
+def test_catalog_match_splits_a_hot_song(spark):
+    n, log, catalog = _hot_song(spark)
     with settings(spark, SMALL_CLUSTER):
         matched = star.match_catalog(star.filter_plays(log), catalog)
         rows = matched.count()
@@ -65,3 +71,14 @@ def test_catalog_match_splits_a_hot_song(spark):
         plan = joined._jdf.queryExecution().executedPlan().toString()
     assert rows == n
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_plays_are_not_sorted_to_match_a_large_catalog(spark, monkeypatch):
+    monkeypatch.setattr(star, "SORTED_RECORDS", 1000)
+    n, log, catalog = _hot_song(spark)
+    with settings(spark, SMALL_CLUSTER):
+        joined = star.match_catalog(star.filter_plays(log), catalog)
+        rows = len(joined.collect())
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert rows == n
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort [" not in plan
