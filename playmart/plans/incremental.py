@@ -23,6 +23,7 @@ from playmart.plans.star import (
     dim_users,
     fact_rows,
     fact_songplays,
+    filter_plays,
     play_instants,
     time_rows,
 )
@@ -83,17 +84,17 @@ def append_songplays(existing: DataFrame, log: DataFrame, catalog: DataFrame) ->
 # -- loads ----------------------------------------------------------------------
 
 
-def load_facts(wh: Warehouse, rows: DataFrame, batch: str) -> int:
-    """Add fact rows once for each batch, with ids above all that the table has; rows added."""
+def load_facts(wh: Warehouse, rows: DataFrame, batch: str, about: int = 0) -> int:
+    """Add fact rows, ``about`` so many, once for each batch, with ids above all that the table has; rows added."""
     if wh.has(batch):
         return 0
-    numbered = with_stable_ids(rows, "songplay_id", start=wh.highest("songplays", "songplay_id"))
+    numbered = with_stable_ids(rows, "songplay_id", start=wh.highest("songplays", "songplay_id"), about=about)
     return wh.load(batch, more={"songplays": numbered})["songplays"]
 
 
 def load_songplays_batch(wh: Warehouse, log: DataFrame, catalog: DataFrame, batch_id: str) -> int:
     """Add the batch's play facts to the warehouse once; returns rows added."""
-    return load_facts(wh, fact_rows(log, catalog), f"songplays/{batch_id}")
+    return load_facts(wh, fact_rows(log, catalog), f"songplays/{batch_id}", filter_plays(log).count())
 
 
 def load_time_batch(wh: Warehouse, log: DataFrame, batch_id: str) -> int:
