@@ -113,7 +113,7 @@ def start_songplays_stream(
     facts = fact_rows(log_stream, partitioned_catalog(catalog) if cache_catalog else catalog)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        load_facts(wh, batch, f"songplays:{checkpoint}:{batch_id}")
+        load_facts(wh, batch, f"songplays:{checkpoint}:{batch_id}", batch.count())
 
     query = _writer(facts, checkpoint, "songplays_stream", available_now).foreachBatch(write_batch).start()
     return _run(query) if available_now else query
