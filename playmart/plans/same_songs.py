@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.columns import millis_to_timestamp
 from playmart.operators.components import connected_components
 from playmart.operators.keys import with_stable_ids
-from playmart.plans.star import dim_songs, filter_plays
+from playmart.plans.star import SORTED_RECORDS, dim_songs, filter_plays
 
 
 def main_song_ids(catalog: DataFrame) -> DataFrame:
@@ -39,6 +39,8 @@ def merged_songplays(log: DataFrame, catalog: DataFrame, main_ids: DataFrame) ->
     )
     artists = dim_songs(catalog).select(F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_artist_id"))
     songs = songs.join(artists, "_song_id", "left")
+    if catalog.count() > SORTED_RECORDS:
+        songs = songs.hint("shuffle_hash")
     plays = filter_plays(log)
     matched = plays.join(songs, (plays["song"] == songs["title"]) & (plays["artist"] == songs["artist_name"]))
     facts = matched.select(
@@ -51,7 +53,7 @@ def merged_songplays(log: DataFrame, catalog: DataFrame, main_ids: DataFrame) ->
         F.col("_song_id").alias("song_id"),
         F.col("_artist_id").alias("artist_id"),
     )
-    return with_stable_ids(facts, "songplay_id")
+    return with_stable_ids(facts, "songplay_id", about=plays.count())
 
 
 def merge_duplicate_songs(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
