@@ -8,8 +8,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from playmart import schemas
 from playmart.functions.columns import millis_to_timestamp, utc_date
+from playmart.operators.keys import shuffle_partitions
 from playmart.sources.storage import read_if_exists
 
+# Events that a task compares with each other, about; a busier day is cut into parts.
+TASK_EVENTS = 1 << 18
 ARCHIVE = StructType([*schemas.ACTIVITY_LOG, StructField("event_day", DateType())])
 
 
@@ -22,6 +25,26 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], ARCHIVE) if stored is None else stored
 
 
+def new_events(delivered: DataFrame, stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """The events of ``delivered`` that ``stored`` lacks, once each, with each day in few tasks.
+
+    ``counts`` has the delivered rows per ``event_day``.  Every row travels once: equal
+    events meet in the task that also writes their day, or their part of a busy day.
+    """
+    total = counts.agg(F.sum("delivered")).first()[0] or 0
+    busy = counts.where(F.col("delivered") > TASK_EVENTS).select(
+        F.col("event_day").alias("_day"), F.ceil(F.col("delivered") / TASK_EVENTS).alias("_parts")
+    )
+    events = stored.withColumn("_stored", F.lit(1)).unionByName(delivered.withColumn("_stored", F.lit(0)))
+    cut = events.join(F.broadcast(busy), F.col("event_day").eqNullSafe(F.col("_day")), "left")
+    part = F.pmod(F.xxhash64(*ARCHIVE.names), F.coalesce("_parts", F.lit(1)))
+    place, tasks = ("event_day", "_part"), -(-total // TASK_EVENTS)
+    more = (tasks,) if tasks > shuffle_partitions(events) else ()
+    met = cut.select(*events.columns, part.alias("_part")).repartition(*more, *place)
+    known = met.groupBy(*ARCHIVE.names, "_part").agg(F.max("_stored").alias("_stored"))
+    return known.where("_stored = 0").select(*ARCHIVE.names)
+
+
 def archive_events(log: DataFrame, path: str) -> DataFrame:
     """Add the events of ``log`` that the archive lacks; count both kinds per day.
 
@@ -44,11 +67,9 @@ def archive_events(log: DataFrame, path: str) -> DataFrame:
 
     stored = read_archive(spark, path).where(spanned)
     before = per_day(stored, "before").checkpoint()
-    fresh = delivered.subtract(stored)
-    # Rebalancing gives each day few files and cuts a very busy day into several.
-    fresh.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(path)
+    counts = per_day(delivered, "delivered").checkpoint()
+    new_events(delivered, stored, counts).write.mode("append").partitionBy("event_day").parquet(path)
     after = per_day(read_archive(spark, path).where(spanned), "event_count")
-    counts = per_day(delivered, "delivered")
     for known in (after, before):
         same_day = counts["event_day"].eqNullSafe(known["event_day"])
         counts = counts.join(known, same_day, "left").drop(known["event_day"])

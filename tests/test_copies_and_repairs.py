@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs, schemas
+from playmart.plans import archive
 from playmart.plans.archive import archive_events, read_archive
 from playmart.plans.comparison import compare_builds, count_rows
 from playmart.plans.pseudonyms import with_pseudonyms
@@ -43,6 +44,16 @@ def test_archive_is_the_same_for_any_order_of_deliveries(spark):
     assert bag(read_archive(spark, whole)) == events
 
 
+def test_events_travel_once_to_the_archive(spark, monkeypatch):
+    monkeypatch.setattr(archive, "TASK_EVENTS", 100)  # busy days are cut into parts
+    delivered = jobs.activity_log(spark, data_dir("odd")).withColumn("event_day", F.to_date(F.lit("2018-11-01")))
+    counts = delivered.groupBy("event_day").agg(F.count(F.lit(1)).alias("delivered")).checkpoint()
+    stored = delivered.where("page = 'Home'")
+    fresh = archive.new_events(delivered, stored, counts)
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert bag(fresh) == bag(delivered.subtract(stored))
+
+
 def test_a_day_of_the_archive_reads_only_its_folder(spark):
     path = folder("archive")
     archive_events(jobs.activity_log(spark, data_dir("odd")), path)
