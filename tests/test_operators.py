@@ -86,6 +86,16 @@ def test_dedup_aggregates_before_the_shuffle(spark):
     assert "partial_max_by" in before_exchange
 
 
+def test_many_rows_of_one_split_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_TASK_ROWS", 100)
+    df = spark.range(3000).select((F.col("id") % 70).alias("k"), F.col("id").alias("o"), F.lit("x").alias("v")).coalesce(1)
+    found = dedup_by_key(df, ["k"], ["o"], highest=True, about=3000)
+    assert sorted(found.collect()) == sorted(dedup_by_key(df, ["k"], ["o"], highest=True).collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The innermost exchange is the last in the plan; nothing is sorted before it.
+    assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
+
+
 def test_rank_matches_a_sorted_list(spark):
     rows = [(i % 13, f"k{i:04d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "score int, key string").repartition(5)
