@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import day_name, user_label, weekday_position
+from playmart.operators.ranking import most_first
 from playmart.plans import leaderboards, quality, reports, wide
 from playmart.plans.star import raw_plays
 from playmart.sources.storage import write_text_file
@@ -54,18 +56,35 @@ def load_plays(
     return raw_plays(log)
 
 
-def chart_aggregates(tables: Mapping[str, DataFrame] | None, log: DataFrame | None) -> dict[str, DataFrame]:
-    """The six aggregates behind the charts, from the warehouse when given, else the log."""
+def chart_aggregates(
+    tables: Mapping[str, DataFrame] | None, log: DataFrame | None, out_dir: str
+) -> dict[str, DataFrame]:
+    """The six aggregates behind the charts, from the warehouse when given, else the log.
+
+    Those from the warehouse are counted together, as joining the plays to the
+    dimensions is most of the work, and kept under ``out_dir``.
+    """
     if tables is not None:
-        t = (tables["songplays"], tables["users"], tables["songs"], tables["artists"], tables["time_table"])
-        return {
-            "top_tracks": reports.top_tracks(*t),
-            "daily_plays": reports.plays_per_day(*t),
-            "user_activity": reports.plays_per_user(*t),
-            "plays_by_level": reports.plays_per_level(*t),
-            "plays_by_weekday": reports.plays_per_weekday(*t),
-            "artist_popularity": reports.plays_per_artist(*t),
+        plays = load_plays(tables, None)
+        expressions = {
+            "top_tracks": F.col("track"),
+            "daily_plays": F.col("play_day"),
+            "user_activity": user_label("first_name", "last_name"),
+            "plays_by_level": F.col("level"),
+            "plays_by_weekday": day_name("start_time"),
+            "artist_popularity": F.col("name"),
+        }
+        path = f"{out_dir}/_counts"
+        write_table(reports.counts_by_all_labels(plays, expressions), path)
+        counts = plays.sparkSession.read.schema("chart string, label string, play_count bigint").parquet(path)
+        order = {"daily_plays": [F.col("label").cast("date")], "plays_by_weekday": [weekday_position("label")]}
+        found = {
+            name: counts.where(F.col("chart") == name)
+            .orderBy(*order.get(name, most_first("play_count", "label")))
+            .select(F.col("label").alias(CHARTS[name][1]), "play_count")
+            for name in CHARTS
         }
+        return found | {"top_tracks": found["top_tracks"].limit(10)}
     return {
         "top_tracks": reports.top_tracks_raw(log),
         "daily_plays": reports.plays_per_day_raw(log),
@@ -132,7 +151,7 @@ def chart_data_report(
     Hadoop file system path.
     """
     spark = (tables["songplays"] if tables is not None else log).sparkSession
-    aggregates = chart_aggregates(tables, log)
+    aggregates = chart_aggregates(tables, log, out_dir)
     frames = []
     for name, df in aggregates.items():
         title, label = CHARTS[name]

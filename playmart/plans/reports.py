@@ -93,6 +93,21 @@ def wide_play_counts(
     )
 
 
+def counts_by_all_labels(plays: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """(chart, label, play_count): rows of ``plays`` per non-null value of each label, as text.
+
+    ``labels`` gives an expression over ``plays`` for each chart.  The plays are read
+    once for all of them and counted before the shuffle.
+    """
+    each = [F.struct(F.lit(name).alias("chart"), expr.cast("string").alias("label")) for name, expr in labels.items()]
+    return (
+        plays.select(F.inline(F.array(*each)))
+        .where(F.col("label").isNotNull())
+        .groupBy("chart", "label")
+        .agg(F.count(F.lit(1)).alias("play_count"))
+    )
+
+
 # -- warehouse reports -------------------------------------------------------
 
 

@@ -44,6 +44,20 @@ def test_chart_report_writes_tables_and_images(spark):
     assert days == jobs.plays_per_day_raw(spark, d).count()
 
 
+def test_charts_of_the_warehouse_share_one_join(spark):
+    tables = jobs.loaded_warehouse(spark, data_dir("odd"))
+    found = dashboards.chart_aggregates(tables, None, tempfile.mkdtemp())
+    one_by_one = {
+        "top_tracks": jobs.top_tracks, "daily_plays": jobs.plays_per_day, "user_activity": jobs.plays_per_user,
+        "plays_by_level": jobs.plays_per_level, "plays_by_weekday": jobs.plays_per_weekday,
+        "artist_popularity": jobs.plays_per_artist,
+    }
+    assert found.keys() == one_by_one.keys()
+    for name, job in one_by_one.items():
+        assert [(r[0], r[1]) for r in found[name].collect()] == [(str(r[0]), r[1]) for r in job(spark, data_dir("odd")).collect()]
+        assert "Join" not in found[name]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_triage_splits_the_log_without_loss(spark):
     log = jobs.activity_log(spark, data_dir("odd"))
     out = tempfile.mkdtemp() + "/triage"
