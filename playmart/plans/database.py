@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import schemas
+from playmart.sources.storage import shared_dir
 from playmart.sources.warehouse import write_table
 
+# Up to so many rejected rows or repeated keys are sent to every task.
+SENT_ROWS = 1_000_000
+
 
 def broken_rule(table: str) -> Column:
     """The first declared rule that a row breaks by itself, as 'column: rule', or null."""
@@ -26,6 +30,31 @@ def broken_rule(table: str) -> Column:
     return F.coalesce(*[F.when(broken, F.lit(rule)) for broken, rule in checks])
 
 
+def _rejected_by_others(name: str, stored: DataFrame, split: Mapping[str, DataFrame]) -> DataFrame:
+    """(_row, _rule): rows that break no rule by themselves, but refer to no accepted row or repeat a key."""
+    shared_dir(stored.sparkSession)
+    key = schemas.PRIMARY_KEYS[name]
+    good = stored.where("broken_rule is null")
+    rejected = stored.sparkSession.createDataFrame([], "_row bigint, _rule string")
+    for _, column, other, other_key in (f for f in schemas.FOREIGN_KEYS if f[0] == name):
+        accepted = split[other].where("accepted").select(F.col(other_key).alias("_key"))
+        lost = good.select("_row", column).join(accepted, F.col(column) == F.col("_key"), "left_anti")
+        rejected = rejected.unionAll(lost.select("_row", F.lit(f"{column}: foreign_key")))
+    # The rule named first counts for a row that breaks several.
+    order = F.array_position(F.array(*[F.lit(f"{f[1]}: foreign_key") for f in schemas.FOREIGN_KEYS]), F.col("_rule"))
+    rejected = _sent_if_few(rejected.groupBy("_row").agg(F.min_by("_rule", order).alias("_rule")))
+    good = good.select("_row", key).join(rejected, "_row", "left_anti")
+    repeated = good.groupBy(key).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    surplus = good.join(_sent_if_few(repeated), key).where("_row <> _first")
+    return _sent_if_few(rejected.unionAll(surplus.select("_row", F.lit(f"{key}: primary_key"))))
+
+
+def _sent_if_few(found: DataFrame) -> DataFrame:
+    """The same rows, sent to every task if they are few, so that the table they are looked up for stays in place."""
+    found = found.checkpoint()
+    return F.broadcast(found) if found.count() <= SENT_ROWS else found
+
+
 def split_for_database(tables: Mapping[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Write each table under ``out``, split into accepted and rejected rows; return them.
 
@@ -35,28 +64,18 @@ def split_for_database(tables: Mapping[str, DataFrame], out: str) -> dict[str, D
     of each.  Of acceptable rows with one key a single one is accepted.
 
     Rows are first stored with a number, so that one of several equal rows can be
-    told from the rest without sorting a key's rows in one task.
+    told from the rest without sorting a key's rows in one task.  References and
+    repeated keys are then checked on numbers and keys alone.
     """
     split: dict[str, DataFrame] = {}
     for name in schemas.TABLE_NAMES:
-        rows, key = tables[name], schemas.PRIMARY_KEYS[name]
-        judged = rows.withColumn("broken_rule", broken_rule(name))
-        for _, column, other, other_key in (f for f in schemas.FOREIGN_KEYS if f[0] == name):
-            found = split[other].where("accepted").select(F.col(other_key).alias("_key"), F.lit(True).alias("_found"))
-            missing = F.when(F.col("_found").isNull(), F.lit(f"{column}: foreign_key"))
-            judged = (
-                judged.join(found, F.col(column) == F.col("_key"), "left")
-                .withColumn("broken_rule", F.coalesce("broken_rule", missing))
-                .drop("_key", "_found")
-            )
-        numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+        rows = tables[name]
+        numbered = rows.withColumn("broken_rule", broken_rule(name)).withColumn("_row", F.monotonically_increasing_id())
         write_table(numbered, f"{out}/_numbered/{name}")
         stored = rows.sparkSession.read.schema(numbered.schema).parquet(f"{out}/_numbered/{name}")
-        first = stored.where("broken_rule is null").groupBy(key).agg(F.min("_row").alias("_first"))
-        surplus = F.when(F.col("_row") != F.col("_first"), F.lit(f"{key}: primary_key"))
         done = (
-            stored.join(first, key, "left")
-            .withColumn("broken_rule", F.coalesce("broken_rule", surplus))
+            stored.join(_rejected_by_others(name, stored, split), "_row", "left")
+            .withColumn("broken_rule", F.coalesce("broken_rule", "_rule"))
             .select(*rows.columns, "broken_rule", F.col("broken_rule").isNull().alias("accepted"))
         )
         write_table(done, f"{out}/{name}", partition_by=["accepted"])

@@ -67,6 +67,27 @@ def test_rejected_rows_take_those_that_refer_to_them_along(spark):
     assert [tuple(r)[1:] for r in database.split_counts(split).collect()] == [(0, 0)] * 5
 
 
+def test_tables_are_not_shuffled_to_set_few_rows_aside(spark, monkeypatch):
+    plans, write = [], database.write_table
+
+    def watched(df, path, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path, **options)
+
+    monkeypatch.setattr(database, "write_table", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = jobs.loaded_warehouse(spark, data_dir("sf0.001"))
+        few = database.split_counts(database.split_for_database(tables, fresh_dir(spark, "test-database"))).collect()
+        assert len(plans) == 10 and not any("SortMergeJoin" in plan for plan in plans)
+        monkeypatch.setattr(database, "SENT_ROWS", -1)
+        many = database.split_counts(database.split_for_database(tables, fresh_dir(spark, "test-database"))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert few == many
+
+
 def test_a_daily_load_changes_all_tables_once(spark):
     folder = data_dir("odd")
     wh = jobs.attached_warehouse(spark, folder)
