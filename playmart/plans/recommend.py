@@ -152,7 +152,9 @@ def recommend_tracks(
     songplays: DataFrame, top_n: int = TOP_N, settings: TasteSettings = TasteSettings()
 ) -> DataFrame:
     """Ten unplayed songs per user, by taste groups or popularity, whichever wins on withheld plays."""
-    feedback = play_feedback(songplays)
+    shared_dir(songplays.sparkSession)
+    # Each step reads the feedback, so it is counted once and kept.
+    feedback = play_feedback(songplays).checkpoint()
     return recommend_unplayed(feedback, choose_tastes(songplays, feedback, settings), top_n)
 
 
@@ -230,7 +232,8 @@ def popularity_hit_rate(held: DataFrame, train_feedback: DataFrame, top_n: int =
 def evaluate(songplays: DataFrame, settings: TasteSettings = TasteSettings()) -> dict[str, int]:
     """Withheld songs found with and without taste groups, each user's latest play withheld."""
     train, held = split_latest_play(songplays)
-    feedback = play_feedback(train)
+    shared_dir(songplays.sparkSession)
+    feedback, held = play_feedback(train).checkpoint(), held.checkpoint()
     if feedback.isEmpty():
         return {"tastes": 0, "popularity": 0}
     ways = {"tastes": taste_groups(feedback, settings), "popularity": None}

@@ -68,3 +68,9 @@ def test_groups_follow_user_tastes_when_they_exist(spark):
 
 def test_no_plays_give_no_recommendations(spark):
     assert rec.recommend_tracks(spark.createDataFrame([], schemas.SONGPLAYS)).count() == 0
+
+
+def test_plays_are_counted_once_for_all_steps(spark):
+    plays = jobs.loaded_warehouse(spark, data_dir("sf0.001"))["songplays"]
+    plan = rec.recommend_tracks(plays)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" not in plan
