@@ -7,10 +7,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from playmart import jobs
 from playmart.operators import keys
 from playmart.operators.dedup import dedup_by_key
 from playmart.operators.keys import ID_BUCKETS, with_rank, with_stable_ids
 from playmart.operators.ranking import top_per_group
+from playmart.plans import star
+from tests.conftest import data_dir
 
 
 def test_dedup_picks_lowest_with_nulls_first(spark):
@@ -96,6 +99,17 @@ def test_many_rows_of_one_split_are_deduplicated_in_more_tasks(spark, monkeypatc
     assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
 
 
+def test_instants_of_a_large_log_are_compared_after_the_shuffle(spark, monkeypatch):
+    log = jobs.activity_log(spark, data_dir("sf0.001"))
+    few = star.play_instants(log)
+    want = few.count()
+    monkeypatch.setattr(keys, "_TASK_ROWS", 100)
+    found = star.play_instants(log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
+    assert found.count() == want and found.exceptAll(few).isEmpty()
+
+
 def test_rank_matches_a_sorted_list(spark):
     rows = [(i % 13, f"k{i:04d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "score int, key string").repartition(5)
