@@ -12,7 +12,7 @@ from playmart.operators import keys
 from playmart.operators.dedup import dedup_by_key
 from playmart.operators.keys import ID_BUCKETS, with_rank, with_stable_ids
 from playmart.operators.ranking import top_per_group
-from playmart.plans import star
+from playmart.plans import incremental, star
 from tests.conftest import data_dir
 
 
@@ -99,6 +99,16 @@ def test_many_rows_of_one_split_are_deduplicated_in_more_tasks(spark, monkeypatc
     assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
 
 
+def test_plays_of_a_large_batch_are_not_sorted_where_they_are_read(spark, monkeypatch):
+    tables, log = jobs.loaded_warehouse(spark, data_dir("sf0.001")), jobs.activity_log(spark, data_dir("sf0.001"))
+    want = incremental.upsert_users(tables["users"], log)
+    monkeypatch.setattr(keys, "_TASK_ROWS", 100)
+    found = incremental.upsert_users(tables["users"], log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
+    assert found.count() == want.count() and found.exceptAll(want).isEmpty()
+
+
 def test_instants_of_a_large_log_are_compared_after_the_shuffle(spark, monkeypatch):
     log = jobs.activity_log(spark, data_dir("sf0.001"))
     few = star.play_instants(log)
