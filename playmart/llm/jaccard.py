@@ -200,10 +200,12 @@ def flat_marks(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def meeting_places(described_docs: DataFrame) -> DataFrame:
-    """(mark, node): segment hashes that several sets have, without those left out.
+    """(mark, node, meets): segment hashes that several sets have, without those left out.
 
     Most hashes belong to one set only.  They are counted without their lowest
-    two bytes, in packed form, and never get a row of their own.
+    two bytes, in packed form, and never get a row of their own.  ``meets`` tells
+    how often the segments of a set occur in all, those left out included, in
+    units of 64: it is high in the middle of a large group of near copies.
     """
     chunks, largest, parts = in_chunks(described_docs)
 
@@ -224,15 +226,17 @@ def meeting_places(described_docs: DataFrame) -> DataFrame:
         uses = totals_of(answers, 0, 1)[0][place].astype(np.int64)
         marks, owner, uses = (x[uses > 1] for x in (marks, owner, uses))
         spare = (marks & np.uint64(255)).astype(np.int64)
+        meets = (np.bincount(owner, uses, len(nodes)) // 64).astype(np.int64)
         # The most used first among those of a set that it can leave out.
         order = np.lexsort((marks, -uses, spare, owner))
         marks, group, spare = marks[order], (owner * 256 + spare)[order], spare[order]
         rank = np.arange(len(group)) - np.searchsorted(group, group)
         kept = rank >= spare
-        return pa.table({"mark": marks[kept].view(np.int64), "node": nodes[group[kept] // 256]})
+        owner = group[kept] // 256
+        return pa.table({"mark": marks[kept].view(np.int64), "node": nodes[owner], "meets": meets[owner]})
 
     answers = answer(chunks.mapInArrow(count, ASKED))
-    return per_chunk(chunks, choose, "mark bigint, node bigint", answers).distinct()
+    return per_chunk(chunks, choose, "mark bigint, node bigint, meets bigint", answers).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -276,7 +280,9 @@ def linked_sets(members: DataFrame, sets: DataFrame, size: int, percent: int) ->
 
     First each set is compared with one partner, the one it meets most often
     among the first of each segment, so a large group of copies costs one
-    comparison for each of them.  Sets that meet but are still in different
+    comparison for each of them.  The first of a segment is the set that meets the
+    most others.  It differs least from the rest of its group, so most links show
+    at once; later rounds take others.  Sets that meet but are still in different
     groups are then compared pair by pair, whatever their number: by their
     sketches where they meet, and by their texts if those leave it open.
 
@@ -289,15 +295,17 @@ def linked_sets(members: DataFrame, sets: DataFrame, size: int, percent: int) ->
     roots = spark.createDataFrame([], "node bigint, root bigint")
     before = None
     for turn in range(MOST_ROUNDS + 1):
-        named = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
+        named = members.join(roots, "node", "left").select("mark", "node", "meets", F.coalesce("root", "node").alias("root"))
+        chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 16))
+        order = chance if turn else F.col("meets") * (1 << 16) + chance
         groups = named.groupBy("mark", "root").agg(
-            F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("first")
+            F.count(F.lit(1)).alias("n"), F.max(order).alias("order"), F.max_by("node", order).alias("first")
         )
         places = (
             groups.groupBy("mark")
             .agg(
                 ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("apart"),
-                F.max_by(F.struct("first", "root"), F.struct("n", "first")).alias("partner"),
+                F.max_by(F.struct("first", "root"), F.struct("n", "order", "first")).alias("partner"),
             )
             .where("apart > 0")
             .checkpoint()

@@ -62,6 +62,30 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size, percent):
     assert [found[i].component_id for i in range(len(texts))] == plain_groups(sets, percent)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies of one text, most of them changed too much to be linked with each other.
+    rng = random.Random(3)
+    base = [f"w{n}" for n in range(150)]
+    texts = []
+    for n in range(600):
+        copy = list(base)
+        for at in rng.sample(range(150), 1 + n % 9):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    compared, verified = [], jaccard.verified
+
+    def counted(pairs, *args):
+        pairs = pairs.checkpoint()
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(jaccard, "verified", counted)
+    docs = spark.createDataFrame([(i, t, "n", "s") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.component_id for r in jaccard.similar_groups(docs, 4, 85).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_groups(list(plain_sets(texts, 4)), 85)
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_rows_without_id_and_an_empty_table(spark):
     rows = [(None, "a b c d e f", "", ""), (7, "a b c d e f", "", ""), (7, "a b c d e f", "", ""), (None, None, "", "")]
     found = jaccard.similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()
