@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import with_stable_ids
+from playmart.functions.columns import millis_to_timestamp
+from playmart.operators.keys import tasks_for, with_stable_ids
 from playmart.plans.star import (
     dim_artists,
     dim_songs,
@@ -24,7 +25,6 @@ from playmart.plans.star import (
     fact_rows,
     fact_songplays,
     filter_plays,
-    play_instants,
     time_rows,
 )
 from playmart.sources.warehouse import Warehouse
@@ -33,6 +33,9 @@ from playmart.sources.warehouse import Warehouse
 def _replace_keys(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Rows of ``existing`` whose key is absent from ``new`` (null-safe), then all of ``new``."""
     keys = new.select(F.col(key).alias("_k")).distinct()
+    if tasks_for(existing.count()) > 1:
+        # Only the keys are kept in memory then; the existing rows are not sorted.
+        keys = keys.hint("shuffle_hash")
     kept = existing.join(keys, existing[key].eqNullSafe(keys["_k"]), "left_anti")
     return kept.select(*existing.columns).unionByName(new.select(*existing.columns))
 
@@ -53,10 +56,18 @@ def upsert_artists(existing: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def new_time_rows(existing: DataFrame, log: DataFrame) -> DataFrame:
-    """Time rows for the batch's play instants that ``existing`` lacks (null-safe)."""
-    known = existing.select(F.col("start_time").alias("_k"))
-    instants = play_instants(log)
-    fresh = instants.join(known, instants["start_time"].eqNullSafe(known["_k"]), "left_anti")
+    """Time rows for the batch's play instants that ``existing`` lacks (null-safe).
+
+    Known and new instants are dealt out together, to tasks by their number, and each
+    is looked at once, so no task sorts a share of them that grows with the warehouse.
+    """
+    known = existing.select("start_time", F.lit(True).alias("_known"))
+    played = filter_plays(log).select(millis_to_timestamp("ts").alias("start_time"), F.lit(False).alias("_known"))
+    instants = known.unionAll(played)
+    tasks = tasks_for(instants.count())
+    if tasks > 1:
+        instants = instants.repartition(tasks, "start_time")
+    fresh = instants.groupBy("start_time").agg(F.max("_known").alias("_known")).where(~F.col("_known"))
     return time_rows(fresh).select(*existing.columns)
 
 

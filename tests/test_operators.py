@@ -120,6 +120,27 @@ def test_instants_of_a_large_log_are_compared_after_the_shuffle(spark, monkeypat
     assert found.count() == want and found.exceptAll(few).isEmpty()
 
 
+def test_instants_are_merged_into_a_large_time_table_without_sorting(spark, monkeypatch):
+    existing = spark.createDataFrame([(None,), (0,), (1000,)], "ts bigint").select(F.timestamp_millis("ts").alias("start_time"))
+    existing = star.time_rows(existing)
+    log = spark.createDataFrame([(None, "NextSong"), (1000, "NextSong"), (2000, "NextSong"), (2000, "NextSong"), (3000, "Home")], "ts bigint, page string")
+    monkeypatch.setattr(keys, "_TASK_ROWS", 2)
+    found = incremental.new_time_rows(existing, log)
+    assert [r.start_time.timestamp() for r in found.collect()] == [2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "Sort" not in plan
+
+
+def test_existing_rows_of_a_large_table_are_not_sorted_to_replace_some(spark, monkeypatch):
+    catalog = jobs.song_catalog(spark, data_dir("sf0.001"))
+    existing = jobs.loaded_warehouse(spark, data_dir("sf0.001"))["songs"]
+    want = incremental.upsert_songs(existing, catalog)
+    monkeypatch.setattr(keys, "_TASK_ROWS", 100)
+    found = incremental.upsert_songs(existing, catalog)
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == want.count() and found.exceptAll(want).isEmpty()
+
+
 def test_rank_matches_a_sorted_list(spark):
     rows = [(i % 13, f"k{i:04d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "score int, key string").repartition(5)
