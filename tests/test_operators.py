@@ -63,6 +63,14 @@ def test_more_rows_are_numbered_in_more_tasks(spark, monkeypatch):
     assert _numbered(ids) == _numbered(with_stable_ids(df, "id"))
 
 
+def test_tasks_that_number_rows_are_not_merged_by_packed_size(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_TASK_ROWS", 1000)
+    df = spark.range(4000).select((F.col("id") % 1000).alias("a"), F.lit("x").alias("b"))
+    ids = with_stable_ids(df, "id", about=4000)
+    sizes = ids.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4
+
+
 def test_top_per_group_matches_sorting(spark):
     rows = [(g, v) for g in range(5) for v in random.Random(g).sample(range(100), 20)]
     df = spark.createDataFrame(rows, "g int, v int")
